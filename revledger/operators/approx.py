@@ -1,6 +1,6 @@
-"""Approximate aggregates for dashboards over very large ledgers:
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles, both built
-into Spark and mergeable across partitions."""
+"""Approximate aggregates for dashboards over very large ledgers: HLL
+distinct-count sketches and Greenwald-Khanna quantiles, both built into
+Spark and merged map-side across partitions."""
 
 from __future__ import annotations
 
@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from revledger.operators.reports import churn_months
 
-# Relative standard deviation of the distinct-count sketches: 0.5%, so a 2%
-# error bound sits four standard deviations out.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch size: 2^16 buckets give a relative standard error
+# of about 0.4%, so a 2% bound sits five standard errors out. Sketches are
+# exact while a group holds few distinct values.
+HLL_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / 1000.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_customers_by_month(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int = HLL_LG_K):
+    """Aggregate: estimated number of distinct non-NULL values, as a double
+    (0 when there are none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double"), F.lit(0.0))
+
+
+def approx_distinct_customers_by_month(ledger: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per observed month: estimated distinct customers with any row, with a
     sign-up and with a churn."""
     cid, typ = F.col("customer_id"), F.col("mrr_type")
     return (
         ledger.groupBy("event_month")
         .agg(
-            F.approx_count_distinct(cid, rsd).cast("double").alias("customers"),
-            F.approx_count_distinct(F.when(typ == "new", cid), rsd).cast("double").alias("new_customers"),
-            F.approx_count_distinct(F.when(typ == "churn", cid), rsd).cast("double").alias("churned_customers"),
+            approx_distinct(cid, lg_k).alias("customers"),
+            approx_distinct(F.when(typ == "new", cid), lg_k).alias("new_customers"),
+            approx_distinct(F.when(typ == "churn", cid), lg_k).alias("churned_customers"),
         )
         .orderBy("event_month")
     )

@@ -95,16 +95,14 @@ def cohort_retention_since(retention: DataFrame, since="2022-01-01") -> DataFram
     return retention.filter(F.col("cohort_month") >= F.lit(since).cast("date")).orderBy("cohort_month", "month_number")
 
 
-def approx_cohort_retention(
-    ledger: DataFrame, raw_events: DataFrame, snapshot: DataFrame, rsd: float = 0.005
-) -> DataFrame:
-    """The retention triangle with HyperLogLog++ distinct counts per cell
-    (relative standard deviation ``rsd``) and exact cohort sizes, for
-    activity tables too large for exact distinct counts."""
+def approx_cohort_retention(ledger: DataFrame, raw_events: DataFrame, snapshot: DataFrame, lg_k: int = 16) -> DataFrame:
+    """The retention triangle with HLL sketch distinct counts per cell
+    (2^``lg_k`` buckets) and exact cohort sizes, for activity tables too
+    large for exact distinct counts."""
     activity = event_activity(raw_events).unionByName(tenure_activity(snapshot))
     joined, sizes = _cohort_cells(ledger, activity)
     cells = joined.groupBy("cohort_month", "month_number").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("active_customers")
     )
     return (
         cells.join(sizes, "cohort_month")

@@ -13,7 +13,7 @@ from revledger.functions.exprs import MONEY, SNAPSHOT_ANCHOR, month_start, norm
 from revledger.schemas import EVENT_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
-def classify_billing_events(events: DataFrame, source: str = "stripe") -> DataFrame:
+def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each billing event as a revenue movement.
 
     Status is compared trimmed and case-insensitively. Same-price renewals
@@ -22,7 +22,8 @@ def classify_billing_events(events: DataFrame, source: str = "stripe") -> DataFr
     cancelled -> ``churn`` (minus previous, NULL when previous is NULL);
     active with no previous -> ``new`` (+amount); active above / below the
     previous amount -> ``expansion`` / ``contraction`` (the difference);
-    anything else -> ``unchanged`` (0). Event columns pass through as delivered.
+    anything else -> ``unchanged`` (0). Event columns pass through as
+    delivered, followed by the 4 new columns and any ``keep`` columns.
     """
     status = norm("status")
     amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
@@ -49,6 +50,7 @@ def classify_billing_events(events: DataFrame, source: str = "stripe") -> DataFr
         mrr_type.alias("mrr_type"),
         delta.cast(MONEY).alias("mrr_delta"),
         F.lit(source).alias("data_source"),
+        *keep,
     )
 
 

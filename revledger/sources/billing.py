@@ -32,7 +32,7 @@ def read_billing_events(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return df.select(*BILLING_COLUMNS)
 
 
-def _rule_checks() -> list[tuple[str, Column]]:
+def billing_rules() -> list[tuple[str, Column]]:
     """(rule name, condition) for each NOT NULL and width constraint of the log."""
     rules = [(f"null_{c}", F.col(c).isNull()) for c in BILLING_REQUIRED]
     rules += [(f"too_long_{c}", F.char_length(F.col(c)) > n) for c, n in BILLING_WIDTHS.items()]
@@ -56,7 +56,7 @@ def ingest_billing_events(raw: DataFrame) -> IngestedEvents:
     ``ingested_at`` quarantine every valid row of that id. Values are kept
     exactly as delivered.
     """
-    valid, invalid = split_valid(raw, _rule_checks())
+    valid, invalid = split_valid(raw, billing_rules())
     dedup = latest_per_key(
         valid,
         key="subscription_id",
@@ -78,7 +78,7 @@ def billing_constraint_violations(raw: DataFrame) -> DataFrame:
     the other rules count that id's rows breaking a NOT NULL or width limit.
     Rows with a NULL id are reported under a NULL key with ``null_subscription_id``.
     """
-    rules = [("null_subscription_id", F.col("subscription_id").isNull())] + _rule_checks()
+    rules = [("null_subscription_id", F.col("subscription_id").isNull())] + billing_rules()
     fired = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
     per_row = (
         raw.select("subscription_id", F.explode(fired).alias("rule"))
