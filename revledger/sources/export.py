@@ -34,6 +34,11 @@ def read_exported_csv(spark: SparkSession, path: str, schema=LEDGER_SCHEMA) -> D
     """Read a folder written by :func:`export_csv` back with its schema."""
     opts = dict(_CSV_OPTIONS)
     opts.pop("lineSep")
+    # On reading, an unquoted empty field is NULL and a quoted empty field
+    # the empty string: the parser reports the first as the NUL character,
+    # which is then read as NULL.
+    opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     return (
         spark.read.schema(schema)
         .options(**opts)
