@@ -21,28 +21,32 @@ from pyspark.sql.types import DecimalType
 _TWO64 = 1 << 64
 
 
+def null_mask(cols: list[str]) -> Column:
+    """A bitmask of the NULL columns of a row."""
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
 def content_hash(cols: list[str]) -> Column:
     """A 64-bit hash of a row's content, shifted to 0 .. 2^64-1, that also
     tells a NULL apart from a value in every column."""
-    null_mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    h = F.xxhash64(null_mask, *[F.col(c) for c in cols]).cast(DecimalType(38, 0))
+    h = F.xxhash64(null_mask(cols), *[F.col(c) for c in cols]).cast(DecimalType(38, 0))
     return h + F.lit(Decimal(1 << 63)).cast(DecimalType(38, 0))
 
 
 def split_valid(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Split rows into those breaking none of ``rules`` (name, condition) and
     the rest; the rest get a ``reason`` listing the names of broken rules.
-    A rule whose condition is NULL does not fire."""
-    # The rule names that fire, as one array: a single opaque predicate keeps
-    # the optimizer from expanding every rule into constraints of its own.
-    names = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-        lambda x: x.isNotNull(),
-    )
-    flagged = df.withColumn("_fired", names)
-    valid = flagged.filter(F.size("_fired") == 0).drop("_fired")
-    invalid = flagged.filter(F.size("_fired") > 0).withColumn("reason", F.array_join("_fired", ",")).drop("_fired")
-    return valid, invalid
+    A rule whose condition is NULL does not fire. Plain boolean predicates
+    keep the filter inside generated code."""
+    fired = [F.coalesce(cond, F.lit(False)) for _, cond in rules]
+    bad = fired[0]
+    for f in fired[1:]:
+        bad = bad | f
+    reason = F.concat_ws(",", *[F.when(f, F.lit(name)) for f, (name, _) in zip(fired, rules)])
+    return df.filter(~bad), df.filter(bad).withColumn("reason", reason)
 
 
 @dataclass

@@ -58,49 +58,46 @@ def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _emit(op: int, reason, t: int, h: int, row: dict) -> dict:
-    return {"op": op, "reason": reason, "_t": t, "_h": h, **{c: row[c] for c in EVENT_COLUMNS}}
+_OUT_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
 
 
 def _latest_delivery(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Fold one event id's new deliveries into its state; emit its changes."""
-    out: list[dict] = []
+    """Fold one event id's new deliveries into its state; emit its changes.
+
+    Works on plain Python lists of each batch's columns: most ids arrive
+    once, and per-row pandas operations would dominate the cost."""
+    out: list[tuple] = []
     old = None
     if state.exists:
         s = state.get
-        old = (s[0], s[1], s[2], dict(zip(EVENT_COLUMNS, s[3:])))
+        old = (s[0], s[1], s[2], tuple(s[3:]))
     best = old
     for pdf in batches:
-        bad = pdf[pdf["reason"].notna()]
-        for rec in bad.to_dict("records"):
-            out.append(_emit(0, rec["reason"], int(rec["_t"]), int(rec["_h"]), rec))
-        good = pdf[pdf["reason"].isna()]
-        if good.empty:
-            continue
-        t_new = int(good["_t"].max())
-        at = good[good["_t"] == t_new]
-        hi_pos = at["_h"].idxmax()
-        h_hi, h_lo = int(at["_h"].max()), int(at["_h"].min())
-        row = at.loc[hi_pos, EVENT_COLUMNS].to_dict()
-        if best is None or t_new > best[0]:
-            best = (t_new, h_hi, h_lo, row)
-        elif t_new == best[0]:
-            top_row = row if h_hi > best[1] else best[3]
-            best = (t_new, max(h_hi, best[1]), min(h_lo, best[2]), top_row)
+        cols = [pdf[c].tolist() for c in EVENT_COLUMNS]
+        reasons, ts, hs = pdf["reason"].tolist(), pdf["_t"].tolist(), pdf["_h"].tolist()
+        for i, reason in enumerate(reasons):
+            row = tuple(col[i] for col in cols)
+            t, h = int(ts[i]), int(hs[i])
+            if reason is not None:
+                out.append((0, reason, t, h, *row))
+            elif best is None or t > best[0]:
+                best = (t, h, h, row)
+            elif t == best[0]:
+                best = (t, max(h, best[1]), min(h, best[2]), row if h > best[1] else best[3])
     if best is not None:
         old_live = old is not None and old[1] == old[2]
         new_live = best[1] == best[2]
         unchanged = old_live and new_live and old[0] == best[0] and old[1] == best[1]
         if not unchanged:
             if old_live:
-                out.append(_emit(-1, None, old[0], old[1], old[3]))
+                out.append((-1, None, old[0], old[1], *old[3]))
             if new_live:
-                out.append(_emit(1, None, best[0], best[1], best[3]))
-        state.update((best[0], best[1], best[2], *[best[3][c] for c in EVENT_COLUMNS]))
+                out.append((1, None, best[0], best[1], *best[3]))
+        state.update((best[0], best[1], best[2], *best[3]))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+        yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
 
 def event_changes(deliveries: DataFrame) -> DataFrame:
