@@ -2,23 +2,18 @@
 count once, and a key whose winning rank is shared by differing rows is
 reported as a conflict.
 
-The per-key choice is a ``groupBy(key)`` with map-side partial aggregation,
-so a key that holds a third of all rows is still merged in parallel before
-the shuffle. Rows are compared through a 64-bit hash of their content plus a
+Exact repeats are merged map-side before the first shuffle and the per-key
+choice is a ``groupBy(key)`` with partial aggregation, so a key that holds a
+third of all rows is still merged in parallel. Rows are compared through a 64-bit hash of their content plus a
 mask of their NULL columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-
-_TWO64 = 1 << 64
 
 
 def null_mask(cols: list[str]) -> Column:
@@ -30,10 +25,9 @@ def null_mask(cols: list[str]) -> Column:
 
 
 def content_hash(cols: list[str]) -> Column:
-    """A 64-bit hash of a row's content, shifted to 0 .. 2^64-1, that also
-    tells a NULL apart from a value in every column."""
-    h = F.xxhash64(null_mask(cols), *[F.col(c) for c in cols]).cast(DecimalType(38, 0))
-    return h + F.lit(Decimal(1 << 63)).cast(DecimalType(38, 0))
+    """A 64-bit hash of a row's content that also tells a NULL apart from a
+    value in every column."""
+    return F.xxhash64(null_mask(cols), *[F.col(c) for c in cols])
 
 
 def split_valid(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
@@ -61,29 +55,29 @@ def latest_per_key(df: DataFrame, key: str, rank: Column, content: list[str], ou
     """Pick, per ``key``, the row with the greatest ``rank`` (a bigint, NULL
     not allowed); exact repeats of ``content`` count once.
 
-    Rank and content hash are packed into one decimal, so the per-key
-    aggregation keeps fixed-width buffers (hash aggregation, merged
-    map-side). The winning rows are then found by an equi-join on
-    (key, rank, hash) against the deduplicated rows, a key that is unique
-    on both sides, so a key with many deliveries spreads over many tasks.
+    Exact repeats are merged first (map-side), so a row delivered many times
+    costs one row after the first shuffle. From those distinct rows one
+    aggregation per key finds the greatest (rank, hash) and the least hash at
+    that rank: they differ exactly when differing rows tie on the greatest
+    rank. The winning rows are then found by an equi-join on (key, rank,
+    hash), which is unique on both sides. Both branches read the same
+    shuffled distinct rows, so the input is scanned once.
     """
-    two64 = F.lit(Decimal(_TWO64)).cast(DecimalType(38, 0))
     staged = df.select(*output, rank.cast("bigint").alias("_rank"), content_hash(content).alias("_h"))
-    packed = F.col("_rank").cast(DecimalType(38, 0)) * two64 + F.col("_h")
-    packed_neg = (-F.col("_rank")).cast(DecimalType(38, 0)) * two64 + F.col("_h")
-    agg = staged.groupBy(key).agg(F.max(packed).alias("_hi"), F.min(packed_neg).alias("_lo"))
-    hi_h, lo_h = F.pmod(F.col("_hi"), two64), F.pmod(F.col("_lo"), two64)
-    winners = agg.filter(hi_h == lo_h).select(
-        F.col(key).alias("_key"),
-        ((F.col("_hi") - hi_h) / two64).cast("bigint").alias("_wrank"),
-        hi_h.cast(DecimalType(38, 0)).alias("_wh"),
-    )
     distinct_rows = staged.distinct()
+    agg = distinct_rows.groupBy(key).agg(
+        F.max(F.struct("_rank", "_h")).alias("_hi"),
+        F.min(F.struct((-F.col("_rank")).alias("_nrank"), F.col("_h"))).alias("_lo"),
+    )
+    clear = F.col("_hi._h") == F.col("_lo._h")
+    winners = agg.filter(clear).select(
+        F.col(key).alias("_key"), F.col("_hi._rank").alias("_wrank"), F.col("_hi._h").alias("_wh")
+    )
     cond = (
         (distinct_rows[key] == winners["_key"])
         & (distinct_rows["_rank"] == winners["_wrank"])
         & (distinct_rows["_h"] == winners["_wh"])
     )
     rows = distinct_rows.join(winners, cond).select(*output)
-    conflicts = agg.filter(hi_h != lo_h).select(key)
+    conflicts = agg.filter(~clear).select(key)
     return Deduplicated(rows=rows, conflicts=conflicts)
