@@ -65,11 +65,12 @@ def corrected_open_mrr(events: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.coalesce(money_sum("monthly_charges"), zero).alias("snapshot_mrr"),
         F.count(F.lit(1)).alias("_snapshot_active"),
     )
-    return billing.crossJoin(snap).select(
+    snap_row = snap.select(F.struct("snapshot_mrr", "_snapshot_active").alias("_s")).scalar()
+    return billing.select("*", snap_row.alias("_s")).select(
         "billing_mrr",
-        "snapshot_mrr",
+        F.col("_s.snapshot_mrr").alias("snapshot_mrr"),
         (F.col("billing_mrr") + F.col("snapshot_mrr")).cast(MONEY_SUM).alias("total_mrr"),
-        (F.col("_billing_active") + F.col("_snapshot_active")).alias("active_customers"),
+        (F.col("_billing_active") + F.col("_s._snapshot_active")).alias("active_customers"),
     )
 
 
@@ -85,7 +86,7 @@ def customer_month_states(events: DataFrame) -> DataFrame:
     nxt = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
     upto = F.coalesce(F.add_months(nxt, -1), F.col("_end"))
     return (
-        per_month.crossJoin(end)
+        per_month.select("*", end.scalar().alias("_end"))
         .select("customer_id", "month", "_last", upto.alias("_upto"))
         .select(
             "customer_id",
@@ -153,7 +154,7 @@ def cohort_revenue_retention(events: DataFrame) -> DataFrame:
     grid = (
         cohorts.select("cohort_month")
         .distinct()
-        .crossJoin(end)
+        .select("cohort_month", end.scalar().alias("_end"))
         .select("cohort_month", F.explode(F.sequence("cohort_month", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     )
     zero = F.lit(0).cast(MONEY_SUM)
@@ -188,7 +189,7 @@ def top_customers_by_mrr(events: DataFrame, k: int = 20) -> DataFrame:
     top = current.orderBy(F.desc("current_mrr"), F.asc("customer_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("current_mrr"), F.asc("customer_id")))
     return (
-        top.crossJoin(total)
+        top.select("*", total.scalar().alias("_total"))
         .select(
             rank.cast("int").alias("rank"),
             "customer_id",
@@ -289,7 +290,7 @@ def customer_survival_curve(ledger: DataFrame, source: str = "stripe") -> DataFr
     data_end = rows.agg(F.max("start_date").alias("data_end"))
     durations = (
         origin.join(first_churn, "customer_id", "left")
-        .crossJoin(data_end)
+        .select("*", data_end.scalar().alias("data_end"))
         .select(
             F.coalesce(whole_months("origin", "churn_date"), whole_months("origin", "data_end")).alias("d"),
             F.col("churn_date").isNotNull().alias("event"),

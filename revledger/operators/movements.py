@@ -249,7 +249,7 @@ def arr_forecast(ledger: DataFrame, months: int = 6, horizon: int = 3) -> DataFr
     c = open_mrr(ledger)
     g = trailing_growth(ledger, months)
     twelve = F.lit(12)
-    return c.crossJoin(g).select(
+    return c.select("total_mrr", g.scalar().alias("avg_monthly_growth")).select(
         F.col("total_mrr").alias("current_mrr"),
         (F.col("total_mrr") * twelve).cast(MONEY_SUM).alias("current_arr"),
         F.col("avg_monthly_growth"),
@@ -267,7 +267,7 @@ def mrr_trend_forecast(ledger: DataFrame, window_months: int = 12, horizon: int
     last_month = w.agg(F.max("event_month").alias("last_month"))
     recent = w.filter(F.col("cumulative_mrr").isNotNull()).orderBy(F.desc("event_month")).limit(window_months)
     origin = recent.agg(F.min("event_month").alias("origin"))
-    pts = recent.crossJoin(origin).select(
+    pts = recent.select("event_month", "cumulative_mrr", origin.scalar().alias("origin")).select(
         calendar_months("origin", "event_month").cast("double").alias("x"),
         F.col("cumulative_mrr").cast("double").alias("y"),
     )
@@ -285,8 +285,7 @@ def mrr_trend_forecast(ledger: DataFrame, window_months: int = 12, horizon: int
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
     return (
-        coef.crossJoin(origin)
-        .crossJoin(last_month)
+        coef.select("a", "b", origin.scalar().alias("origin"), last_month.scalar().alias("last_month"))
         .select("*", steps)
         .select(
             F.add_months("last_month", F.col("k")).alias("forecast_month"),

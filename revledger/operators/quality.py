@@ -93,7 +93,7 @@ def data_test_summary(ledger: DataFrame) -> DataFrame:
     rows = ledger.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in _row_tests().items()])
     signup = check_single_signup(ledger).agg(F.count(F.lit(1)).alias("check_single_signup"))
     unique = check_unique_event_id(ledger).agg(F.count(F.lit(1)).alias("check_unique_event_id"))
-    wide = rows.crossJoin(signup).crossJoin(unique)
+    wide = rows.select("*", signup.scalar().alias("check_single_signup"), unique.scalar().alias("check_unique_event_id"))
     names = list(DATA_TESTS)
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("test_name"))
     return (
@@ -139,19 +139,14 @@ def mart_reconciliation(ledger: DataFrame, raw_events: DataFrame, snapshot: Data
     c4 = matched.agg((F.count_if(~same) == 0).alias("waterfall_matches_summary"))
     retention = cohort_retention(ledger, raw_events, snapshot)
     c5 = retention.agg((F.count_if(F.col("active_customers") > F.col("cohort_size")) == 0).alias("active_within_cohort"))
-    wide = (
-        c1.crossJoin(closing)
-        .crossJoin(delta_sum)
-        .crossJoin(source_net)
-        .crossJoin(c4)
-        .crossJoin(c5)
-        .select(
-            "components_sum_to_net",
-            F.col("closing").eqNullSafe(F.col("delta_sum")).alias("closing_equals_delta_sum"),
-            F.col("closing").eqNullSafe(F.col("source_net")).alias("closing_equals_source_net"),
-            "waterfall_matches_summary",
-            "active_within_cohort",
-        )
+    # Each check is a one-row aggregate; they meet as scalar subqueries.
+    closing_v, delta_v, source_v = closing.scalar(), delta_sum.scalar(), source_net.scalar()
+    wide = c1.select(
+        "components_sum_to_net",
+        closing_v.eqNullSafe(delta_v).alias("closing_equals_delta_sum"),
+        closing_v.eqNullSafe(source_v).alias("closing_equals_source_net"),
+        c4.scalar().alias("waterfall_matches_summary"),
+        c5.scalar().alias("active_within_cohort"),
     )
     names = [
         "components_sum_to_net",

@@ -422,8 +422,11 @@ def check_unique_event_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger once (every check reads it) and run the five
+    reconciliations over the stored table."""
     i = _inputs(spark, data_dir)
-    return quality.mart_reconciliation(i.ledger, i.raw_events, i.snapshot)
+    ledger = replace_table(i.ledger, i.out("reconciliation", "ledger"))
+    return quality.mart_reconciliation(ledger, i.raw_events, i.snapshot)
 
 
 # Approximate ---------------------------------------------------------------
