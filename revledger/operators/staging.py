@@ -73,13 +73,19 @@ def _snapshot_identity():
     ]
 
 
-def snapshot_signups(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
-    """One ``new`` event on the anchor date for each paying snapshot row
-    (monthly_charges above 0). Ids equal after trimming give repeated rows."""
+def _paying() -> F.Column:
+    return F.col("monthly_charges") > 0
+
+
+def _churned() -> F.Column:
+    return (norm("churn") == "yes") & F.col("tenure").isNotNull()
+
+
+def _signup_columns(anchor) -> list[F.Column]:
     cid, identity = _snapshot_identity()
     charge = F.col("monthly_charges").cast(MONEY)
     day = F.lit(anchor)
-    return snapshot.filter(F.col("monthly_charges") > 0).select(
+    return [
         F.concat(F.lit("t_"), cid, F.lit("_m001")).alias("subscription_id"),
         *identity,
         charge.alias("mrr_amount"),
@@ -91,19 +97,14 @@ def snapshot_signups(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
         F.lit("new").alias("mrr_type"),
         charge.alias("mrr_delta"),
         F.lit("telco").alias("data_source"),
-    )
+    ]
 
 
-def snapshot_churns(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
-    """One ``churn`` event ``tenure`` months after the anchor for each paying
-    snapshot row whose churn flag is 'yes' (trimmed, any case) and whose
-    tenure is known."""
+def _churn_columns(anchor) -> list[F.Column]:
     cid, identity = _snapshot_identity()
     charge = F.col("monthly_charges").cast(MONEY)
     day = F.add_months(F.lit(anchor), F.col("tenure"))
-    return snapshot.filter(
-        (F.col("monthly_charges") > 0) & (norm("churn") == "yes") & F.col("tenure").isNotNull()
-    ).select(
+    return [
         F.concat(F.lit("t_"), cid, F.lit("_churn")).alias("subscription_id"),
         *identity,
         charge.alias("mrr_amount"),
@@ -115,12 +116,31 @@ def snapshot_churns(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
         F.lit("churn").alias("mrr_type"),
         (-charge).cast(MONEY).alias("mrr_delta"),
         F.lit("telco").alias("data_source"),
-    )
+    ]
+
+
+def snapshot_signups(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
+    """One ``new`` event on the anchor date for each paying snapshot row
+    (monthly_charges above 0). Ids equal after trimming give repeated rows."""
+    return snapshot.filter(_paying()).select(*_signup_columns(anchor))
+
+
+def snapshot_churns(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
+    """One ``churn`` event ``tenure`` months after the anchor for each paying
+    snapshot row whose churn flag is 'yes' (trimmed, any case) and whose
+    tenure is known."""
+    return snapshot.filter(_paying() & _churned()).select(*_churn_columns(anchor))
 
 
 def snapshot_events(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
-    """Sign-ups and churns of the snapshot, in the 13 ledger columns."""
-    return snapshot_signups(snapshot, anchor).unionByName(snapshot_churns(snapshot, anchor))
+    """Sign-ups and churns of the snapshot, in the 13 ledger columns.
+
+    One pass over the snapshot: each paying row yields its sign-up and, when
+    it churned, its churn, so the snapshot is read and ingested once."""
+    signup = F.struct(*_signup_columns(anchor))
+    churn = F.struct(*_churn_columns(anchor))
+    both = F.when(_churned(), F.array(signup, churn)).otherwise(F.array(signup))
+    return snapshot.filter(_paying()).select(F.inline(both))
 
 
 def conform_ledger(df: DataFrame) -> DataFrame:
