@@ -103,6 +103,53 @@ def customer_month_mrr(events: DataFrame) -> DataFrame:
     return customer_month_states(events).filter(F.col("mrr") != 0).select("customer_id", "month", "mrr")
 
 
+def active_base_revenue_retention(events: DataFrame) -> DataFrame:
+    """Month-over-month revenue retention of the customers paying at the
+    start of each month, the base-restricted counterpart of
+    :func:`revledger.operators.movements.net_revenue_retention`.
+
+    The base of month m is every billing customer with month-end MRR above 0
+    at the end of month m-1. Their MRR at the end of m (0 once they stop
+    paying) over their MRR at the start gives NRR; capping each customer at
+    its starting MRR gives GRR. Customers who sign up or come back during m
+    are not in its base. One row per month, through the log's last month,
+    that has a paying base. Both sides hold one row per (customer, month),
+    so the join and the monthly sums stay balanced whatever a customer's
+    share of the events.
+    """
+    cmm = customer_month_mrr(events)
+    last = events.agg(month_start(F.max("start_date"))).scalar()
+    base = cmm.filter(F.col("mrr") > 0).select(
+        "customer_id", F.add_months("month", 1).alias("month"), F.col("mrr").alias("start_mrr")
+    )
+    ending = cmm.select("customer_id", "month", F.col("mrr").alias("end_mrr"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    end_mrr = F.coalesce(F.col("end_mrr").cast(MONEY_SUM), zero)
+    per_month = (
+        base.filter(F.col("month") <= last)
+        .join(ending, ["customer_id", "month"], "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("customers_at_start"),
+            F.count_if(F.col("end_mrr") > 0).alias("customers_retained"),
+            money_sum("start_mrr").alias("starting_mrr"),
+            money_sum(end_mrr).alias("ending_mrr"),
+            money_sum(F.least(F.col("start_mrr").cast(MONEY_SUM), F.greatest(end_mrr, zero))).alias("retained_mrr"),
+        )
+    )
+    return per_month.select(
+        "month",
+        "customers_at_start",
+        "customers_retained",
+        "starting_mrr",
+        "ending_mrr",
+        "retained_mrr",
+        pct("ending_mrr", "starting_mrr", 1).alias("nrr_pct"),
+        pct("retained_mrr", "starting_mrr", 1).alias("grr_pct"),
+        pct("customers_retained", "customers_at_start", 1).alias("logo_retention_pct"),
+    ).orderBy("month")
+
+
 def _calendar(events: DataFrame) -> DataFrame:
     bounds = events.agg(month_start(F.min("start_date")).alias("lo"), month_start(F.max("start_date")).alias("hi"))
     return bounds.filter(F.col("lo").isNotNull()).select(
