@@ -227,6 +227,44 @@ def cohort_revenue_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_paying_retention(events: DataFrame) -> DataFrame:
+    """Each billing cohort's customers still paying at the end of the month
+    k months after its sign-up month, as a share of the cohort, for every k
+    up to the log's end.
+
+    A customer counts in every month whose month-end MRR is above 0, so a
+    quiet customer on an unchanged plan stays retained and one who left and
+    came back counts again once paying. The cohort is the month of the
+    customer's first classified sign-up.
+    """
+    cohorts = customer_cohorts(classify_billing_events(events))
+    paying = customer_month_mrr(events).filter(F.col("mrr") > 0).select("customer_id", "month")
+    counts = (
+        paying.join(cohorts, "customer_id")
+        .filter(F.col("month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("paying_customers"))
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    end = events.agg(month_start(F.max("start_date")).alias("_end"))
+    grid = sizes.select("cohort_month", "cohort_size", end.scalar().alias("_end")).select(
+        "cohort_month",
+        "cohort_size",
+        F.explode(F.sequence("cohort_month", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    return (
+        grid.join(counts, ["cohort_month", "month"], "left")
+        .select(
+            "cohort_month",
+            calendar_months("cohort_month", "month").alias("month_number"),
+            "cohort_size",
+            F.coalesce("paying_customers", F.lit(0).cast("bigint")).alias("paying_customers"),
+        )
+        .select("*", pct("paying_customers", "cohort_size", 1).alias("retention_pct"))
+        .orderBy("cohort_month", "month_number")
+    )
+
+
 def top_customers_by_mrr(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` billing customers with the highest current MRR (ties by id)
     and their share of total current billing MRR. A top-k, merged per

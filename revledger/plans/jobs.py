@@ -373,6 +373,11 @@ def plan_mrr_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.plan_mrr_by_month(_inputs(spark, data_dir).events)
 
 
+def cohort_paying_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention counting every month a customer pays."""
+    return customers.cohort_paying_retention(_inputs(spark, data_dir).events)
+
+
 def nrr_active_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue retention of the customers paying at the start of each month."""
     return customers.active_base_revenue_retention(_inputs(spark, data_dir).events)

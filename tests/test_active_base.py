@@ -1,4 +1,5 @@
-"""Revenue retention of the paying base, checked against a brute-force
+"""Retention of paying customers (revenue retention of the paying base and
+cohort retention by paying months), checked against a brute-force
 month-by-month replay of the same events in plain Python."""
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from fixtures import events_df
 
-from revledger.operators.customers import active_base_revenue_retention
+from revledger.operators.customers import active_base_revenue_retention, cohort_paying_retention
 
 # Made-up events: upgrades, a cancellation, a reactivation, two events in
 # one month, a first event that is already a cancellation (odd spacing and
@@ -45,7 +46,8 @@ def _pct(a, b):
     return (Decimal(100) * Decimal(a) / Decimal(b)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
 
 
-def _expected(rows):
+def _replay(rows):
+    """(events, months of the log, month-end state function)."""
     events = [(dt.date.fromisoformat(r[6]), r[0], r[1], r[5], Decimal(r[3])) for r in rows]
     first = min(_month(e[0]) for e in events)
     last = max(_month(e[0]) for e in events)
@@ -60,6 +62,11 @@ def _expected(rows):
         _, _, _, status, amount = max(upto, key=lambda e: (e[0], e[1]))
         return Decimal(0) if status.strip().lower() == "cancelled" else amount
 
+    return events, months, state
+
+
+def _expected(rows):
+    events, months, state = _replay(rows)
     customers = sorted({e[2] for e in events})
     out = []
     for prev, month in zip(months, months[1:]):
@@ -103,3 +110,34 @@ def test_active_base_excludes_new_and_returning_customers(spark):
     june = rows[dt.date(2019, 6, 1)]
     assert june["customers_at_start"] == 3
     assert june["ending_mrr"] == june["starting_mrr"] == Decimal("245.00")
+
+
+def _expected_cohorts(rows):
+    events, months, state = _replay(rows)
+    signups = {}
+    for r in rows:
+        if r[5].strip().lower() == "active" and r[4] is None:
+            day = _month(dt.date.fromisoformat(r[6]))
+            signups[r[1]] = min(signups.get(r[1], day), day)
+    out = []
+    for cohort in sorted(set(signups.values())):
+        members = [c for c, m in signups.items() if m == cohort]
+        for k, month in enumerate(mo for mo in months if mo >= cohort):
+            paying = sum(1 for c in members if state(c, month) > 0)
+            out.append((cohort, k, len(members), paying, _pct(paying, len(members))))
+    return out
+
+
+def test_cohort_paying_retention_matches_replay(spark):
+    got = cohort_paying_retention(events_df(spark, EVENTS)).collect()
+    actual = [
+        (r["cohort_month"], r["month_number"], r["cohort_size"], r["paying_customers"], r["retention_pct"]) for r in got
+    ]
+    assert actual == _expected_cohorts(EVENTS)
+    by_cell = {(a[0], a[1]): a for a in actual}
+    # January cohort (A, B): in March only A pays; B is back by the end of
+    # April, and A has left by the end of May.
+    assert by_cell[(dt.date(2019, 1, 1), 2)][3] == 1
+    assert by_cell[(dt.date(2019, 1, 1), 3)][3] == 2
+    assert by_cell[(dt.date(2019, 1, 1), 4)][3] == 1
+    assert by_cell[(dt.date(2019, 1, 1), 5)][3] == 1
