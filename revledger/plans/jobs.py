@@ -24,7 +24,7 @@ from revledger.sources.snapshot import (
     snapshot_constraint_violations,
 )
 from revledger.schemas import CSV_LINES_SCHEMA
-from revledger.storage import dataset_root, replace_table
+from revledger.storage import dataset_root, replace_table, replace_tables
 
 
 @dataclass
@@ -77,11 +77,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 def ingest_billing_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and deduplicate the billing log; store the event table and
-    its quarantine; return the stored event table."""
+    its quarantine in one write (partitions ``part=events`` and
+    ``part=quarantine``); return the stored event table."""
     i = _inputs(spark, data_dir)
     result = ingest_billing_events(i.raw_events)
-    replace_table(result.quarantine, i.out("ingest", "billing_quarantine"))
-    return replace_table(result.events, i.out("ingest", "billing_events"))
+    stored = replace_tables({"events": result.events, "quarantine": result.quarantine}, i.out("ingest", "billing"))
+    return stored["events"]
 
 
 def ingest_customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,8 @@ def ingest_customer_snapshot_job(spark: SparkSession, data_dir: str) -> DataFram
     id; store both and return the stored snapshot table."""
     i = _inputs(spark, data_dir)
     result = ingest_customer_snapshot(i.raw_snapshot)
-    replace_table(result.quarantine, i.out("ingest", "snapshot_quarantine"))
-    return replace_table(result.customers, i.out("ingest", "account_snapshot"))
+    stored = replace_tables({"customers": result.customers, "quarantine": result.quarantine}, i.out("ingest", "snapshot"))
+    return stored["customers"]
 
 
 def ingest_billing_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,8 @@ def ingest_billing_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined lines; return the stored events."""
     i = _inputs(spark, data_dir)
     parsed = parse_billing_csv_lines(i.csv_lines)
-    replace_table(parsed.quarantine, i.out("ingest", "csv_quarantine"))
-    return replace_table(parsed.events, i.out("ingest", "csv_events"))
+    stored = replace_tables({"events": parsed.events, "quarantine": parsed.quarantine}, i.out("ingest", "csv"))
+    return stored["events"]
 
 
 def billing_constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -50,3 +51,22 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def replace_tables(parts: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Store several results of one computation with a single write, so the
+    scans and shuffles they share run once.
+
+    Each result becomes the partition ``part=<name>`` of the Parquet dataset
+    at ``path`` (columns it lacks are NULL there). Returns every result read
+    back with its own columns; an empty result reads back empty.
+    """
+    union = None
+    for name, df in parts.items():
+        tagged = df.withColumn("part", F.lit(name))
+        union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
+    if union is None:
+        raise ValueError("replace_tables needs at least one result")
+    union.write.mode("overwrite").partitionBy("part").parquet(path)
+    stored = union.sparkSession.read.schema(union.schema).parquet(path)
+    return {name: stored.filter(F.col("part") == name).select(*df.columns) for name, df in parts.items()}
