@@ -113,29 +113,47 @@ def active_base_revenue_retention(events: DataFrame) -> DataFrame:
     paying) over their MRR at the start gives NRR; capping each customer at
     its starting MRR gives GRR. Customers who sign up or come back during m
     are not in its base. One row per month, through the log's last month,
-    that has a paying base. Both sides hold one row per (customer, month),
-    so the join and the monthly sums stay balanced whatever a customer's
-    share of the events.
+    that has a paying base. The pairing step holds at most two rows per
+    (customer, month), so it stays balanced whatever a customer's share of
+    the events.
     """
-    cmm = customer_month_mrr(events)
-    last = events.agg(month_start(F.max("start_date"))).scalar()
-    base = cmm.filter(F.col("mrr") > 0).select(
-        "customer_id", F.add_months("month", 1).alias("month"), F.col("mrr").alias("start_mrr")
+    # One pass over the dense month-end states: each (customer, month) row is
+    # the end of its own month and, when paying, the start of the next. The
+    # states run through the log's last month, so a start with no end row is
+    # the month after the log and drops out.
+    states = customer_month_states(events)
+    as_end = F.struct(
+        F.col("month"),
+        F.lit(None).cast(MONEY).alias("start_mrr"),
+        F.col("mrr").alias("end_mrr"),
+        F.lit(True).alias("has_end"),
     )
-    ending = cmm.select("customer_id", "month", F.col("mrr").alias("end_mrr"))
-    zero = F.lit(0).cast(MONEY_SUM)
-    end_mrr = F.coalesce(F.col("end_mrr").cast(MONEY_SUM), zero)
-    per_month = (
-        base.filter(F.col("month") <= last)
-        .join(ending, ["customer_id", "month"], "left")
-        .groupBy("month")
+    as_start = F.struct(
+        F.add_months("month", 1).alias("month"),
+        F.col("mrr").alias("start_mrr"),
+        F.lit(None).cast(MONEY).alias("end_mrr"),
+        F.lit(False).alias("has_end"),
+    )
+    sides = states.select(
+        "customer_id", F.inline(F.when(F.col("mrr") > 0, F.array(as_end, as_start)).otherwise(F.array(as_end)))
+    )
+    paired = (
+        sides.groupBy("customer_id", "month")
         .agg(
-            F.count(F.lit(1)).alias("customers_at_start"),
-            F.count_if(F.col("end_mrr") > 0).alias("customers_retained"),
-            money_sum("start_mrr").alias("starting_mrr"),
-            money_sum(end_mrr).alias("ending_mrr"),
-            money_sum(F.least(F.col("start_mrr").cast(MONEY_SUM), F.greatest(end_mrr, zero))).alias("retained_mrr"),
+            F.max("start_mrr").alias("start_mrr"),
+            F.max("end_mrr").alias("end_mrr"),
+            F.max("has_end").alias("has_end"),
         )
+        .filter(F.col("start_mrr").isNotNull() & F.col("has_end"))
+    )
+    zero = F.lit(0).cast(MONEY_SUM)
+    end_mrr = F.coalesce(F.col("end_mrr").cast(MONEY_SUM), zero)
+    per_month = paired.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers_at_start"),
+        F.count_if(F.col("end_mrr") > 0).alias("customers_retained"),
+        money_sum("start_mrr").alias("starting_mrr"),
+        money_sum(end_mrr).alias("ending_mrr"),
+        money_sum(F.least(F.col("start_mrr").cast(MONEY_SUM), F.greatest(end_mrr, zero))).alias("retained_mrr"),
     )
     return per_month.select(
         "month",
