@@ -256,27 +256,25 @@ def cohort_paying_retention(events: DataFrame) -> DataFrame:
     customer's first classified sign-up.
     """
     cohorts = customer_cohorts(classify_billing_events(events))
-    paying = customer_month_mrr(events).filter(F.col("mrr") > 0).select("customer_id", "month")
-    counts = (
-        paying.join(cohorts, "customer_id")
+    # Month-end states run densely from a customer's first event month to the
+    # log's last month, and a member's first event is no later than its
+    # cohort month, so the states of the members give every cell of a
+    # cohort's row without a calendar grid.
+    cells = (
+        customer_month_states(events)
+        .join(cohorts, "customer_id")
         .filter(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "month")
-        .agg(F.count(F.lit(1)).alias("paying_customers"))
+        .agg(F.count_if(F.col("mrr") > 0).alias("paying_customers"))
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    end = events.agg(month_start(F.max("start_date")).alias("_end"))
-    grid = sizes.select("cohort_month", "cohort_size", end.scalar().alias("_end")).select(
-        "cohort_month",
-        "cohort_size",
-        F.explode(F.sequence("cohort_month", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
     return (
-        grid.join(counts, ["cohort_month", "month"], "left")
+        cells.join(sizes, "cohort_month")
         .select(
             "cohort_month",
             calendar_months("cohort_month", "month").alias("month_number"),
             "cohort_size",
-            F.coalesce("paying_customers", F.lit(0).cast("bigint")).alias("paying_customers"),
+            "paying_customers",
         )
         .select("*", pct("paying_customers", "cohort_size", 1).alias("retention_pct"))
         .orderBy("cohort_month", "month_number")
