@@ -69,24 +69,26 @@ def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
 
 def _entries(docs: DataFrame, least_words: int) -> DataFrame:
     """The text that follows and precedes each suffix's start, as word hashes;
-    the words before run backwards."""
+    the words before run backwards, as far as the first suffix of a passage can
+    lie from its start."""
+    lead = least_words - least_words // 2 // RUN * RUN
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, doc_id, text, places in zip(*(batch[c] for c in ("doc", "doc_id", "text", "places"))):
                 hashes = word_hashes(text.as_py())
                 at = np.sort(places.values.to_numpy())
-                padded = np.concatenate([np.zeros(least_words, np.uint32), hashes, np.zeros(least_words, np.uint32)])
+                padded = np.concatenate([np.zeros(lead, np.uint32), hashes, np.zeros(least_words, np.uint32)])
                 for some in np.array_split(at, -(-len(at) // 4096)):
-                    after = padded[some[:, None] + least_words + np.arange(least_words)].astype(">u4")
-                    before = padded[some[:, None] + least_words - 1 - np.arange(least_words)].astype(">u4")
+                    after = padded[some[:, None] + lead + np.arange(least_words)].astype(">u4")
+                    before = padded[some[:, None] + lead - 1 - np.arange(lead)].astype(">u4")
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([doc.as_py()] * len(some), pa.int64()),
                             pa.array([doc_id.as_py()] * len(some), pa.int64()),
                             pa.array(some.astype(np.int32)),
                             pa.array(np.minimum(len(hashes) - some, least_words).astype(np.int32)),
-                            pa.array(np.minimum(some, least_words).astype(np.int32)),
+                            pa.array(np.minimum(some, lead).astype(np.int32)),
                             *(pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (after, before)),
                         ],
                         [c.split()[0] for c in ENTRY.split(", ")],
@@ -185,7 +187,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     order = ["suffix", "lead", "doc_id", "doc", "at"]
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     suffixes = stored(_suffixes(keyed, least_words), "suffixes")
-    repeated = suffixes.groupBy("prefix").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("prefix")
+    # Stored, so that the join with them has shuffles of its own, of which Spark can split a hot one.
+    repeated = stored(suffixes.groupBy("prefix").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("prefix"), "repeated")
     places = suffixes.join(repeated, "prefix").groupBy("doc").agg(F.collect_set("at").alias("places"))
     entries = _entries(keyed.join(places, "doc").select("doc", "doc_id", "text", "places"), least_words)
     spread = entries.repartitionByRange(*order).sortWithinPartitions(*order)
