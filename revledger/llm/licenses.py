@@ -8,8 +8,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.llm.tables import ascii_lower
-
 #: Notices by which texts state their licence, and openings of licence texts.
 TEMPLATES = {
     "apache-2.0": [
@@ -41,8 +39,8 @@ def _pairs(text: Column) -> Column:
 
 
 def normalised(text: Column) -> Column:
-    """Words of letters and digits, A-Z in lower case, between single spaces."""
-    return F.btrim(F.regexp_replace(ascii_lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    """Words of letters and digits, in lower case, between single spaces."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
 def _once(value: Column) -> Column:
