@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from operator import eq
 
@@ -60,9 +61,9 @@ class Neighbours:
     """
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int, nearest: int):
-        damped = self._damp(counts)
-        self.rarity = np.log((1 + len(damped)) / (1 + (damped > 0).sum(axis=0, dtype=np.float32))) + np.float32(0.1)
-        weighted = self._unit(damped * self.rarity)
+        self.rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0).astype(np.float32))) + np.float32(0.1)
+        self.rarity = self.rarity.astype(np.float32)
+        weighted = self._unit(self._damp(counts) * self.rarity)
         _, vectors = np.linalg.eigh(weighted @ weighted.T)
         basis = weighted.T @ vectors[:, ::-1][:, :dimensions]
         self.basis = self._unit(basis.T).T
@@ -103,17 +104,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, dimensions: int
         .collect()
     )
     known = {row["doc_id"]: row["quality"] for row in chosen}
-    counted = {row["doc_id"]: np.frombuffer(row["counts"], np.float32) for row in _counts(docs.where(F.col("doc_id").isin(list(known)))).collect()}
+    counted = {row["doc_id"]: row["counts"] for row in _counts(docs.where(F.col("doc_id").isin(list(known)))).collect()}
     if not counted:
         return None
-    ids = sorted(counted)
-    return Neighbours(np.array([counted[i] for i in ids]), np.array([known[i] for i in ids]), dimensions, nearest)
+    counts = np.empty((len(counted), TERMS), np.float32)
+    for at, doc_id in enumerate(sorted(counted)):
+        counts[at] = np.frombuffer(zlib.decompress(counted[doc_id]), np.float32)
+    return Neighbours(counts, np.array([known[i] for i in sorted(counted)]), dimensions, nearest)
 
 
 def _counts(docs: DataFrame) -> DataFrame:
+    """Packed term counts; most are zero, so they take a few kilobytes a document."""
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.array([term_counts(text.as_py()).tobytes() for text in batch["text"]], pa.binary())
+            counts = pa.array([zlib.compress(term_counts(text.as_py()).tobytes(), 1) for text in batch["text"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], counts], ["doc_id", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(work, "doc_id long, counts binary")
