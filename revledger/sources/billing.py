@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revledger.schemas import (
     BILLING_COLUMNS,
@@ -14,18 +15,25 @@ from revledger.schemas import (
     BILLING_REQUIRED,
     BILLING_WIDTHS,
     EVENT_COLUMNS,
+    EVENT_FIELDS,
 )
 from revledger.sources.dedupe import latest_per_key, split_valid
 
 
-def read_billing_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_billing_events(spark: SparkSession, path: str, fmt: str = "parquet", ingested_at: str = "1970-01-01 00:00:00+00:00") -> DataFrame:
     """Typed scan of the billing log (nine event columns plus ``ingested_at``).
 
     CSV input needs a header, ISO dates and empty fields for NULL; it is read
     in FAILFAST mode so a malformed number is an error, not a silent NULL.
+    Exports without an ``ingested_at`` column get the given instant in every
+    row; by default one that any recorded delivery supersedes.
     """
     reader = spark.read.schema(BILLING_EVENTS_SCHEMA)
     if fmt == "csv":
+        if "ingested_at" not in spark.read.option("header", True).csv(path).columns:
+            reader = spark.read.schema(StructType(EVENT_FIELDS))
+            df = reader.option("header", True).option("mode", "FAILFAST").option("escape", '"').csv(path)
+            return df.select(*EVENT_COLUMNS, F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
         df = reader.option("header", True).option("mode", "FAILFAST").option("escape", '"').csv(path)
     else:
         df = reader.format(fmt).load(path)
