@@ -54,6 +54,10 @@ def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tup
     )
 
 
+def _source() -> F.Column:
+    return F.lit("telco").alias("data_source")
+
+
 def _snapshot_plan() -> F.Column:
     contract = norm("contract")
     return (
@@ -96,7 +100,6 @@ def _signup_columns(anchor) -> list[F.Column]:
         day.alias("event_month"),
         F.lit("new").alias("mrr_type"),
         charge.alias("mrr_delta"),
-        F.lit("telco").alias("data_source"),
     ]
 
 
@@ -115,32 +118,33 @@ def _churn_columns(anchor) -> list[F.Column]:
         month_start(day).alias("event_month"),
         F.lit("churn").alias("mrr_type"),
         (-charge).cast(MONEY).alias("mrr_delta"),
-        F.lit("telco").alias("data_source"),
     ]
 
 
 def snapshot_signups(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
     """One ``new`` event on the anchor date for each paying snapshot row
     (monthly_charges above 0). Ids equal after trimming give repeated rows."""
-    return snapshot.filter(_paying()).select(*_signup_columns(anchor))
+    return snapshot.filter(_paying()).select(*_signup_columns(anchor), _source())
 
 
 def snapshot_churns(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
     """One ``churn`` event ``tenure`` months after the anchor for each paying
     snapshot row whose churn flag is 'yes' (trimmed, any case) and whose
     tenure is known."""
-    return snapshot.filter(_paying() & _churned()).select(*_churn_columns(anchor))
+    return snapshot.filter(_paying() & _churned()).select(*_churn_columns(anchor), _source())
 
 
 def snapshot_events(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR) -> DataFrame:
     """Sign-ups and churns of the snapshot, in the 13 ledger columns.
 
     One pass over the snapshot: each paying row yields its sign-up and, when
-    it churned, its churn, so the snapshot is read and ingested once."""
+    it churned, its churn, so the snapshot is read and ingested once. The
+    source is a literal outside the generator: a report on another source
+    never reads the snapshot."""
     signup = F.struct(*_signup_columns(anchor))
     churn = F.struct(*_churn_columns(anchor))
     both = F.when(_churned(), F.array(signup, churn)).otherwise(F.array(signup))
-    return snapshot.filter(_paying()).select(F.inline(both))
+    return snapshot.filter(_paying()).select(F.inline(both)).select("*", _source())
 
 
 def conform_ledger(df: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 count once, and a key whose winning rank is shared by differing rows is
 reported as a conflict.
 
-Exact repeats are merged map-side before the first shuffle and the per-key
-choice is a ``groupBy(key)`` with partial aggregation, so a key that holds a
-third of all rows is still merged in parallel. Rows are compared through a 64-bit hash of their content plus a
-mask of their NULL columns.
+The choice is one ``groupBy(key)`` with partial aggregation, so a key that holds
+a third of all rows is still merged in parallel. Rows are compared through a
+64-bit hash of their content plus a mask of their NULL columns.
 """
 
 from __future__ import annotations
@@ -55,29 +54,23 @@ def latest_per_key(df: DataFrame, key: str, rank: Column, content: list[str], ou
     """Pick, per ``key``, the row with the greatest ``rank`` (a bigint, NULL
     not allowed); exact repeats of ``content`` count once.
 
-    Exact repeats are merged first (map-side), so a row delivered many times
-    costs one row after the first shuffle. From those distinct rows one
-    aggregation per key finds the greatest (rank, hash) and the least hash at
-    that rank: they differ exactly when differing rows tie on the greatest
-    rank. The winning rows are then found by an equi-join on (key, rank,
-    hash), which is unique on both sides. Both branches read the same
-    shuffled distinct rows, so the input is scanned once.
+    One aggregation per key, merged map-side, keeps the row with the greatest
+    (rank, hash) and the least hash at that rank. The two hashes differ exactly
+    when differing rows tie on the greatest rank. The input is scanned and
+    shuffled once.
     """
-    staged = df.select(*output, rank.cast("bigint").alias("_rank"), content_hash(content).alias("_h"))
-    distinct_rows = staged.distinct()
-    agg = distinct_rows.groupBy(key).agg(
-        F.max(F.struct("_rank", "_h")).alias("_hi"),
-        F.min(F.struct((-F.col("_rank")).alias("_nrank"), F.col("_h"))).alias("_lo"),
-    )
+    best, least = latest_aggregates(rank, content, output)
+    agg = df.groupBy(key).agg(best.alias("_hi"), least.alias("_lo"))
     clear = F.col("_hi._h") == F.col("_lo._h")
-    winners = agg.filter(clear).select(
-        F.col(key).alias("_key"), F.col("_hi._rank").alias("_wrank"), F.col("_hi._h").alias("_wh")
-    )
-    cond = (
-        (distinct_rows[key] == winners["_key"])
-        & (distinct_rows["_rank"] == winners["_wrank"])
-        & (distinct_rows["_h"] == winners["_wh"])
-    )
-    rows = distinct_rows.join(winners, cond).select(*output)
-    conflicts = agg.filter(~clear).select(key)
-    return Deduplicated(rows=rows, conflicts=conflicts)
+    rows = agg.filter(clear).select(*[F.col(f"_hi.{c}").alias(c) for c in output])
+    return Deduplicated(rows=rows, conflicts=agg.filter(~clear).select(key))
+
+
+def latest_aggregates(rank: Column, content: list[str], output: list[str]) -> tuple[Column, Column]:
+    """Aggregates of the rows with the greatest and the least content hash among
+    those with the greatest rank. Both can be merged with later ones of their
+    kind by ``max`` and ``min``."""
+    rank, hashed = rank.cast("bigint"), content_hash(content)
+    best = F.max(F.struct(rank.alias("_rank"), hashed.alias("_h"), *output))
+    least = F.min(F.struct((-rank).alias("_nrank"), hashed.alias("_h"), *output))
+    return best, least
