@@ -24,31 +24,3 @@ def build_session(master: str | None = None, app_name: str = "revledger", **conf
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the pandas
-    stateful operator) by adding it as a zip to the session, once per
-    application. Spark distributes the zip to every executor."""
-    import os
-    import tempfile
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.dirname(pkg_dir)
-    fd, path = tempfile.mkstemp(prefix="revledger-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w") as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, base))
-    spark.sparkContext.addPyFile(path)
-    _SHIPPED.add(app)

@@ -1,45 +1,33 @@
 """Streaming upsert of the billing log by event id.
 
-Deliveries stream in arrival order in batches of any size. A stateful
-operator keyed by ``subscription_id`` keeps, in Spark's checkpointed state
-store, the latest valid delivery of each event and whether differing
-deliveries tie on the latest arrival time. For every change of an event's
-current row it emits a changelog record: ``op = -1`` withdraws the row it
-replaces, ``op = +1`` inserts the new one; rows breaking the table's
-constraints pass through with ``op = 0`` and a reason.
-
-A ``foreachBatch`` sink writes each micro-batch's records under folders named
-by batch id, replacing that folder on a replay, so a restart after a failure
-neither loses nor repeats anything. Consumers derive the current table,
-monthly movements and data-test alerts by summing the signed records, which
-withdraws the contribution of every replaced row.
+Deliveries stream in arrival order in batches of any size. The event table is
+kept in buckets by a hash of the event id. Each micro-batch picks its latest
+delivery per id, joins it with the buckets that it touches, and writes new
+versions of these buckets under its batch id; a small list names each bucket's
+current version. A replay after a failure starts from the same versions and
+replaces its own output, so nothing is lost or repeated.
+
+Every change of an event's current row gives signed records: ``op = -1``
+withdraws the row it replaces, ``op = +1`` inserts the new one. Monthly movements
+and data-test alerts are sums of such records, so a replaced row's contribution
+goes away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from revledger.functions.exprs import MONEY_SUM, norm
 from revledger.operators.movements import MOVEMENT_TYPES
 from revledger.operators.staging import classify_billing_events
-from revledger.session import ship_package
-from revledger.schemas import BILLING_COLUMNS, BILLING_EVENTS_SCHEMA, EVENT_COLUMNS, EVENT_FIELDS
+from revledger.schemas import BILLING_COLUMNS, BILLING_EVENTS_SCHEMA, EVENT_COLUMNS
 from revledger.sources.billing import billing_rules
-from revledger.sources.dedupe import split_valid
+from revledger.sources.dedupe import latest_aggregates, split_valid
 
-_KEYS = [StructField("_t", LongType()), StructField("_h", LongType())]
-STATE_SCHEMA = StructType(
-    [StructField("t", LongType()), StructField("h_hi", LongType()), StructField("h_lo", LongType())] + EVENT_FIELDS
-)
-CHANGE_SCHEMA = StructType(
-    [StructField("op", IntegerType()), StructField("reason", StringType())] + _KEYS + EVENT_FIELDS
-)
+#: Parts of the event table that are rewritten as a whole.
+BUCKETS = 64
+VERSIONS = "bucket int, version long"
 
 
 def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,77 +46,16 @@ def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-_OUT_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-
-
-def _latest_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one event id's new deliveries into its state; emit its changes.
-
-    Works on plain Python lists of each batch's columns: most ids arrive
-    once, and per-row pandas operations would dominate the cost."""
-    out: list[tuple] = []
-    old = None
-    if state.exists:
-        s = state.get
-        old = (s[0], s[1], s[2], tuple(s[3:]))
-    best = old
-    for pdf in batches:
-        cols = [pdf[c].tolist() for c in EVENT_COLUMNS]
-        reasons, ts, hs = pdf["reason"].tolist(), pdf["_t"].tolist(), pdf["_h"].tolist()
-        for i, reason in enumerate(reasons):
-            row = tuple(col[i] for col in cols)
-            t, h = int(ts[i]), int(hs[i])
-            if reason is not None:
-                out.append((0, reason, t, h, *row))
-            elif best is None or t > best[0]:
-                best = (t, h, h, row)
-            elif t == best[0]:
-                best = (t, max(h, best[1]), min(h, best[2]), row if h > best[1] else best[3])
-    if best is not None:
-        old_live = old is not None and old[1] == old[2]
-        new_live = best[1] == best[2]
-        unchanged = old_live and new_live and old[0] == best[0] and old[1] == best[1]
-        if not unchanged:
-            if old_live:
-                out.append((-1, None, old[0], old[1], *old[3]))
-            if new_live:
-                out.append((1, None, best[0], best[1], *best[3]))
-        state.update((best[0], best[1], best[2], *best[3]))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
-
-
-def event_changes(deliveries: DataFrame) -> DataFrame:
-    """The changelog of the event table for a stream (or batch) of deliveries."""
-    valid, invalid = split_valid(deliveries, billing_rules())
-    flagged = valid.withColumn("reason", F.lit(None).cast("string")).unionByName(invalid)
-    staged = flagged.select(
-        *EVENT_COLUMNS,
-        "reason",
-        F.unix_micros("ingested_at").alias("_t"),
-        F.xxhash64(
-            F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in EVENT_COLUMNS]),
-            *[F.col(c) for c in EVENT_COLUMNS],
-        ).alias("_h"),
-    )
-    return staged.groupBy("subscription_id").applyInPandasWithState(
-        _latest_delivery, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _with_ingested_at(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("ingested_at", F.timestamp_micros("_t"))
+def _settled(best: str, least: str) -> Column:
+    """Whether one row is the latest delivery: no differing row ties with it."""
+    return F.col(f"{best}._h") == F.col(f"{least}._h")
 
 
 def movement_deltas(changes: DataFrame) -> DataFrame:
     """Signed contributions of changelog records to the monthly movements,
     merged per (event_month, customer_id). Besides each signed sum it counts
     its non-NULL terms, so a sum is NULL exactly when no term is left."""
-    classified = classify_billing_events(
-        _with_ingested_at(changes.filter(F.col("op") != 0)).withColumn("_op", F.col("op")), keep=("_op",)
-    )
+    classified = classify_billing_events(changes.withColumn("_op", F.col("op")), keep=("_op",))
     return movement_contributions(classified)
 
 
@@ -179,9 +106,7 @@ ALERT_CHECKS = ["check_churn_negative", "check_amount_positive", "check_cancel_h
 def alert_deltas(changes: DataFrame) -> DataFrame:
     """Signed alerts of changelog records: (subscription_id, check_name,
     customer_id, event_month, op) for each record failing a check."""
-    classified = classify_billing_events(
-        _with_ingested_at(changes.filter(F.col("op") != 0)).withColumn("_op", F.col("op")), keep=("_op",)
-    )
+    classified = classify_billing_events(changes.withColumn("_op", F.col("op")), keep=("_op",))
     fired = F.filter(
         F.array(
             F.when((F.col("mrr_type") == "churn") & (F.col("mrr_delta") >= 0), F.lit(ALERT_CHECKS[0])),
@@ -200,40 +125,88 @@ class UpsertTable:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.changes = f"{self.root}/changes"
-        self.quarantine = f"{self.root}/quarantine"
+        self.state = f"{self.root}/state"
+        self.versions = f"{self.root}/versions"
+        self.invalid = f"{self.root}/invalid"
         self.movements = f"{self.root}/movement_deltas"
         self.alerts_path = f"{self.root}/alert_deltas"
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Sink of one micro-batch; replaces that batch's folders on replay."""
-        batch = batch.persist()
+    def _write(self, df: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{folder}/batch_id={batch_id}")
+
+    def _current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """The batch that last wrote each bucket; at most BUCKETS entries."""
+        lists = spark.read.schema(VERSIONS + ", batch_id long").parquet(self.versions)
+        if before is not None:
+            lists = lists.where(F.col("batch_id") < before)
+        last = lists.agg(F.max("batch_id")).scalar()
+        return {row["bucket"]: row["version"] for row in lists.where(F.col("batch_id") == last).where("bucket >= 0").collect()}
+
+    def _held(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
+        """The rows of the given buckets: ``subscription_id, _hi, _lo``."""
+        row = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select(*BILLING_COLUMNS)
+        best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS)
+        empty = row.groupBy("subscription_id").agg(best.alias("_hi"), least.alias("_lo"))
+        paths = [f"{self.state}/batch_id={version}/bucket={bucket}" for bucket, version in versions.items()]
+        return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+    def write_batch(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the table; a replay replaces its output."""
+        spark = deliveries.sparkSession
+        valid, invalid = split_valid(deliveries, billing_rules())
+        self._write(invalid.select(*BILLING_COLUMNS, "reason"), self.invalid, batch_id)
+        best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, BILLING_COLUMNS)
+        news = valid.groupBy("subscription_id").agg(best.alias("_new_hi"), least.alias("_new_lo"))
+        bucket = F.pmod(F.xxhash64("subscription_id"), F.lit(BUCKETS)).cast("int")
+        news = news.persist()
         try:
-            part = f"batch_id={batch_id}"
-            batch.filter(F.col("op") != 0).write.mode("overwrite").parquet(f"{self.changes}/{part}")
-            batch.filter(F.col("op") == 0).drop("op").write.mode("overwrite").parquet(f"{self.quarantine}/{part}")
-            movement_deltas(batch).write.mode("overwrite").parquet(f"{self.movements}/{part}")
-            alert_deltas(batch).write.mode("overwrite").parquet(f"{self.alerts_path}/{part}")
+            touched = [row[0] for row in news.select(bucket).distinct().collect()]
+            versions = self._current_versions(spark, batch_id) if batch_id >= 0 else {}
+            held = self._held(spark, {b: versions[b] for b in touched if b in versions})
+            merged = (
+                held.join(news, "subscription_id", "full_outer")
+                .select("subscription_id", "_hi", "_lo", F.greatest("_hi", "_new_hi").alias("_now_hi"), F.least("_lo", "_new_lo").alias("_now_lo"))
+                .select(
+                    "subscription_id",
+                    F.col("_now_hi").alias("_hi"),
+                    F.col("_now_lo").alias("_lo"),
+                    (~(F.col("_hi").eqNullSafe(F.col("_now_hi")) & F.col("_lo").eqNullSafe(F.col("_now_lo")))).alias("_changed"),
+                    F.when(_settled("_hi", "_lo"), F.col("_hi")).alias("_was"),
+                    bucket.alias("bucket"),
+                )
+            )
+            self._write(merged, self.state, batch_id, "bucket")
+            written = spark.read.schema(merged.schema).parquet(f"{self.state}/batch_id={batch_id}") if touched else merged
         finally:
-            batch.unpersist()
+            news.unpersist()
+        row = [F.col(f"_row.{c}").alias(c) for c in BILLING_COLUMNS]
+        out = written.where("_changed and _was is not null").select(F.lit(-1).alias("op"), F.col("_was").alias("_row"))
+        into = written.where(F.col("_changed") & _settled("_hi", "_lo")).select(F.lit(1).alias("op"), F.col("_hi").alias("_row"))
+        changes = out.union(into).select("op", *row)
+        self._write(movement_deltas(changes), self.movements, batch_id)
+        self._write(alert_deltas(changes), self.alerts_path, batch_id)
+        versions |= dict.fromkeys(touched, batch_id)
+        # The row of bucket -1 keeps the list of an empty table readable.
+        self._write(spark.createDataFrame([(-1, -1), *versions.items()], VERSIONS).coalesce(1), self.versions, batch_id)
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the folders empty, so readers work before the first batch."""
-        empty = spark.createDataFrame([], CHANGE_SCHEMA)
-        self.write_batch(empty, -1)
-
-    def read_changes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.changes)
+        self.write_batch(spark.createDataFrame([], BILLING_EVENTS_SCHEMA), -1)
 
     def current_events(self, spark: SparkSession) -> DataFrame:
         """The table as it stands: one row per event id, ten columns."""
-        changes = self.read_changes(spark).drop("batch_id")
-        keys = ["subscription_id", "_t", "_h"]
-        net = changes.groupBy(*keys).agg(F.sum("op").alias("_n")).filter(F.col("_n") > 0)
-        inserted = changes.filter(F.col("op") == 1).drop("op", "reason").distinct()
-        live = inserted.join(net, keys, "left_semi")
-        return _with_ingested_at(live).select(*BILLING_COLUMNS)
+        held = self._held(spark, self._current_versions(spark))
+        return held.where(_settled("_hi", "_lo")).select(*[F.col(f"_hi.{c}").alias(c) for c in BILLING_COLUMNS])
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Rows that break the table's constraints, and two differing rows of each
+        id whose latest deliveries tie. The latter leave when a newer one wins."""
+        invalid = spark.read.parquet(self.invalid).drop("batch_id")
+        tied = self._held(spark, self._current_versions(spark)).where(~_settled("_hi", "_lo"))
+        rows = [F.struct(*[F.col(f"{side}.{c}").alias(c) for c in BILLING_COLUMNS]) for side in ("_hi", "_lo")]
+        return invalid.unionByName(tied.select(F.inline(F.array(*rows))).withColumn("reason", F.lit("conflicting_latest_delivery")))
 
     def movement_deltas(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.movements).drop("batch_id")
@@ -257,12 +230,11 @@ def run_upsert(
 ) -> UpsertTable:
     """Process every delivery available under ``source`` into the table at
     ``table_root`` and stop; a later call resumes from the checkpoint."""
-    ship_package(spark)
     table = UpsertTable(table_root)
     table.ensure(spark)
-    changes = event_changes(billing_stream(spark, source, max_files_per_trigger))
     query = (
-        changes.writeStream.foreachBatch(table.write_batch)
+        billing_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(table.write_batch)
         .option("checkpointLocation", table.checkpoint)
         .trigger(availableNow=True)
         .start()
