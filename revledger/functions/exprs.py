@@ -110,7 +110,3 @@ def plan_for_price(price: Column | str, top_plan: str | None) -> Column:
     if top_plan is not None:
         e = e.when(p == 999, top_plan)
     return e.otherwise("other")
-
-
-def null_safe_equal(a: Column | str, b: Column | str) -> Column:
-    return col(a).eqNullSafe(col(b))

@@ -10,10 +10,10 @@ partition by the number of months in the data, not by the customer's rows.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from revledger.functions.exprs import (
     MONEY,
@@ -301,9 +301,6 @@ def top_customers_by_mrr(events: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-MAX_PLANS = 10_000
-
-
 def plan_moves(events: DataFrame) -> DataFrame:
     """Counts of month-to-month plan moves (from_plan, to_plan, moves) of
     paying customers in consecutive months; pairs with a NULL plan dropped."""
@@ -326,53 +323,51 @@ def plan_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def plan_mix_steady_state(
-    spark: SparkSession, events: DataFrame, tol: float = 1e-12, max_steps: int = 10_000
-) -> DataFrame:
-    """Long-run plan mix implied by observed month-to-month plan moves.
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The matrix product of two tables of (row, col, p)."""
+    factor = right.select(F.col("row").alias("col"), F.col("col").alias("_to"), F.col("p").alias("_p"))
+    return left.join(factor, "col").groupBy("row", F.col("_to").alias("col")).agg(F.sum(F.col("p") * F.col("_p")).alias("p"))
 
-    The transition counts and the starting mix (plan shares of paying
-    customers in the latest month) are computed distributed; the result is a
-    plans-by-plans matrix, checked to hold at most ``MAX_PLANS`` plans, on
-    which the power iteration pi <- pi P runs until no share moves by more
-    than ``tol``. A plan never moved from keeps P(i, i) = 1.
+
+def plan_mix_steady_state(moves: DataFrame, start: DataFrame, keep: Callable[[DataFrame], DataFrame], steps: int = 10_000) -> DataFrame:
+    """Long-run plan mix implied by month-to-month plan moves.
+
+    ``moves`` has (from_plan, to_plan, moves), see :func:`plan_moves`; ``start``
+    has (plan_name, customers), the mix to begin with. The mix is moved on by
+    ``steps`` months, far beyond the point where it settles. Powers of the
+    transition matrix are formed by repeated squaring, so this takes as many
+    products as ``steps`` has binary digits; all of them are joins and sums,
+    whatever the number of plans, and ``keep`` stores each. A plan that no one
+    leaves keeps its customers; a NULL plan is a plan of its own.
     """
-    moves = plan_moves(events)
+
+    def key(c: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), c), F.lit(""))
+
+    moves = keep(moves.select(key("from_plan").alias("row"), key("to_plan").alias("col"), "moves"))
+    mix = keep(start.select(F.lit("").alias("row"), key("plan_name").alias("col"), "customers"))
+    left = moves.groupBy("row").agg(F.sum("moves").alias("_all"))
+    stay = moves.select("col").union(mix.select("col")).distinct().join(left.select(F.col("row").alias("col")), "col", "left_anti")
+    matrix = moves.join(left, "row").select("row", "col", (F.col("moves") / F.col("_all")).alias("p"))
+    matrix = keep(matrix.unionByName(stay.select(F.col("col").alias("row"), "col", F.lit(1.0).alias("p"))))
+    plans = matrix.select("row").distinct()
+    mix = mix.select("row", "col", (F.col("customers") / mix.agg(F.sum("customers")).scalar()).alias("p"))
+    while steps:
+        if steps % 2:
+            mix = keep(_product(mix, matrix))
+        steps //= 2
+        if steps:
+            matrix = keep(_product(matrix, matrix))
+    shares = mix.select(F.col("col").alias("row"), "p")
+    name = F.when(F.col("row") != "", F.substr("row", F.lit(2)))
+    return plans.join(shares, "row", "left").select(name.alias("plan_name"), F.coalesce("p", F.lit(0.0)).alias("share"))
+
+
+def latest_plan_mix(events: DataFrame) -> DataFrame:
+    """Paying customers by plan in the latest month: (plan_name, customers)."""
     by_plan = plan_mrr_by_month(events)
     latest = by_plan.agg(F.max("month").alias("_m"))
-    start = by_plan.join(latest, by_plan["month"] == latest["_m"]).select("plan_name", "customers")
-    n_plans = moves.select(F.col("from_plan").alias("p")).union(moves.select("to_plan")).union(
-        start.select("plan_name")
-    ).distinct().count()
-    if n_plans > MAX_PLANS:
-        raise ValueError(f"{n_plans} distinct plans exceed the {MAX_PLANS} a dense transition matrix allows")
-    move_rows = moves.collect()
-    start_rows = start.collect()
-    plans = sorted({r["from_plan"] for r in move_rows} | {r["to_plan"] for r in move_rows}, key=str)
-    plans += [p for p in sorted({r["plan_name"] for r in start_rows}, key=lambda x: (x is None, str(x))) if p not in plans]
-    index = {p: i for i, p in enumerate(plans)}
-    size = len(plans)
-    schema = StructType([StructField("plan_name", StringType()), StructField("share", DoubleType())])
-    if size == 0:
-        return spark.createDataFrame([], schema)
-    counts = np.zeros((size, size))
-    for r in move_rows:
-        counts[index[r["from_plan"]], index[r["to_plan"]]] += r["moves"]
-    out = counts.sum(axis=1)
-    trans = np.eye(size)
-    moved = out > 0
-    trans[moved] = counts[moved] / out[moved, None]
-    pi = np.zeros(size)
-    total = sum(r["customers"] for r in start_rows)
-    for r in start_rows:
-        pi[index[r["plan_name"]]] += r["customers"] / total if total else 0.0
-    for _ in range(max_steps):
-        nxt = pi @ trans
-        done = np.max(np.abs(nxt - pi)) <= tol
-        pi = nxt
-        if done:
-            break
-    return spark.createDataFrame([(p, float(pi[index[p]])) for p in plans], schema)
+    return by_plan.join(latest, by_plan["month"] == latest["_m"]).select("plan_name", "customers")
 
 
 def customer_survival_curve(ledger: DataFrame, source: str = "stripe") -> DataFrame:

@@ -19,6 +19,7 @@ from revledger.operators.movements import (
     mrr_waterfall,
 )
 from revledger.operators.reports import source_contribution
+from revledger.storage import replace_table
 
 
 def check_single_signup(ledger: DataFrame) -> DataFrame:
@@ -103,16 +104,10 @@ def data_test_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def write_violations(ledger: DataFrame, summary_rows, path: str) -> list[str]:
-    """Write the violating rows of each failing test under ``path/<test>``;
-    returns the tests written. ``summary_rows`` are collected summary rows
-    (seven at most)."""
-    written = []
-    for row in summary_rows:
-        if not row["passed"]:
-            DATA_TESTS[row["test_name"]](ledger).write.mode("overwrite").parquet(f"{path}/{row['test_name']}")
-            written.append(row["test_name"])
-    return written
+def write_violations(ledger: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Store the violating rows of every test as the table ``path/<test>``, empty
+    when the test passes, and return them read back."""
+    return {name: replace_table(test(ledger), f"{path}/{name}") for name, test in DATA_TESTS.items()}
 
 
 def mart_reconciliation(ledger: DataFrame, raw_events: DataFrame, snapshot: DataFrame) -> DataFrame:

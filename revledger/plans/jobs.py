@@ -153,7 +153,7 @@ def register_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_revenue_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the ledger and the four revenue marts from the raw
-    tables, run the seven data tests (violations stored for failing ones),
+    tables, run the seven data tests (each one's violations are stored),
     and return (output_name, row_count) of what was stored. Reruns on
     unchanged input store identical outputs."""
     i = _inputs(spark, data_dir)
@@ -168,7 +168,7 @@ def refresh_revenue_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "arr_forecast": replace_table(movements.arr_forecast(ledger), i.out("marts", "arr_forecast")),
     }
     summary = replace_table(quality.data_test_summary(ledger), i.out("marts", "data_tests"))
-    quality.write_violations(ledger, summary.collect(), i.out("marts", "data_test_violations"))
+    quality.write_violations(ledger, i.out("marts", "data_test_violations"))
     counts = None
     for name, df in outputs.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output_name"), "row_count")
@@ -178,11 +178,11 @@ def refresh_revenue_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven ledger data tests; store the violating rows of each
-    failing test and return (test_name, violations, passed)."""
+    one (none when it passes) and return (test_name, violations, passed)."""
     i = _inputs(spark, data_dir)
     ledger = replace_table(i.ledger, i.out("data_tests", "ledger"))
     summary = replace_table(quality.data_test_summary(ledger), i.out("data_tests", "summary"))
-    quality.write_violations(ledger, summary.collect(), i.out("data_tests", "violations"))
+    quality.write_violations(ledger, i.out("data_tests", "violations"))
     return summary
 
 
@@ -394,7 +394,10 @@ def top_customers_by_mrr_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_mix_steady_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
-    return customers.plan_mix_steady_state(spark, replace_table(i.events, i.out("steady_state", "events")))
+    events = replace_table(i.events, i.out("steady_state", "events"))
+    return customers.plan_mix_steady_state(
+        customers.plan_moves(events), customers.latest_plan_mix(events), lambda df: replace_table(df, i.out("steady_state", "powers"))
+    )
 
 
 def customer_survival_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,8 +458,10 @@ def approx_churn_timing_quantiles_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def churn_propensity_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.churn_propensity_snapshot(_inputs(spark, data_dir).snapshot)
+    i = _inputs(spark, data_dir)
+    return models.churn_propensity_snapshot(i.snapshot, lambda rows: replace_table(rows, i.out("models", "snapshot")))
 
 
 def churn_propensity_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.churn_propensity_billing(_inputs(spark, data_dir).events)
+    i = _inputs(spark, data_dir)
+    return models.churn_propensity_billing(i.events, keep=lambda rows: replace_table(rows, i.out("models", "billing")))

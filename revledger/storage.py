@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,23 +45,40 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/revledger/{tag}"
 
 
+def _new_run(path: str) -> str:
+    return f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the table at ``path``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run-*/_SUCCESS")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().getParent().toString() for status in system.globStatus(pattern) or []]
+    if not found:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return max(found, key=lambda run: run.rpartition("/")[2])
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Empty and refill the Parquet table at ``path`` from ``df`` and return
-    it read back, which also cuts the lineage for later steps."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    """Store ``df`` as the new version of the Parquet table at ``path`` and return
+    it read back, which also cuts the lineage for later steps.
+
+    Every version has a folder of its own and counts once it is complete, so a
+    failed write leaves the last good one in place. Old versions are kept for
+    the owner of the folder to clear."""
+    run = _new_run(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run).select(*df.columns)
 
 
 def replace_tables(parts: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
     """Store several results of one computation with a single write, so the
     scans and shuffles they share run once.
 
-    Each result becomes the partition ``part=<name>`` of the Parquet dataset
-    at ``path`` (columns it lacks are NULL there). Returns every result read
-    back with its own columns; an empty result reads back empty.
+    Each result becomes the partition ``part=<name>`` of a new version of the
+    Parquet dataset at ``path`` (columns it lacks are NULL there). Returns every
+    result read back with its own columns; an empty result reads back empty.
     """
     union = None
     for name, df in parts.items():
@@ -67,6 +86,5 @@ def replace_tables(parts: dict[str, DataFrame], path: str) -> dict[str, DataFram
         union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
     if union is None:
         raise ValueError("replace_tables needs at least one result")
-    union.write.mode("overwrite").partitionBy("part").parquet(path)
-    stored = union.sparkSession.read.schema(union.schema).parquet(path)
+    stored = replace_table(union, path, ["part"])
     return {name: stored.filter(F.col("part") == name).select(*df.columns) for name, df in parts.items()}
