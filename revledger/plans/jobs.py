@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.operators import approx, cohorts, customers, models, movements, quality, reports, staging
+from revledger.operators import approx, cohorts, csv_ledger, customers, history, models, movements, quality, reports, staging
 from revledger.sources.billing import billing_constraint_violations, ingest_billing_events, read_billing_events
 from revledger.sources.csv_lines import parse_billing_csv_lines
 from revledger.sources.export import export_csv, read_exported_csv, register_views
@@ -346,6 +346,28 @@ def late_event_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.late_event_restatements(_inputs(spark, data_dir).raw_events)
 
 
+def month_close_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's movements as known at its close and as known now."""
+    return history.month_close_restatements(_inputs(spark, data_dir).raw_events)
+
+
+def subscription_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's dated periods of one plan at one price."""
+    return history.subscription_periods(_inputs(spark, data_dir).events)
+
+
+def csv_events_in_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the events of both kinds of CSV exports to the ledger; store the
+    ledger, the lines that do not parse and the rows left out, and return the
+    stored ledger."""
+    i = _inputs(spark, data_dir)
+    lines = i.csv_lines.unionByName(spark.read.schema(CSV_LINES_SCHEMA).parquet(i.path("billing_csv_backfill")))
+    parsed = parse_billing_csv_lines(lines)
+    result = csv_ledger.add_csv_events(i.ledger, i.events, parsed.events)
+    parts = {"ledger": result.ledger, "left_out": result.left_out, "quarantine": parsed.quarantine}
+    return replace_tables(parts, i.out("ledger", "with_csv"))["ledger"]
+
+
 def snapshot_churn_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.snapshot_churn_cube(_inputs(spark, data_dir).snapshot)
 
