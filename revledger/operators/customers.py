@@ -26,7 +26,7 @@ from revledger.functions.exprs import (
     whole_months,
 )
 from revledger.operators.cohorts import customer_cohorts
-from revledger.operators.staging import classify_billing_events
+from revledger.operators.staging import classify_billing_events, movement_delta
 
 
 def _state_after(status: str = "status", amount: str = "mrr_amount") -> F.Column:
@@ -168,6 +168,101 @@ def active_base_revenue_retention(events: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def ledger_state_gaps(events: DataFrame) -> DataFrame:
+    """Billing customers whose movements do not add up to their current MRR:
+    ``customer_id, ledger_mrr, current_mrr, gap_mrr, breaking_events,
+    first_breaking_id``.
+
+    An event breaks the chain when the MRR after it less the MRR before it is
+    not its own movement. Events are compared in order within each month, and
+    a month's first event with the state that the month before left, so no
+    task orders more than one month of a customer's events.
+    """
+    rows = events.select(
+        "customer_id",
+        month_start("start_date").alias("month"),
+        F.struct("start_date", "subscription_id", _state_after().alias("mrr")).alias("event"),
+        F.coalesce(movement_delta(), F.lit(0)).cast(MONEY).alias("moved"),
+    )
+    before = F.lag("event.mrr").over(Window.partitionBy("customer_id", "month").orderBy("event"))
+    breaks = F.col("event.mrr") - F.col("before") != F.col("moved")
+    months = (
+        rows.withColumn("before", before)
+        .groupBy("customer_id", "month")
+        .agg(
+            F.sum("moved").alias("moved"),
+            F.count_if(breaks).alias("breaks"),
+            F.min(F.when(breaks, F.col("event"))).alias("broken"),
+            F.min(F.struct("event", "moved")).alias("first"),
+            F.max("event").alias("last"),
+        )
+    )
+    opening = F.coalesce(F.lag("last.mrr").over(Window.partitionBy("customer_id").orderBy("month")), F.lit(0).cast(MONEY))
+    opens_broken = F.col("first.event.mrr") - F.col("opening") != F.col("first.moved")
+    return (
+        months.withColumn("opening", opening)
+        .groupBy("customer_id")
+        .agg(
+            money_sum("moved").alias("ledger_mrr"),
+            F.max("last").alias("_last"),
+            (F.sum("breaks") + F.count_if(opens_broken)).alias("breaking_events"),
+            F.min(F.when(opens_broken, F.col("first.event")).otherwise(F.col("broken"))).alias("_broken"),
+        )
+        .withColumn("gap_mrr", (F.col("_last.mrr") - F.col("ledger_mrr")).cast(MONEY_SUM))
+        .filter(F.col("gap_mrr") != 0)
+        .select("customer_id", "ledger_mrr", F.col("_last.mrr").alias("current_mrr"), "gap_mrr", "breaking_events", F.col("_broken.subscription_id").alias("first_breaking_id"))
+    )
+
+
+def _billing_stays(events: DataFrame) -> DataFrame:
+    """Runs of months that a billing customer starts as a paying one: ``first,
+    last, left``, the last being True when it cancels in the run's last month."""
+    months = events.groupBy("customer_id", month_start("start_date").alias("month")).agg(
+        F.max(F.struct("start_date", "subscription_id", _state_after().alias("mrr"))).alias("_last"),
+        F.max(F.coalesce(norm("status") == "cancelled", F.lit(False))).alias("_cancels"),
+    )
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    runs = months.select("month", "_last", F.lead("month").over(by_month).alias("last"), F.lead("_cancels").over(by_month).alias("left"))
+    return runs.filter(F.col("_last.mrr") > 0).select(F.add_months("month", 1).alias("first"), "last", F.coalesce("left", F.lit(False)).alias("left"))
+
+
+def _snapshot_stays(staged: DataFrame) -> DataFrame:
+    """The same runs for snapshot customers, who pay from sign-up to first churn."""
+    dated = staged.groupBy("customer_id").agg(
+        F.min(F.when(F.col("mrr_type") == "new", F.col("event_month"))).alias("start"),
+        F.min(F.when(F.col("mrr_type") == "churn", F.col("event_month"))).alias("last"),
+    )
+    return dated.filter(F.col("start").isNotNull()).select(F.add_months("start", 1).alias("first"), "last", F.col("last").isNotNull().alias("left"))
+
+
+def logo_churn_active_base(events: DataFrame, staged: DataFrame) -> DataFrame:
+    """Monthly logo churn of each source against the customers paying at the
+    end of the month before, on a full calendar.
+
+    ``events`` is the billing log, ``staged`` the snapshot's sign-ups and
+    churns. A customer who cancels and returns within a month counts as
+    churned. Customers are counted by the run of months they pay before any
+    run is spread over the calendar, so only pairs of months are spread.
+    """
+    step = F.expr("INTERVAL 1 MONTH")
+    result = None
+    for source, rows, stays in (("stripe", events, _billing_stays(events)), ("telco", staged, _snapshot_stays(staged))):
+        bounds = rows.agg(F.add_months(month_start(F.min("start_date")), 1).alias("lo"), month_start(F.max("start_date")).alias("hi"))
+        calendar = bounds.filter("lo <= hi").select(F.explode(F.sequence("lo", "hi", step)).alias("month"))
+        counted = stays.groupBy("first", "last", "left").agg(F.count(F.lit(1)).alias("n"))
+        ended = counted.select("*", bounds.select("hi").scalar().alias("_hi")).withColumn("_upto", F.coalesce("last", "_hi"))
+        spread = ended.filter(F.col("first") <= F.col("_upto")).select("last", "left", "n", F.explode(F.sequence("first", "_upto", step)).alias("month"))
+        per_month = spread.groupBy("month").agg(
+            F.sum("n").alias("starting"), F.sum(F.when(F.col("left") & (F.col("month") == F.col("last")), F.col("n"))).alias("churned")
+        )
+        none = F.lit(0).cast("bigint")
+        part = calendar.join(per_month, "month", "left").select(
+            F.lit(source).alias("data_source"), "month", F.coalesce("starting", none).alias("starting_customers"), F.coalesce("churned", none).alias("churned_customers")
+        )
+        result = part if result is None else result.unionByName(part)
+    return result.select("*", pct("churned_customers", "starting_customers", 2).alias("logo_churn_pct")).orderBy("data_source", "month")
+
+
 def _calendar(events: DataFrame) -> DataFrame:
     bounds = events.agg(month_start(F.min("start_date")).alias("lo"), month_start(F.max("start_date")).alias("hi"))
     return bounds.filter(F.col("lo").isNotNull()).select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revledger.functions.exprs import MONEY_SUM, month_start, norm, utc_date
+from revledger.functions.exprs import MONEY_SUM, month_start, norm, round_ratio, utc_date
 from revledger.operators.staging import classify_billing_events
 from revledger.schemas import BILLING_COLUMNS, EVENT_COLUMNS
 from revledger.sources.billing import billing_rules, ingest_billing_events
@@ -34,6 +34,33 @@ def subscription_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def earned_revenue_by_month(events: DataFrame) -> DataFrame:
+    """Revenue earned per calendar month and plan: ``month, plan_name,
+    customers, customer_days, earned_revenue``.
+
+    Each day of a subscription period earns its price divided by the days of
+    that month; open periods run to the end of the log's last month. A month's
+    days share one divisor, so prices times days are added exactly and divided
+    and rounded once.
+    """
+    end = events.agg(F.last_day(F.max("start_date")).alias("end")).scalar()
+    periods = subscription_periods(events).select("*", end.alias("_end")).withColumn("_to", F.coalesce("valid_to", "_end"))
+    months = F.explode(F.sequence(month_start("valid_from"), month_start("_to"), F.expr("INTERVAL 1 MONTH")))
+    days = F.date_diff(F.least("_to", F.last_day("month")), F.greatest("valid_from", "month")) + 1
+    per_customer = (
+        periods.select("customer_id", "plan_name", "mrr", "valid_from", "_to", months.alias("month"))
+        .withColumn("days", days)
+        .groupBy("month", "plan_name", "customer_id")
+        .agg(F.sum("days").alias("days"), F.sum(F.col("mrr") * F.col("days")).alias("earned"))
+    )
+    return (
+        per_customer.groupBy("month", "plan_name")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("days").alias("customer_days"), F.sum("earned").alias("earned"))
+        .select("month", "plan_name", "customers", "customer_days", round_ratio("earned", F.dayofmonth(F.last_day("month")), 2).alias("earned_revenue"))
+        .orderBy("month", "plan_name")
+    )
+
+
 def month_close_restatements(raw: DataFrame) -> DataFrame:
     """Each month's movements by type as known at its close and as known now:
     ``event_month, mrr_type, reported_events, current_events, reported_mrr,

@@ -16,6 +16,7 @@ from revledger.functions.exprs import (
     MONEY_SUM,
     calendar_months,
     money_sum,
+    month_index,
     norm,
     pct,
     round_ratio,
@@ -55,14 +56,26 @@ def _earlier():
     return _by_month().rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _open_amount() -> F.Column:
+    """The amount of a row that is active or reactivated and has no end date."""
+    is_open = norm("status").isin("active", "reactivation") & F.col("end_date").isNull()
+    return F.when(is_open, F.col("mrr_amount"))
+
+
 def monthly_movements(ledger: DataFrame) -> DataFrame:
     """Per observed ``event_month``: the five movement sums (0 when the type
     is absent, NULL only when every term is NULL), ``net_new_mrr`` over all
     rows, and distinct new and churned customers."""
+    return _monthly(ledger).select(*MONTHLY_COLUMNS)
+
+
+def _monthly(ledger: DataFrame) -> DataFrame:
+    """The monthly movements and ``open_mrr``, the open amounts of each month's rows."""
     typ, delta = F.col("mrr_type"), F.col("mrr_delta")
     per_customer = ledger.groupBy("event_month", "customer_id").agg(
         *[F.sum(F.when(typ == t, delta).otherwise(F.lit(0))).alias(name) for name, t in MOVEMENT_TYPES],
         F.sum(delta).alias("net_new_mrr"),
+        F.sum(_open_amount()).alias("open_mrr"),
         F.max(typ == "new").alias("_has_new"),
         F.max(typ == "churn").alias("_has_churn"),
     )
@@ -72,6 +85,7 @@ def monthly_movements(ledger: DataFrame) -> DataFrame:
         money_sum("net_new_mrr").alias("net_new_mrr"),
         F.count_if(F.col("_has_new") & has_id).alias("new_customers"),
         F.count_if(F.col("_has_churn") & has_id).alias("churned_customers"),
+        money_sum("open_mrr").alias("open_mrr"),
     )
 
 
@@ -231,8 +245,7 @@ def open_mrr(ledger: DataFrame) -> DataFrame:
     reactivation and that have no end date. This overstates current MRR
     because later events never close earlier rows; see
     :func:`revledger.operators.customers.corrected_open_mrr`."""
-    keep = norm("status").isin("active", "reactivation") & F.col("end_date").isNull()
-    return ledger.agg(money_sum(F.when(keep, F.col("mrr_amount"))).alias("total_mrr"))
+    return ledger.agg(money_sum(_open_amount()).alias("total_mrr"))
 
 
 def trailing_growth(ledger: DataFrame, months: int = 6) -> DataFrame:
@@ -260,6 +273,44 @@ def arr_forecast(ledger: DataFrame, months: int = 6, horizon: int = 3) -> DataFr
     )
 
 
+def forecast_backtest(ledger: DataFrame, months: int = 6, horizon: int = 3) -> DataFrame:
+    """How :func:`arr_forecast` would have done in each past month.
+
+    ``projected_arr`` is its projection from the rows known by that month,
+    ``balance_projected_arr`` the same growth on top of the running balance,
+    and ``actual_arr`` twelve times the balance ``horizon`` months later (that
+    of the latest month with rows by then). The errors are percentages of it.
+    Months whose outcome is still to come are left out.
+    """
+    recent = _by_month().rowsBetween(1 - months, Window.currentRow)
+    monthly = _monthly(ledger).select(
+        "event_month",
+        month_index("event_month").alias("_index"),
+        F.sum("open_mrr").over(_running()).alias("_open"),
+        F.sum("net_new_mrr").over(_running()).alias("_balance"),
+        F.sum("net_new_mrr").over(recent).alias("_net"),
+        F.count("net_new_mrr").over(recent).alias("_months"),
+    )
+    by_index = Window.orderBy("_index")
+    growth = F.lit(horizon) * round_ratio("_net", "_months", 2)
+
+    def error(projected: str) -> F.Column:
+        return round_ratio((F.col(projected) - F.col("actual_arr")) * F.lit(100), "actual_arr", 1)
+
+    return (
+        monthly.select(
+            "event_month",
+            ((F.col("_open") + growth) * F.lit(12)).cast(MONEY_SUM).alias("projected_arr"),
+            ((F.col("_balance") + growth) * F.lit(12)).cast(MONEY_SUM).alias("balance_projected_arr"),
+            (F.last("_balance").over(by_index.rangeBetween(0, horizon)) * F.lit(12)).cast(MONEY_SUM).alias("actual_arr"),
+            (F.max("_index").over(by_index.rowsBetween(0, Window.unboundedFollowing)) - F.col("_index")).alias("_known"),
+        )
+        .filter(F.col("_known") >= horizon)
+        .select("event_month", "projected_arr", "balance_projected_arr", "actual_arr", error("projected_arr").alias("error_pct"), error("balance_projected_arr").alias("balance_error_pct"))
+        .orderBy("event_month")
+    )
+
+
 def mrr_trend_forecast(ledger: DataFrame, window_months: int = 12, horizon: int = 3) -> DataFrame:
     """Least-squares trend of the running MRR balance over the latest
     ``window_months`` observed months, projected ``horizon`` months ahead."""

@@ -224,17 +224,53 @@ def churn_months(ledger: DataFrame) -> DataFrame:
     )
 
 
+def tenure_bucket(months: F.Column) -> F.Column:
+    return (
+        F.when(months <= 3, TENURE_BUCKETS[0])
+        .when(months <= 6, TENURE_BUCKETS[1])
+        .when(months <= 12, TENURE_BUCKETS[2])
+        .otherwise(TENURE_BUCKETS[3])
+    )
+
+
+def churn_drivers(snapshot: DataFrame) -> DataFrame:
+    """The paying snapshot customers' attributes by how strongly they go with
+    churn: ``attribute, value, customers, churned, churn_rate_pct, strength``.
+
+    Values are compared trimmed and in lower case, NULL being one of them;
+    tenure is put into buckets. ``strength`` is Cramer's V of an attribute and
+    churn: 0 when all its values churn alike, 1 when it tells churn exactly,
+    NULL when all or no customers churned.
+    """
+    attributes = [c for c in snapshot.columns if c not in ("customer_id", "monthly_charges", "total_charges", "churn")]
+    texts = {c: norm(F.col(c).cast("string")) for c in attributes}
+    if "tenure" in texts:
+        texts["tenure"] = F.when(F.col("tenure").isNotNull(), tenure_bucket(F.col("tenure")))
+    pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), text.alias("value")) for c, text in texts.items()])
+    left = F.coalesce(norm("churn") == "yes", F.lit(False)).alias("left")
+    counts = (
+        snapshot.filter(F.col("monthly_charges") > 0)
+        .select(left, F.inline(pairs))
+        .groupBy("attribute", "value")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("left").alias("churned"))
+    )
+    every = Window.partitionBy("attribute")
+    share = F.sum("churned").over(every) / F.sum("customers").over(every)
+    apart = F.col("customers") * F.pow(F.col("churned") / F.col("customers") - F.col("_p"), 2)
+    spread = F.nullif(F.sum("customers").over(every) * F.col("_p") * (1 - F.col("_p")), F.lit(0.0))
+    return (
+        counts.withColumn("_p", share)
+        .select("attribute", "value", "customers", "churned", pct("churned", "customers", 1).alias("churn_rate_pct"), F.sqrt(F.sum(apart).over(every) / spread).alias("strength"))
+        .orderBy(F.desc("strength"), "attribute", F.desc("customers"), "value")
+    )
+
+
 def churn_timing(ledger: DataFrame) -> DataFrame:
     """Churn events bucketed by whole months since the customer's first
     sign-up, with each bucket's share of all counted churn events. Counts
     events, not customers; churn without a sign-up is dropped."""
     m = F.col("m")
-    bucket = (
-        F.when(m <= 3, TENURE_BUCKETS[0])
-        .when(m <= 6, TENURE_BUCKETS[1])
-        .when(m <= 12, TENURE_BUCKETS[2])
-        .otherwise(TENURE_BUCKETS[3])
-    )
+    bucket = tenure_bucket(m)
     order = F.when(m <= 3, 0).when(m <= 6, 1).when(m <= 12, 2).otherwise(3)
     per_bucket = (
         churn_months(ledger)

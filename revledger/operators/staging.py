@@ -13,6 +13,22 @@ from revledger.functions.exprs import MONEY, SNAPSHOT_ANCHOR, month_start, norm
 from revledger.schemas import EVENT_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
+def movement_delta() -> F.Column:
+    """What a billing event adds to MRR by its own amounts: 0 for a same-price
+    renewal or an unknown status, NULL for a cancellation without a previous amount."""
+    status = norm("status")
+    amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
+    is_active = status == "active"
+    return (
+        F.when(status == "reactivation", amount)
+        .when(status == "cancelled", -previous)
+        .when(is_active & previous.isNull(), amount)
+        .when(is_active & (amount != previous), amount - previous)
+        .otherwise(F.lit(0))
+        .cast(MONEY)
+    )
+
+
 def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each billing event as a revenue movement.
 
@@ -37,18 +53,11 @@ def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tup
         .when(is_active & (amount < previous), "contraction")
         .otherwise("unchanged")
     )
-    delta = (
-        F.when(status == "reactivation", amount)
-        .when(status == "cancelled", -previous)
-        .when(is_active & previous.isNull(), amount)
-        .when(is_active & (amount != previous), amount - previous)
-        .otherwise(F.lit(0))
-    )
     return events.filter(~noop).select(
         *EVENT_COLUMNS,
         month_start("start_date").alias("event_month"),
         mrr_type.alias("mrr_type"),
-        delta.cast(MONEY).alias("mrr_delta"),
+        movement_delta().alias("mrr_delta"),
         F.lit(source).alias("data_source"),
         *keep,
     )

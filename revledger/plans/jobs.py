@@ -256,6 +256,11 @@ def arr_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.arr_forecast(_inputs(spark, data_dir).ledger)
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ARR forecast would have said each month, and what came."""
+    return movements.forecast_backtest(_inputs(spark, data_dir).ledger)
+
+
 def mrr_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.mrr_trend_forecast(_inputs(spark, data_dir).ledger)
 
@@ -356,6 +361,11 @@ def subscription_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.subscription_periods(_inputs(spark, data_dir).events)
 
 
+def earned_revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue earned per month and plan, spread over the days it covers."""
+    return history.earned_revenue_by_month(_inputs(spark, data_dir).events)
+
+
 def csv_events_in_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the events of both kinds of CSV exports to the ledger; store the
     ledger, the lines that do not parse and the rows left out, and return the
@@ -368,6 +378,11 @@ def csv_events_in_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_tables(parts, i.out("ledger", "with_csv"))["ledger"]
 
 
+def churn_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot attributes by how strongly they go with churn."""
+    return reports.churn_drivers(_inputs(spark, data_dir).snapshot)
+
+
 def snapshot_churn_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.snapshot_churn_cube(_inputs(spark, data_dir).snapshot)
 
@@ -406,6 +421,17 @@ def nrr_active_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.active_base_revenue_retention(_inputs(spark, data_dir).events)
 
 
+def ledger_state_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose movements do not add up to their current MRR."""
+    return customers.ledger_state_gaps(_inputs(spark, data_dir).events)
+
+
+def logo_churn_active_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logo churn of each source against the customers paying before the month."""
+    i = _inputs(spark, data_dir)
+    return customers.logo_churn_active_base(i.events, staging.snapshot_events(i.snapshot))
+
+
 def cohort_revenue_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_revenue_retention(_inputs(spark, data_dir).events)
 
