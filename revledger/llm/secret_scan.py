@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -84,10 +86,11 @@ def secret_spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tu
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        known = list(found)
+        starts = sorted(start for _, start, _ in found)
+        reach = [0, *accumulate((end for _, _, end in sorted(found, key=lambda x: x[1])), max)]
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a <= start and end <= b for _, a, b in known) and guess_cost(m[1], ranks) >= least_cost:
+            if reach[bisect_right(starts, start)] < end and guess_cost(m[1], ranks) >= least_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
