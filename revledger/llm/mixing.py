@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from revledger.llm.tables import stored
 
 #: Every source's documents are dealt out to so many buckets of its own, so
-#: that running totals need no task that sees a whole source.
-BUCKETS = 1024
+#: that running totals need no task that sees a whole source. There are enough
+#: for a bucket of a source of tens of terabytes to fit a task.
+BUCKETS = 1 << 16
 
 
 def word_count(text: Column) -> Column:
