@@ -34,22 +34,26 @@ def _state_after(status: str = "status", amount: str = "mrr_amount") -> F.Column
     return F.when(norm(status) == "cancelled", F.lit(0).cast(MONEY)).otherwise(F.col(amount)).cast(MONEY)
 
 
+#: What orders a customer's events, and then what sets the state after one.
+EVENT_ORDER = ["start_date", "subscription_id"]
+EVENT_STATE = [*EVENT_ORDER, "status", "mrr_amount"]
+
+
 def customer_current_mrr(events: DataFrame) -> DataFrame:
     """Per billing customer: its last event by (start_date, subscription_id)
     and the MRR after it, so replaced plans and cancellations no longer count."""
-    last = F.max(F.struct("start_date", "subscription_id", "status", "mrr_amount")).alias("_last")
-    return (
-        events.groupBy("customer_id")
-        .agg(last)
-        .select(
-            "customer_id",
-            F.col("_last.subscription_id").alias("last_subscription_id"),
-            F.col("_last.start_date").alias("last_event_date"),
-            F.col("_last.status").alias("last_status"),
-            _state_after("_last.status", "_last.mrr_amount").alias("current_mrr"),
-        )
-        .select("*", (F.col("current_mrr") > 0).alias("is_active"))
-    )
+    return state_after_last(events.groupBy("customer_id").agg(F.max(F.struct(*EVENT_STATE)).alias("last")))
+
+
+def state_after_last(customers: DataFrame) -> DataFrame:
+    """Each customer's state from ``last``, the EVENT_STATE of its last event."""
+    return customers.select(
+        "customer_id",
+        F.col("last.subscription_id").alias("last_subscription_id"),
+        F.col("last.start_date").alias("last_event_date"),
+        F.col("last.status").alias("last_status"),
+        _state_after("last.status", "last.mrr_amount").alias("current_mrr"),
+    ).select("*", (F.col("current_mrr") > 0).alias("is_active"))
 
 
 def corrected_open_mrr(events: DataFrame, snapshot: DataFrame) -> DataFrame:

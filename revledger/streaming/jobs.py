@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.operators.customers import customer_current_mrr
 from revledger.operators.staging import snapshot_events
 from revledger.sources.snapshot import ingest_customer_snapshot, read_customer_snapshot
 from revledger.storage import dataset_root
@@ -32,9 +31,10 @@ def stream_billing_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each billing customer's current MRR over the streamed event table;
-    events are ordered by event date and id, never by arrival."""
-    return customer_current_mrr(_upsert(spark, data_dir).current_events(spark))
+    """Each billing customer's current MRR, kept current batch by batch for the
+    customers that a batch touches; events are ordered by event date and id,
+    never by arrival."""
+    return _upsert(spark, data_dir).customer_states(spark)
 
 
 def stream_monthly_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ replaces its own output, so nothing is lost or repeated.
 Every change of an event's current row gives signed records: ``op = -1``
 withdraws the row it replaces, ``op = +1`` inserts the new one. Monthly movements
 and data-test alerts are sums of such records, so a replaced row's contribution
-goes away.
+goes away. Each customer's last event is kept in buckets of its own, of which a
+batch rewrites those with customers that it changes.
 """
 
 from __future__ import annotations
@@ -19,15 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.functions.exprs import MONEY_SUM, norm
+from revledger.operators.customers import EVENT_ORDER, EVENT_STATE, state_after_last
 from revledger.operators.movements import MOVEMENT_TYPES
 from revledger.operators.staging import classify_billing_events
 from revledger.schemas import BILLING_COLUMNS, BILLING_EVENTS_SCHEMA, EVENT_COLUMNS
 from revledger.sources.billing import billing_rules
 from revledger.sources.dedupe import latest_aggregates, split_valid
 
-#: Parts of the event table that are rewritten as a whole.
+#: Parts of the event and customer tables that are rewritten as a whole.
 BUCKETS = 64
-VERSIONS = "bucket int, version long"
+VERSIONS = "kind string, bucket int, version long"
+#: The batch that last wrote each (kind of table, bucket).
+Versions = dict[tuple[str, int], int]
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,6 +134,7 @@ class UpsertTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.state = f"{self.root}/state"
+        self.customers = f"{self.root}/customers"
         self.versions = f"{self.root}/versions"
         self.invalid = f"{self.root}/invalid"
         self.movements = f"{self.root}/movement_deltas"
@@ -136,20 +145,26 @@ class UpsertTable:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{folder}/batch_id={batch_id}")
 
-    def _current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        """The batch that last wrote each bucket; at most BUCKETS entries."""
+    def _current_versions(self, spark: SparkSession, before: int | None = None) -> Versions:
+        """The versions that count; at most BUCKETS for each kind of table."""
         lists = spark.read.schema(VERSIONS + ", batch_id long").parquet(self.versions)
         if before is not None:
             lists = lists.where(F.col("batch_id") < before)
         last = lists.agg(F.max("batch_id")).scalar()
-        return {row["bucket"]: row["version"] for row in lists.where(F.col("batch_id") == last).where("bucket >= 0").collect()}
+        rows = lists.where(F.col("batch_id") == last).where("bucket >= 0").collect()
+        return {(row["kind"], row["bucket"]): row["version"] for row in rows}
+
+    @staticmethod
+    def _paths(folder: str, kind: str, versions: Versions, touched: list[int] | None = None) -> list[str]:
+        """The folders of all or the touched buckets of one kind."""
+        return [f"{folder}/batch_id={v}/bucket={b}" for (k, b), v in versions.items() if k == kind and (touched is None or b in touched)]
 
-    def _held(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
-        """The rows of the given buckets: ``subscription_id, _hi, _lo``."""
+    def _held(self, spark: SparkSession, versions: Versions, touched: list[int] | None = None) -> DataFrame:
+        """The event rows of all or the touched buckets: ``subscription_id, _hi, _lo``."""
         row = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select(*BILLING_COLUMNS)
         best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS)
         empty = row.groupBy("subscription_id").agg(best.alias("_hi"), least.alias("_lo"))
-        paths = [f"{self.state}/batch_id={version}/bucket={bucket}" for bucket, version in versions.items()]
+        paths = self._paths(self.state, "event", versions, touched)
         return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def write_batch(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -159,12 +174,11 @@ class UpsertTable:
         self._write(invalid.select(*BILLING_COLUMNS, "reason"), self.invalid, batch_id)
         best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, BILLING_COLUMNS)
         news = valid.groupBy("subscription_id").agg(best.alias("_new_hi"), least.alias("_new_lo"))
-        bucket = F.pmod(F.xxhash64("subscription_id"), F.lit(BUCKETS)).cast("int")
         news = news.persist()
         try:
-            touched = [row[0] for row in news.select(bucket).distinct().collect()]
+            touched = [row[0] for row in news.select(_bucket("subscription_id")).distinct().collect()]
             versions = self._current_versions(spark, batch_id) if batch_id >= 0 else {}
-            held = self._held(spark, {b: versions[b] for b in touched if b in versions})
+            held = self._held(spark, versions, touched)
             merged = (
                 held.join(news, "subscription_id", "full_outer")
                 .select("subscription_id", "_hi", "_lo", F.greatest("_hi", "_new_hi").alias("_now_hi"), F.least("_lo", "_new_lo").alias("_now_lo"))
@@ -174,7 +188,7 @@ class UpsertTable:
                     F.col("_now_lo").alias("_lo"),
                     (~(F.col("_hi").eqNullSafe(F.col("_now_hi")) & F.col("_lo").eqNullSafe(F.col("_now_lo")))).alias("_changed"),
                     F.when(_settled("_hi", "_lo"), F.col("_hi")).alias("_was"),
-                    bucket.alias("bucket"),
+                    _bucket("subscription_id"),
                 )
             )
             self._write(merged, self.state, batch_id, "bucket")
@@ -187,9 +201,54 @@ class UpsertTable:
         changes = out.union(into).select("op", *row)
         self._write(movement_deltas(changes), self.movements, batch_id)
         self._write(alert_deltas(changes), self.alerts_path, batch_id)
-        versions |= dict.fromkeys(touched, batch_id)
+        versions |= {("event", b): batch_id for b in touched}
+        versions |= self._write_customers(changes, versions, batch_id)
         # The row of bucket -1 keeps the list of an empty table readable.
-        self._write(spark.createDataFrame([(-1, -1), *versions.items()], VERSIONS).coalesce(1), self.versions, batch_id)
+        rows = [("event", -1, -1), *((*key, version) for key, version in versions.items())]
+        self._write(spark.createDataFrame(rows, VERSIONS).coalesce(1), self.versions, batch_id)
+
+    def _write_customers(self, changes: DataFrame, versions: Versions, batch_id: int) -> Versions:
+        """Update the last event of the customers in ``changes`` and return the new
+        versions of their buckets. ``versions`` already has the batch's events.
+
+        Most changes are settled by the stored last event and the batch. Only a
+        customer whose last event went away without a later one in the batch is
+        looked up in the event table."""
+        spark = changes.sparkSession
+        event, op = F.struct(*EVENT_STATE), F.col("op")
+        news = changes.groupBy("customer_id").agg(F.max(F.when(op == 1, event)).alias("new"), F.max(F.when(op == -1, event)).alias("gone")).persist()
+        try:
+            touched = [row[0] for row in news.select(_bucket("customer_id")).distinct().collect()]
+            if not touched:
+                return {}
+            held = self._last_events(spark, versions, touched)
+            order = {side: F.struct(*[F.col(f"{side}.{c}") for c in EVENT_ORDER]) for side in ("new", "gone")}
+            lost = F.col("gone").isNotNull() & F.col("gone").eqNullSafe(F.col("last"))
+            merged = held.join(news, "customer_id", "full_outer").select(
+                "customer_id",
+                F.greatest(F.when(~lost, F.col("last")), "new").alias("last"),
+                (lost & (F.col("new").isNull() | (order["new"] < order["gone"]))).alias("open"),
+            )
+            settled, reopened = merged.where("not open").drop("open"), merged.where("open").select("customer_id")
+            if not reopened.isEmpty():
+                events = self._events(spark, versions).join(reopened, "customer_id", "left_semi")
+                found = events.groupBy("customer_id").agg(F.max(event).alias("last"))
+                # Customers without any event stay with a null, so that their bucket does.
+                settled = settled.union(reopened.join(found, "customer_id", "left"))
+            self._write(settled.select("*", _bucket("customer_id")), self.customers, batch_id, "bucket")
+        finally:
+            news.unpersist()
+        return {("customer", b): batch_id for b in touched}
+
+    def _last_events(self, spark: SparkSession, versions: Versions, touched: list[int] | None = None) -> DataFrame:
+        """``customer_id, last`` of all or the touched buckets."""
+        empty = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select("customer_id", F.struct(*EVENT_STATE).alias("last"))
+        paths = self._paths(self.customers, "customer", versions, touched)
+        return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+    def customer_states(self, spark: SparkSession) -> DataFrame:
+        """Every customer's current MRR after its last event."""
+        return state_after_last(self._last_events(spark, self._current_versions(spark)).where("last is not null"))
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the folders empty, so readers work before the first batch."""
@@ -197,7 +256,10 @@ class UpsertTable:
 
     def current_events(self, spark: SparkSession) -> DataFrame:
         """The table as it stands: one row per event id, ten columns."""
-        held = self._held(spark, self._current_versions(spark))
+        return self._events(spark, self._current_versions(spark))
+
+    def _events(self, spark: SparkSession, versions: Versions) -> DataFrame:
+        held = self._held(spark, versions)
         return held.where(_settled("_hi", "_lo")).select(*[F.col(f"_hi.{c}").alias(c) for c in BILLING_COLUMNS])
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
