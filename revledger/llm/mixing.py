@@ -9,8 +9,9 @@ from revledger.llm.tables import stored
 
 #: Every source's documents are dealt out to so many buckets of its own, so
 #: that running totals need no task that sees a whole source. There are enough
-#: for a bucket of a source of tens of terabytes to fit a task.
-BUCKETS = 1 << 16
+#: for a bucket of a source of tens of terabytes to fit a task. Neighbouring
+#: buckets form groups, over which totals run first.
+BUCKETS, GROUPS = 1 << 16, 1 << 8
 
 
 def word_count(text: Column) -> Column:
@@ -58,6 +59,20 @@ def _time(demand: Column, first: Column, last: Column) -> Column:
     return F.when(slope == 0, demand).otherwise(2 * demand * whole / (first + root))
 
 
+def _bucket_starts(totals: DataFrame) -> DataFrame:
+    """``_mix_start``: how many words of its source lie in the buckets before each."""
+
+    def earlier(order: str, *of: str) -> Column:
+        rows = Window.partitionBy(*of).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("words").over(rows), F.lit(0))
+
+    totals = totals.withColumn("_group", F.floor(F.col("_mix_bucket") / (BUCKETS // GROUPS)))
+    groups = totals.groupBy("_mix_key", "_group").agg(F.sum("words").alias("words"))
+    groups = groups.select("_mix_key", "_group", earlier("_group", "_mix_key").alias("_before"))
+    within = totals.select("_mix_key", "_group", "_mix_bucket", earlier("_mix_bucket", "_mix_key", "_group").alias("_start"))
+    return within.join(groups, ["_mix_key", "_group"]).select("_mix_key", "_mix_bucket", (F.col("_before") + F.col("_start")).alias("_mix_start"))
+
+
 def mix_sources(
     docs: DataFrame,
     curves: list[tuple[float, float]] = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5)),
@@ -84,8 +99,7 @@ def mix_sources(
     sized = docs.select(*keep, key, word_count(F.col("text")).alias("size"), order.alias("_mix_order"), F.pmod(order, F.lit(BUCKETS)).alias("_mix_bucket"))
     totals = stored(sized.groupBy("source", "_mix_key", "_mix_bucket").agg(F.sum("size").alias("words")), "bucket-sizes")
     targets = source_targets(totals.groupBy("source").agg(F.sum("words").alias("source_size")), list(curves), share, most)
-    earlier = Window.partitionBy("_mix_key").orderBy("_mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_mix_key", "_mix_bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("_mix_start"))
+    starts = _bucket_starts(totals)
     targets = targets.select(key, "source_size", "target", F.col("first").alias("_mix_first"), F.col("last").alias("_mix_last"))
     plan = stored(starts.join(targets, "_mix_key"), "mix-plan")
     within = Window.partitionBy("_mix_key", "_mix_bucket").orderBy("_mix_order", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
