@@ -2,40 +2,84 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import json
+import math
+import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by which texts state their licence, and openings of licence texts.
+TEXTS = Path(__file__).parent / "license_texts"
+
+
+def _sections(name: str, least_words: int = 100) -> list[str]:
+    """A whole licence text, cut between paragraphs into sections of
+    ``least_words`` or more. In longer pieces so many word pairs repeat that even
+    an exact copy would score low."""
+    sections, now = [], ""
+    for paragraph in re.split(r"\n\s*\n", (TEXTS / f"{name}.txt").read_text()):
+        now = f"{now}\n\n{paragraph}".strip()
+        if len(now.split()) >= least_words:
+            sections.append(now)
+            now = ""
+    if now and sections:
+        sections[-1] += f"\n\n{now}"
+    return sections
+
+
+#: Notices by which texts state their licence, openings of licence texts, and whole texts.
 TEMPLATES = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+        'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
+        "express or implied. See the License for the specific language governing permissions and limitations under the License.",
+        *_sections("apache-2.0"),
     ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        *_sections("mit"),
     ],
     "gpl-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the "
+        "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+        "PURPOSE. See the GNU General Public License for more details. You should have received a copy of the GNU General Public License along "
+        "with this program. If not, see <https://www.gnu.org/licenses/>.",
+        *_sections("gpl-3.0"),
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        *_sections("bsd"),
     ],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "cc-by-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0."],
-    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0."],
-    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        *_sections("mpl-2.0"),
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain.", *_sections("unlicense")],
 }
 
 
+#: Before a word: where a text is cut into words with what follows each.
+BEFORE_WORD = r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
+RUN = "struct<start:int,size:int,gain:double,score:double,license:string>"
+
+
 def _pairs(text: Column) -> Column:
-    """The pairs of neighbouring words of normalised text, repeats included; null
-    for fewer than two words."""
+    """The pairs of neighbouring words of normalised text, repeats included."""
     words = F.split(text, " ")
-    return F.when(F.size(words) > 1, F.transform(F.sequence(F.lit(2), F.size(words)), lambda i: F.concat_ws(" ", F.slice(words, i - 1, 2))))
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def normalised(text: Column) -> Column:
@@ -48,35 +92,77 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _known(templates: dict[str, list[str]], least: float) -> list[dict]:
+    """Each template's word pairs, how many of them any likely run has (``need``),
+    and the ``sizes`` of runs to compare: all that can score ``least``, in steps
+    of an eighth of the template."""
+    known = []
+    for name, text in sorted((name, text) for name, texts in templates.items() for text in texts):
+        words = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", text.lower()).split()
+        pairs = [" ".join(pair) for pair in zip(words, words[1:])]
+        n = len(pairs)
+        need = max(1, math.ceil(n * least / (2 - least) - 1e-9))
+        sizes = sorted({n, *range(n, need - 1, -max(1, n // 8)), *range(n, int(n * (2 - least) / least + 1e-9) + 1, max(1, n // 8))})
+        if len(set(pairs)) >= need:
+            known.append({"license": name, "pairs": sorted(set(pairs)), "n": n, "need": need, "sizes": sizes})
+    return known
+
+
+def _apart(runs: Column) -> Column:
+    """Of runs in order of their start, the best among those that overlap."""
+
+    def add(done: Column, run: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        free = F.coalesce(last["start"] + last["size"] < run["start"], F.lit(True))
+        return F.when(free, F.concat(done, F.array(run))).when(run["gain"] > last["gain"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(run))).otherwise(done)
+
+    return F.aggregate(runs, F.array().cast(f"array<{RUN}>"), add)
+
+
+def _runs(pairs: Column, template: Column, least: float) -> Column:
+    """The runs of ``pairs`` that are like the template, none of which overlap."""
+
+    def compare(start: Column, size: Column) -> Column:
+        common = F.size(F.array_intersect(F.slice(pairs, start, size), template["pairs"]))
+        total = size + template["n"]
+        return F.struct(start.alias("start"), size.alias("size"), (common * 2 - total * least).alias("gain"), (common * 2 / total).alias("score"), template["license"].alias("license")).cast(RUN)
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda at: F.array_contains(template["pairs"], F.get(pairs, at - 1)))
+    fitting = lambda at: F.filter(template["sizes"], lambda size: at + size - 1 <= F.size(pairs))
+    best = F.transform(starts, lambda at: F.array_max(F.transform(fitting(at), lambda size: F.struct(compare(at, size)["gain"].alias("gain"), compare(at, size).alias("run")))))
+    return _apart(F.transform(F.filter(best, lambda x: x["run"]["score"] >= least), lambda x: x["run"]))
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): ``doc_id, part, license, score,
-    notice``, one row for each part of a text that is like a template.
-
-    Parts are the lines of a text, its paragraphs (between blank lines) and the
-    whole; equal parts of a document count once, and ``part`` is the number of
-    the first. The score is the Dice coefficient of word pairs: twice the number
-    of different pairs that both have, by the number of all pairs of both. It is
-    ``least`` or more; the best template counts, in a tie the first by name.
-    Parts whose number of pairs allows no such score with any template are
-    dropped before their pairs are formed. Null and empty texts have no notices;
-    repeated rows and null ids stay.
+    notice``, one row for each run of words that is like a template.
+
+    Runs may begin at any word, within a line or across lines, and have about the
+    template's size. The score is the Dice coefficient of word pairs: twice the
+    number of different pairs that both have, by the number of all pairs of both.
+    It is ``least`` or more. Of runs that overlap, the one counts that has most
+    pairs in common beyond those it needs. Equal notices of a document count
+    once, and ``part`` is the number of the first one's first word. A whole
+    licence text gives a row for each of its sections.
+
+    A run that scores enough lacks only some of its template's pairs. Documents
+    that have none of one pair more than it may lack are left out first. Null and empty texts have no notices; repeated rows and null ids
+    stay.
     """
-    flat = sorted((name, text) for name, texts in templates.items() for text in texts)
-    known = docs.sparkSession.createDataFrame(flat, "name string, text string").select("name", _pairs(normalised(F.col("text"))).alias("pairs"))
-    known = [(row["name"], row["pairs"]) for row in known.collect() if row["pairs"]]
-    bounds = [(len(pairs) * least / (2 - least), len(pairs) * (2 - least) / least) for _, pairs in known]
-    text = F.col("text")
-    parts = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n[ \t]*\r?\n"), F.array(text)))
-    rows = (
-        docs.select("doc_id", F.posexplode(parts).alias("part", "notice"))
-        .select("*", _once(normalised(F.col("notice"))).alias("plain"))
-        .select("*", (F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit("")))).alias("size"))
-    )
-    fits = [F.col("size").between(low, high) for low, high in bounds]
-    rows = rows.where(reduce(or_, fits)).select("*", _once(_pairs(F.col("plain"))).alias("pairs"))
-    scores = [
-        F.when(fit, F.struct((F.size(F.array_intersect("pairs", F.lit(pairs))) * 2 / (F.col("size") + len(pairs))).alias("score"), F.lit(-n).alias("order"), F.lit(name).alias("license")))
-        for n, ((name, pairs), fit) in enumerate(zip(known, fits))
-    ]
-    rows = rows.select("doc_id", "part", "notice", _once(F.array_max(F.array(*scores))).alias("best"))
-    return rows.where(F.col("best.score") >= least).select("doc_id", "part", "best.license", "best.score", "notice")
+    known = _known(templates, least)
+    anchors = {pair for t in known for pair in sorted(t["pairs"], key=lambda p: (-len(p), p))[: len(t["pairs"]) - t["need"] + 1]}
+    schema = "array<struct<license:string,pairs:array<string>,n:int,need:int,sizes:array<int>>>"
+    rows = docs.select("doc_id", "text", _once(_pairs(normalised(F.col("text")))).alias("pairs"))
+    rows = rows.where(F.exists("pairs", lambda pair: pair.isin(*sorted(anchors))))
+    rows = rows.select("*", F.explode(F.array(F.array_distinct("pairs"))).alias("own"))
+    likely = F.filter(F.from_json(F.lit(json.dumps(known)), schema), lambda t: F.size(F.array_intersect(t["pairs"], F.col("own"))) >= t["need"])
+    rows = rows.select("doc_id", "text", "pairs", _once(likely).alias("likely")).where(F.size("likely") > 0)
+    runs = F.flatten(F.transform("likely", lambda t: _runs(F.col("pairs"), t, least)))
+    rows = rows.select("doc_id", "text", _once(_apart(F.array_sort(runs))).alias("runs")).where(F.size("runs") > 0)
+    words = F.filter(F.split("text", BEFORE_WORD), lambda word: normalised(word) != "")
+    rows = rows.select("doc_id", "runs", _once(words).alias("words"))
+    notices = F.transform("runs", lambda r: F.btrim(F.array_join(F.slice("words", r["start"], r["size"] + 1), ""), F.lit(" \t\r\n")))
+    rows = rows.select("doc_id", "runs", _once(notices).alias("notices"))
+    rows = rows.select("doc_id", "runs", "notices", F.explode(F.array_distinct("notices")).alias("notice"))
+    rows = rows.select("doc_id", "notice", F.element_at("runs", F.array_position("notices", F.col("notice")).cast("int")).alias("run"))
+    return rows.select("doc_id", F.col("run.start").alias("part"), "run.license", "run.score", "notice")

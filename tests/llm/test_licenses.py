@@ -1,4 +1,6 @@
-from revledger.llm.licenses import TEMPLATES, scan_licenses
+import textwrap
+
+from revledger.llm.licenses import TEMPLATES, TEXTS, scan_licenses
 from tests.llm.rows import odd_texts, table
 
 
@@ -30,3 +32,20 @@ def test_notices_equal_comparing_every_part(spark):
     assert set(got) == expected and len(got) == len(expected)
     assert {r[0] for r in got} == {400, 401, 402}
     assert scan_licenses(table(spark, []).limit(0)).count() == 0
+
+
+def test_wrapped_embedded_and_whole_licences(spark):
+    mit = (TEXTS / "mit.txt").read_text()
+    gpl = TEMPLATES["gpl-3.0"][2]
+    docs = [
+        (1, f"Copyright (c) 2020 Someone\n\n{mit}"),
+        (2, "Copyright 2020 Someone. " + " ".join(mit.split())),
+        (3, "\n".join(f"# {line}" for line in textwrap.wrap(gpl, 60)) + "\nimport os\n"),
+        (4, "A small tool for maps. Released under the MIT License. It may be used by anyone who likes maps."),
+        (5, (TEXTS / "apache-2.0.txt").read_text()),
+        (6, "You may use the work under the terms of a license that the authors grant to any person."),
+    ]
+    rows = scan_licenses(table(spark, docs)).collect()
+    assert {(r.doc_id, r.license) for r in rows} == {(1, "mit"), (2, "mit"), (3, "gpl-3.0"), (4, "mit"), (5, "apache-2.0")}
+    assert [r.notice for r in rows if r.doc_id == 4] == ["Released under the MIT License."]
+    assert sum(len(r.notice.split()) for r in rows if r.doc_id == 5) > 0.95 * len(docs[4][1].split())
