@@ -17,7 +17,7 @@ RUN = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SUFFIX = "prefix long, doc long, at int"
 ENTRY = "doc long, doc_id long, at int, after int, before int, suffix binary, lead binary"
-MATCH = ENTRY + ", start int, end int, partner_id long"
+MATCH = ENTRY + ", start int, end int, partner_id long, window long, found boolean"
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -104,27 +104,59 @@ def _common(texts: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray)
     return np.minimum(equal, np.minimum(sizes[i], sizes[j]))
 
 
-def compare_neighbours(table: pa.Table, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def window_hashes(suffix: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Hashes of the windows as long as ``suffix`` that begin 0, 1, ... words
+    before it, one column for each."""
+    words = np.hstack([lead[:, ::-1], suffix]).astype(np.uint64)
+    words = (words + np.uint64(1)) * ODD
+    words ^= words >> np.uint64(32)
+    powers = np.cumprod(np.full(words.shape[1], ODD))
+    sums = np.zeros((len(words), words.shape[1] + 1), np.uint64)
+    np.cumsum(words * powers, axis=1, out=sums[:, 1:])
+    size = suffix.shape[1]
+    # Multiplied so that equal windows get equal hashes wherever they begin.
+    moved = (sums[:, size:] - sums[:, :-size]) * powers[: lead.shape[1] + 1][::-1]
+    return moved[:, ::-1]
+
+
+def compare_neighbours(table: pa.Table, least_words: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
     """Extend each sorted suffix to the right and left along the nearest suffix of
     another document on either side. Returns rows, starts, ends and partners of
-    the matches of ``least_words`` or more."""
+    the matches of ``least_words`` or more; and rows, starts, hashes of the
+    windows of ``least_words`` that a document further away may have too, and
+    whether a match covers them.
+
+    No other document has more of a suffix's first words than the nearest ones,
+    which bounds these windows. Of suffixes with equal surroundings the first and
+    last stand for those between."""
     doc, at, after, before = (table[c].to_numpy() for c in ("doc", "at", "after", "before"))
     suffix, lead = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(len(doc), -1) for c in ("suffix", "lead"))
     rows = np.arange(len(doc))
     new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     run = np.searchsorted(new, rows, "right") - 1
     out = []
+    offsets = np.arange(lead.shape[1] + 1)
+    most, found = np.zeros(len(doc), int), np.zeros((len(doc), len(offsets)), bool)
     for other in (new[run] - 1, np.r_[new[1:], len(doc)][run]):
         i = rows[(other >= 0) & (other < len(doc))]
         j = other[i]
         right, left = _common(suffix, after, i, j), _common(lead, before, i, j)
         ok = right + left >= least_words
         out.append((i[ok], (at[i] - left)[ok], (at[i] + right)[ok], j[ok]))
-    return tuple(np.concatenate(x) for x in zip(*out))
+        most[i] = np.maximum(most[i], right)
+        found[i] |= (left[:, None] >= offsets) & (right[:, None] >= least_words - offsets)
+    same = np.r_[False, (suffix[1:] == suffix[:-1]).all(axis=1) & (lead[1:] == lead[:-1]).all(axis=1), False]
+    possible = (offsets <= before[:, None]) & (least_words - offsets <= np.minimum(most, after)[:, None])
+    possible[same[:-1] & same[1:] & (found | ~possible).all(axis=1)] = False
+    i, offset = np.nonzero(possible)
+    some = np.flatnonzero(possible.any(axis=1))
+    hashes = window_hashes(suffix[some], lead[some])[np.searchsorted(some, i), offset]
+    return tuple(np.concatenate(x) for x in zip(*out)), (i, at[i] - offset, hashes.view(np.int64), found[i, offset])
 
 
 def _matches(entries: DataFrame, least_words: int) -> DataFrame:
-    """Matches of neighbours in sorted partitions. The first and last document's
+    """Matches of neighbours in sorted partitions, and windows to look for in
+    other documents (rows with ``window``). The first and last document's
     suffixes of a partition come back without a match, to meet the next one's."""
     names = [c.split()[0] for c in MATCH.split(", ")]
 
@@ -135,6 +167,7 @@ def _matches(entries: DataFrame, least_words: int) -> DataFrame:
             out = out.set_column(5, "suffix", empty).set_column(6, "lead", empty)
         for name, values, kind in (("start", start, pa.int32()), ("end", end, pa.int32()), ("partner_id", partner, pa.int64())):
             out = out.append_column(name, pa.array(values, kind))
+        out = out.append_column("window", pa.nulls(len(rows), pa.int64())).append_column("found", pa.nulls(len(rows), pa.bool_()))
         return out.select(names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +196,23 @@ def _matches(entries: DataFrame, least_words: int) -> DataFrame:
 
 
 def _found(table: pa.Table, result, least_words: int) -> Iterator[pa.RecordBatch]:
-    rows, start, end, other = compare_neighbours(table, least_words)
+    (rows, start, end, other), (places, begin, hashes, found) = compare_neighbours(table, least_words)
     partner = table["doc_id"].take(pa.array(other)).to_pylist()
     yield from result(table, rows, start, end, partner, whole=False).to_batches()
+    for some in np.array_split(np.arange(len(places)), len(places) // 100_000 + 1):
+        windows = result(table, places[some], begin[some], begin[some] + least_words, [None] * len(some), whole=False)
+        for name, values in (("window", hashes), ("found", found)):
+            windows = windows.set_column(windows.schema.get_field_index(name), name, pa.array(values[some]))
+        yield from windows.to_batches()
+
+
+def _further(windows: DataFrame) -> DataFrame:
+    """Spans of the windows that several documents have and no match covers."""
+    first, last = F.min("doc").alias("a"), F.max("doc").alias("b")
+    ids = F.min_by("doc_id", "doc").alias("a_id"), F.max_by("doc_id", "doc").alias("b_id")
+    shared = windows.groupBy("window").agg(first, last, *ids, F.min("found").alias("all_found")).where("a != b and not all_found")
+    partner = F.when(F.col("doc") == F.col("a"), F.col("b_id")).otherwise(F.col("a_id")).alias("partner_id")
+    return windows.where("not found").join(shared, "window").select("doc", "doc_id", "start", "end", partner)
 
 
 def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -182,7 +229,9 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     :func:`selected`). Those whose first words occur in one document alone are
     dropped early. The rest are sorted with the text that follows and precedes
     them, over as many tasks as needed whatever their text, and neighbours are
-    extended in both directions.
+    extended in both directions. Suffixes of other documents can stand between
+    two that share a passage, so windows of ``least_words`` around the suffixes
+    are also looked up by their hashes.
     """
     order = ["suffix", "lead", "doc_id", "doc", "at"]
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -195,7 +244,9 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     matches = stored(_matches(spread, least_words), "matches")
     edges = matches.where("start is null").select(*[c.split()[0] for c in ENTRY.split(", ")])
     across = _matches(edges.coalesce(1).sortWithinPartitions(*order), least_words)
-    spans = matches.union(across).where("start is not null").groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
+    found = matches.union(stored(across, "border-matches")).where("start is not null")
+    spans = found.where("window is null").select("doc", "doc_id", "start", "end", "partner_id").union(_further(found.where("window is not null")))
+    spans = spans.groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
     return spans.select("doc_id", F.inline(_merged(F.col("spans"))))
 
 

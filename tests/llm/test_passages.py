@@ -34,5 +34,16 @@ def test_passages_equal_comparing_all_windows(spark):
     assert {d: c for d, c in covered.items() if d < 700} == {d: c for d, c in expected.items() if d < 700}
 
 
+def test_passages_whose_tail_many_others_have(spark):
+    tail = words(5000, 45)
+    docs = [(n, " ".join([*words(5100 + n, 30), *words(6000 + n // 2, 7), *tail, *words(7000 + n, 30)])) for n in range(60)]
+    docs += [(1000 + n, " ".join([*words(8000 + n, 40), *tail, *words(9000 + n, 40)])) for n in range(300)]
+    covered = {}
+    for r in shared_passages(table(spark, docs)).collect():
+        assert r.partner_id == r.doc_id ^ 1
+        covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert len(covered) == 60 and covered == plain(docs, 50)
+
+
 def test_empty_table(spark):
     assert shared_passages(table(spark, []).limit(0)).count() == 0
