@@ -156,8 +156,9 @@ def compare_neighbours(table: pa.Table, least_words: int) -> tuple[tuple[np.ndar
 
 def _matches(entries: DataFrame, least_words: int) -> DataFrame:
     """Matches of neighbours in sorted partitions, and windows to look for in
-    other documents (rows with ``window``). The first and last document's
-    suffixes of a partition come back without a match, to meet the next one's."""
+    other documents (rows with ``window``). The suffixes of the first
+    two and last two documents of a partition come back without a match, to meet
+    the next one's: the nearest other document is always among them."""
     names = [c.split()[0] for c in MATCH.split(", ")]
 
     def result(table: pa.Table, rows: np.ndarray, start: np.ndarray, end: np.ndarray, partner: list, whole: bool) -> pa.Table:
@@ -182,14 +183,14 @@ def _matches(entries: DataFrame, least_words: int) -> DataFrame:
                 continue  # the documents' suffixes may go on
             yield from _found(held, result, least_words)
             if first:
-                yield from result(held, np.arange(new[0]), *[[None] * new[0]] * 3, whole=True).to_batches()
+                yield from result(held, np.arange(new[1]), *[[None] * new[1]] * 3, whole=True).to_batches()
                 first = False
             held = held.slice(new[-2])  # the last but one document is a neighbour of the last
         if held is not None:
             yield from _found(held, result, least_words)
             doc = held["doc"].to_numpy()
             new = np.flatnonzero(doc[1:] != doc[:-1]) + 1
-            edges = np.arange(0 if first or not len(new) else new[-1], len(doc))
+            edges = np.arange(0 if first or len(new) < 2 else new[-2], len(doc))
             yield from result(held, edges, *[[None] * len(edges)] * 3, whole=True).to_batches()
 
     return entries.mapInArrow(work, MATCH)

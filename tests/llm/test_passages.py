@@ -45,5 +45,17 @@ def test_passages_whose_tail_many_others_have(spark):
     assert len(covered) == 60 and covered == plain(docs, 50)
 
 
+def test_repeats_over_several_partitions(spark):
+    shared = words(40, 60)
+    docs = [(1, " ".join([*words(41, 30), *shared, *words(42, 30)])), (2, " ".join(w for n in range(400) for w in [*words(100 + n, 8), *shared]))]
+    docs += [(10 + n, " ".join([*words(1000 + n // 2, 80), *words(1100 + n, 30)])) for n in range(40)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = shared_passages(table(spark, docs)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r.end - r.start for r in got if r.doc_id == 2) == len(plain(docs, 50)[2]) == 400 * 60
+
+
 def test_empty_table(spark):
     assert shared_passages(table(spark, []).limit(0)).count() == 0
