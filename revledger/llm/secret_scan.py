@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from math import log10
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revledger.llm.tables import share
+
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -34,6 +37,9 @@ KEYS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrs
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)\d{1,2}\1\d{1,2}|\d{1,2}([-/.]?)\d{1,2}\2(?:19|20)\d\d|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,16}?)\1+", re.S)
 LONGEST = 24
+WORD = re.compile(rf"(?<![\w+/=.-])[^\W\d_]{{3,{LONGEST}}}(?![\w+/=-])")
+#: Most words of a corpus that are broadcast as known, about 20 MB in each worker.
+KNOWN_WORDS = 200_000
 
 
 def _brute(char: str) -> float:
@@ -95,6 +101,24 @@ def secret_spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tu
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def word_ranks(docs: DataFrame, words: tuple[str, ...] = WORDS, most: int = KNOWN_WORDS) -> dict[str, int]:
+    """Known words by how common they are: ``words``, then the ``most`` commonest
+    of the texts in ``docs``, in whatever language. Values in a credential's
+    place don't count, nor do words that occur only once, which may be secrets
+    themselves."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch["text"]:
+                counts.update(WORD.findall(CONTEXT.sub(" ", text.as_py() or "").lower()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "times"])
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(work, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    common = counts.where("times > 1").orderBy(F.desc("times"), "word").limit(most).collect()
+    return {word: at for at, word in reversed(list(enumerate([*words, *(r["word"] for r in common)], 1)))}
+
+
 def scan_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost: float = 9.0) -> DataFrame:
     """The secrets of every document: ``doc_id`` and ``spans``, an array of
     ``(kind, start, end)``.
@@ -102,13 +126,15 @@ def scan_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost: fl
     Kinds: ``assign``, a name such as password with a value of 12 characters or
     more; ``access``, a cloud access key id; ``hex``, 16 hexadecimal digits or
     more; ``guess``, any other value in a credential's place that takes
-    10**least_cost guesses or more. Whole texts are read; null or empty texts
+    10**least_cost guesses or more, where the corpus's own words are known to the
+    guesser (see :func:`word_ranks`). Whole texts are read; null or empty texts
     have no spans; repeated rows and null ids stay.
     """
-    ranks = {word: at for at, word in reversed(list(enumerate(words, 1)))}
+    shared = share(docs.sparkSession, word_ranks(docs, words))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = shared()
         for batch in batches:
             spans = [
                 [dict(zip(("kind", "start", "end"), x)) for x in secret_spans(text.as_py() or "", ranks, least_cost)]
@@ -124,10 +150,10 @@ def redact_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost:
     """Replace every secret that :func:`scan_secrets` finds by ``mark``; spans that
     touch or overlap become one. Rows, other texts and columns stay as they are;
     ``n_chars``, where there is one, follows the new text."""
-    ranks = {word: at for at, word in reversed(list(enumerate(words, 1)))}
+    shared = share(docs.sparkSession, word_ranks(docs, words))
     schema = docs.schema
 
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, ranks: dict[str, int]) -> str | None:
         parts, at = [], 0
         for _, start, end in secret_spans(text or "", ranks, least_cost):
             if start > at or not parts:
@@ -136,9 +162,10 @@ def redact_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost:
         return "".join([*parts, text[at:]]) if parts else text
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = shared()
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array([clean(x.as_py()) for x in batch["text"]], batch.schema.field(at).type))
+            yield batch.set_column(at, batch.schema.field(at), pa.array([clean(x.as_py(), ranks) for x in batch["text"]], batch.schema.field(at).type))
 
     cleaned = docs.mapInArrow(work, schema)
     if "n_chars" not in docs.columns:
