@@ -119,7 +119,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     count = F.greatest(F.size("words") - window + 1, F.lit(1))
     return (
         items.select(F.col("item_id").cast("string"), words.alias("words"))
-        .where(F.col("item_id").isNotNull() & (F.size("words") > 0))
+        .where(F.size("words") > 0)
         .select("item_id", "words", F.explode(F.sequence(F.lit(1), count)).alias("at"))
         .select("item_id", F.slice("words", F.col("at"), F.lit(window)).alias("words"))
     )
@@ -134,7 +134,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     ``near_items`` (ids of others of which some window's words all lie close
     together, with up to ``slack`` words more between them). Words are runs of
     letters, digits and non-ASCII characters, A-Z in lower case. Null and empty
-    texts have no words; items without words or id can't occur; repeated rows stay.
+    texts have no words; items without words can't occur; those without id count
+    in ``hits`` alone; repeated rows stay.
 
     Positions of the items' words are stored as an inverted index. A window is
     looked up by its rarest word, and the other words' positions, moved by their
@@ -151,7 +152,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         terms = {word: i for i, word in enumerate(sorted(set(chain.from_iterable(r["words"] for r in rows))))}
         own: dict[tuple[int, ...], set[str]] = defaultdict(set)
         for row in rows:
-            own[tuple(terms[w] for w in row["words"])].add(row["item_id"])
+            own[tuple(terms[w] for w in row["words"])].update({row["item_id"]} - {None})
         index = stored(index_postings(docs, {w.encode(): i for w, i in terms.items()}), "postings")
         counts = index.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
         results.append(_search(index, Phrases(own, dict(map(tuple, counts))), slack))

@@ -52,6 +52,15 @@ def test_equals_brute_force_in_one_or_several_passes(spark):
         assert [r.near_items for r in got if r.doc_id == 305] == [["0"]]
 
 
+def test_items_without_id_count_as_hits(spark):
+    text = " ".join(words(400, 30))
+    docs = table(spark, [(1, f"before {text} after"), (2, " ".join(words(401, 30)))])
+    bench = spark.createDataFrame([(None, text, 0)], BENCH)
+    got = {r.doc_id: (len(r.hits), r["items"], r.near_items) for r in find_passages(docs, bench).collect()}
+    assert got == {1: (30, [], []), 2: (0, [], [])}
+    assert [r.doc_id for r in remove_passages(docs, bench).collect()] == [2]
+
+
 def test_removal_keeps_clean_documents(spark):
     docs, items = case()
     bench = spark.createDataFrame([(i, t, 0) for i, t in items], BENCH)
