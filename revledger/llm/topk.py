@@ -19,25 +19,28 @@ LOWEST = -(1 << 63)
 
 
 def whole_numbers(vectors: DataFrame, scale: int) -> DataFrame:
-    """``(vec_id, v)`` with components floor(scale * x). Vectors that are null
-    or hold a null or non-finite component are left out, as are null ids. Of
-    repeated ids the largest vector stays."""
+    """``(row, vec_id, v)`` with components floor(scale * x). Vectors that are null
+    or hold a null or non-finite component are left out, as are null ids.
+    Repeated ids stay; ``row`` tells their rows apart, by content and then by
+    number, so that a row has the same one in every table."""
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
     return (
         vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
         .select(F.col("vec_id").cast("long"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"))
-        .groupBy("vec_id")
-        .agg(F.max("v").alias("v"))
+        .groupBy("vec_id", "v")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("vec_id", "v", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+        .select(F.xxhash64("vec_id", "v", "copy").alias("row"), "vec_id", "v")
     )
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
-    """``(block, ids, vs)`` rows of about BLOCK vectors each."""
+    """``(block, rows, ids, vs)`` rows of about BLOCK vectors each."""
     count = vectors.agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    at = F.pmod(F.xxhash64("vec_id"), F.greatest(F.lit(1), F.lit(count.first()[0])))
-    packed = vectors.groupBy(at.alias("block")).agg(F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias("rows"))
-    return packed.select("block", F.col("rows.vec_id").alias("ids"), F.col("rows.v").alias("vs"))
+    at = F.pmod(F.xxhash64("row"), F.greatest(F.lit(1), F.lit(count.first()[0])))
+    packed = vectors.groupBy(at.alias("block")).agg(F.sort_array(F.collect_list(F.struct("row", "vec_id", "v"))).alias("packed"))
+    return packed.select("block", F.col("packed.row").alias("rows"), F.col("packed.vec_id").alias("ids"), F.col("packed.v").alias("vs"))
 
 
 def _matrix(vectors: pa.ListScalar, width: int) -> np.ndarray:
@@ -66,33 +69,33 @@ def _long(score: float) -> int:
     return max(LOWEST, min(-LOWEST - 1, int(score)))
 
 
-def first_scores(q_ids: np.ndarray, ids: np.ndarray, lists: list[np.ndarray], k: int) -> Iterator[tuple[int, int]]:
+def first_scores(q_rows: np.ndarray, rows: np.ndarray, lists: list[np.ndarray], k: int) -> Iterator[tuple[int, int]]:
     """The local score lists: of the vectors that lead one of the lists, each
     query's ``k`` highest whole scores."""
-    most = min(k + 1, len(ids))  # one may be the query itself
+    most = min(k + 1, len(rows))  # one may be the query itself
     lead = np.sort(np.hstack([np.argpartition(-part, most - 1, axis=1)[:, :most] for part in lists]), axis=1)
     scores = np.take_along_axis(sum(lists), lead, axis=1)
-    valid = ids[lead] != q_ids[:, None]
+    valid = rows[lead] != q_rows[:, None]
     valid[:, 1:] &= lead[:, 1:] != lead[:, :-1]
-    for query, own, ok in zip(q_ids, scores, valid):
+    for query, own, ok in zip(q_rows, scores, valid):
         for score in np.sort(own[ok])[::-1][:k]:
             yield int(query), _long(score)
 
 
-def sufficient(q_ids: np.ndarray, ids: np.ndarray, lists: list[np.ndarray], k: int, cutoffs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def sufficient(q_rows: np.ndarray, rows: np.ndarray, q_ids: np.ndarray, ids: np.ndarray, lists: list[np.ndarray], k: int, cutoffs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Collect the vectors that reach an equal share of the cutoff in one list
     at least (no other vector can reach the cutoff), resolve their whole
     scores, and return each query's ``k`` best at or above the cutoff."""
-    for row, (query, cutoff) in enumerate(zip(q_ids, cutoffs)):
+    for row, (query, cutoff) in enumerate(zip(q_rows, cutoffs)):
         enough = np.zeros(len(ids), bool)
         for part in lists:
             enough |= part[row] * len(lists) >= cutoff
-        some = np.flatnonzero(enough & (ids != query))
+        some = np.flatnonzero(enough & (rows != query))
         scores = sum(part[row, some] for part in lists)
         reach = scores >= cutoff
         some, scores = some[reach], scores[reach]
         for i in np.lexsort((ids[some], -scores))[:k] if scores.dtype != object else sorted(range(len(some)), key=lambda i: (-scores[i], ids[some[i]]))[:k]:
-            yield int(query), int(ids[some[i]]), _long(scores[i])
+            yield int(query), int(q_ids[row]), int(ids[some[i]]), _long(scores[i])
 
 
 def _compare(pairs: DataFrame, find: Callable, schema: str) -> DataFrame:
@@ -102,8 +105,8 @@ def _compare(pairs: DataFrame, find: Callable, schema: str) -> DataFrame:
         for batch in batches:
             for at in range(len(batch)):
                 row = {name: batch[name][at] for name in batch.schema.names}
-                q_ids, ids = (row[x].values.to_numpy() for x in ("q_ids", "ids"))
-                found = list(find(row, q_ids, ids, _scores(row["q_vs"], row["vs"])))
+                keys = [row[x].values.to_numpy() for x in ("q_rows", "rows", "q_ids", "ids")]
+                found = list(find(row, keys, _scores(row["q_vs"], row["vs"])))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names)
 
@@ -115,8 +118,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
 
     Both tables have ``vec_id`` and ``embedding`` (see :func:`whole_numbers`
     for the rows that take part). Returns ``query_id, rank, vec_id, score``;
-    ties go to the smaller vec_id, a query never finds its own id, and it gets
-    all vectors when there are fewer than ``k``. Shorter vectors count as
+    ties go to the smaller vec_id, a query never finds its own row, and it gets
+    all others when there are fewer than ``k``. Shorter vectors count as
     filled up with zeros; scores beyond a long stop at its ends.
 
     Blocks of queries meet blocks of vectors in three phases. First every pair
@@ -127,7 +130,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     """
     v = stored(_blocks(stored(whole_numbers(vectors, scale), "vectors")), "vector-blocks")
     q = stored(_blocks(stored(whole_numbers(queries, scale), "queries")), "query-blocks")
-    q = q.select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vs").alias("q_vs"))
+    q = q.select(F.col("block").alias("q_block"), F.col("rows").alias("q_rows"), F.col("ids").alias("q_ids"), F.col("vs").alias("q_vs"))
     blocks = v.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
     if blocks < 0:
         return v.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -135,24 +138,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
 
     local = _compare(
         q.select("*", to).join(v, "block"),
-        lambda row, q_ids, ids, lists: first_scores(q_ids, ids, lists, k),
-        "query_id long, score long",
+        lambda row, keys, lists: first_scores(*keys[:2], lists, k),
+        "query long, score long",
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"))
-    cutoffs = local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).groupBy("query_id").agg(
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    cutoffs = local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).groupBy("query").agg(
         F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(LOWEST).alias("cutoff")
     )
     cut = (
-        q.select("q_block", F.explode("q_ids").alias("query_id"))
-        .join(cutoffs, "query_id", "left")
+        q.select("q_block", F.explode("q_rows").alias("query"))
+        .join(cutoffs, "query", "left")
         .groupBy("q_block")
-        .agg(F.sort_array(F.collect_list(F.struct("query_id", F.coalesce("cutoff", F.lit(LOWEST)).alias("cutoff")))).alias("cut"))
+        .agg(F.sort_array(F.collect_list(F.struct("query", F.coalesce("cutoff", F.lit(LOWEST)).alias("cutoff")))).alias("cut"))
         .select("q_block", F.col("cut.cutoff").alias("cutoffs"))
     )
     found = _compare(
         stored(q.join(cut, "q_block"), "cutoffs").select("*", to).join(v, "block"),
-        lambda row, q_ids, ids, lists: sufficient(q_ids, ids, lists, k, row["cutoffs"].values.to_numpy()),
-        "query_id long, vec_id long, score long",
+        lambda row, keys, lists: sufficient(*keys, lists, k, row["cutoffs"].values.to_numpy()),
+        "query long, query_id long, vec_id long, score long",
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

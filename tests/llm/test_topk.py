@@ -39,3 +39,14 @@ def test_few_or_no_vectors(spark):
     assert got == {(q, n, i, clamp(s)) for q, n, i, s in plain(rows, [0, 1, 2], 10)}
     assert top_k(one.limit(0), one, k=10).count() == 0
     assert top_k(one, one.limit(0), k=10).count() == 0
+
+
+def test_rows_of_one_id_are_all_candidates_and_queries(spark):
+    rows = [(0, [1.0, 0.0]), (0, [2.0, 0.0]), (0, [2.0, 0.0]), (1, [3.0, 0.0]), (1, [0.0, 3.0])]
+    docs = spark.createDataFrame([(i, v, 0, "") for i, v in rows], SCHEMA)
+    expected = []
+    for n, (q, a) in enumerate(rows):
+        if q == 0:
+            found = sorted((-int(sum(x * y for x, y in zip(a, b)) * 1024**2), i) for m, (i, b) in enumerate(rows) if m != n)
+            expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(found[:3], 1)]
+    assert sorted(map(tuple, top_k(docs, docs.where("vec_id = 0"), k=3).collect())) == sorted(expected)
