@@ -4,10 +4,16 @@ the tables ``documents``, ``embeddings``, ``pages``, ``benchmark`` and
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.llm import contamination, language, licenses, mixing, passages, quality, secret_scan, simhash, topk, warc
+from revledger.llm import contamination, language, licenses, mixing, packing, passages, quality, ranking, secret_scan, simhash, topk, warc, whitening
 from revledger.llm.tables import read_table
 
 
@@ -105,6 +111,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.shared_passages(read_table(spark, data_dir, "documents"), least_words=50)
 
 
+def _token_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``tokens`` by the CRC-32 of their ids as little-endian 32-bit numbers."""
+    for batch in batches:
+        tokens = batch["tokens"]
+        cuts = tokens.offsets.to_numpy()
+        ids = tokens.values.to_numpy().astype("<u4")
+        sums = [zlib.crc32(ids[start:end]) for start, end in zip(cuts, cuts[1:])]
+        yield batch.drop_columns("tokens").append_column("ids_crc32", pa.array(np.array(sums, np.int64)))
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of up to 2048 tokens: where each piece
+    lies in its document and sequence, and a checksum of its token ids. The
+    tokenizer is the word BPE in the folder that TOKENIZER_DIR names."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file, longest=2048, end=1)
+    summed = pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "tokens").mapInArrow(
+        _token_checksums, "doc_id long, start long, length int, doc_tokens long, sequence_id long, ids_crc32 long"
+    )
+    return summed.select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors along their eight leading uncorrelated components."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each item of the benchmark best."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
 # Stages of the corpus pipeline ----------------------------------------------
 
 
