@@ -49,47 +49,74 @@ def count_above(diagonal: np.ndarray, squares: np.ndarray, shift: float) -> int:
     return int(above)
 
 
+def _above(bands: tuple[np.ndarray, np.ndarray], low: float, top: float, wanted: range) -> float:
+    """A shift between ``low`` and ``top`` above which a number of eigenvalues in
+    ``wanted`` lies; failing that, because some are equal, one with more."""
+    for _ in range(60):
+        middle = (low + top) / 2
+        above = count_above(*bands, middle)
+        if above in wanted:
+            return middle
+        low, top = (middle, top) if above >= wanted.stop else (low, middle)
+    return low
+
+
+def _interval(a: np.ndarray, low: float, top: float, inside: int, tolerance: float) -> tuple[np.ndarray, np.ndarray] | None:
+    """The ``inside`` eigenpairs between ``low`` and ``top``, or None if the
+    projections don't settle because the interval is wide for the gaps in it.
+
+    Complex shifted systems, summed over a circle round the interval, project
+    random vectors onto its eigenvectors, and Rayleigh-Ritz extracts these."""
+    centre, radius = (top + low) / 2, (top - low) / 2
+    points, weights = np.polynomial.legendre.leggauss(NODES)
+    turns = np.exp(0.5j * np.pi * (points + 1))
+    unit = np.eye(len(a))
+    basis = np.random.default_rng(0).normal(size=(len(a), min(len(a), 2 * inside + 8)))
+    for _ in range(30):
+        projected = sum(w * (radius * t * np.linalg.solve((centre + radius * t) * unit - a, basis)).real for t, w in zip(turns, weights / 2))
+        q, _ = np.linalg.qr(projected)
+        values, mix = np.linalg.eigh(q.T @ a @ q)
+        basis = q @ mix
+        own = np.argsort(np.abs(values - centre))[:inside]
+        wrong = np.abs(a @ basis[:, own] - basis[:, own] * values[own]).max()
+        if wrong <= tolerance and np.count_nonzero(np.abs(values - centre) <= radius) == inside:
+            return values[own], basis[:, own]
+    return None
+
+
 def leading_eigenpairs(matrix: np.ndarray, count: int, tolerance: float = 1e-13) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of a covariance, falling, and their unit
     eigenvectors as columns. Values of 1e-12 of the trace or less are left out.
 
-    A cut below the wanted eigenvalues is found by counting. Complex shifted
-    systems, summed over a circle round the interval above it, project random
-    vectors onto its eigenvectors; Rayleigh-Ritz extracts these, and both steps
-    repeat until they hold to ``tolerance``. The count tells if any is missing.
-    """
+    A cut below the wanted eigenvalues is found by counting those above it. The
+    interval up to the largest is projected as in :func:`_interval`, in parts if
+    need be, and each part must give as many eigenpairs as the counts say."""
     size, scale = len(matrix), float(np.trace(matrix))
     if not size or scale <= 0:
         return np.empty(0), np.empty((size, 0))
     a = matrix / scale
     bands = tridiagonal(a)
     count = min(count, count_above(*bands, 1e-12))
-    low, high = 1e-12, 1.0 + 1e-9
-    for _ in range(60):  # until exactly the wanted ones lie above, or equal ones can't be parted
-        middle = (low + high) / 2
-        above = count_above(*bands, middle)
-        if above >= count:
-            low = middle
-        else:
-            high = middle
-        if above == count:
-            break
-    inside = count_above(*bands, low)
-    centre, radius = (1.0 + 1e-9 + low) / 2, (1.0 + 1e-9 - low) / 2
-    points, weights = np.polynomial.legendre.leggauss(NODES)
-    turns = np.exp(0.5j * np.pi * (points + 1))
-    basis = np.random.default_rng(0).normal(size=(size, min(size, 2 * inside + 8)))
-    unit = np.eye(size)
-    for _ in range(100):
-        projected = sum(w * (radius * t * np.linalg.solve((centre + radius * t) * unit - a, basis)).real for t, w in zip(turns, weights / 2))
-        q, _ = np.linalg.qr(projected)
-        values, mix = np.linalg.eigh(q.T @ a @ q)
-        basis = q @ mix
-        own = np.argsort(-values)[:inside]
-        wrong = np.abs(a @ basis[:, own] - basis[:, own] * values[own]).max()
-        if wrong <= tolerance and np.count_nonzero(values > low) == inside:
-            return values[own[:count]] * scale, basis[:, own[:count]]
-    raise ArithmeticError(f"{inside} eigenvalues lie above {low * scale}, but their vectors are not exact to {tolerance}: {wrong}")
+    parts, found = [(_above(bands, 1e-12, 1.0 + 1e-9, range(count, count + 1)), 1.0 + 1e-9)], []
+    while parts:
+        low, top = parts.pop()
+        over = count_above(*bands, top)
+        below = low
+        while top - below > (top - low) / 4 and top - low > top / 1000:  # a narrow circle parts close eigenvalues best
+            middle = (below + top) / 2
+            below, top = (middle, top) if count_above(*bands, middle) > over else (below, middle)
+        inside = count_above(*bands, low) - over
+        pairs = _interval(a, low, top, inside, tolerance)
+        if pairs:
+            found.append(pairs)
+            continue
+        cut = _above(bands, low, top, range(over + 1, over + inside))
+        if not low < cut < top or count_above(*bands, cut) in (over, over + inside):
+            raise ArithmeticError(f"the {inside} eigenvalues from {low * scale} to {top * scale} have no vectors exact to {tolerance}")
+        parts += [(low, cut), (cut, top)]
+    values, vectors = np.concatenate([v for v, _ in found]), np.hstack([v for _, v in found])
+    order = np.argsort(-values)[:count]
+    return values[order] * scale, vectors[:, order]
 
 
 def _valid(vectors: DataFrame) -> DataFrame:

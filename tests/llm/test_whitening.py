@@ -14,7 +14,7 @@ def vectors(count, width, seed=0):
     return (random.normal(size=(count, width)) @ random.normal(size=(width, width)) / 8).astype(np.float32)
 
 
-@pytest.mark.parametrize("values", [range(1, 31), [9, 9, 9, 4, 4, 1, 0, 0], [1e6, 1e3, 1, 1e-3, 1e-4, 1e-5], [5], [3, 3], [1.0] * 12])
+@pytest.mark.parametrize("values", [range(1, 31), [9, 9, 9, 4, 4, 1, 0, 0], [1e6, 1e3, 1, 1e-3, 1e-4, 1e-5], [5], [3, 3], [1.0] * 12, np.linspace(0.99, 1.01, 64), [5, *[1 + n * 1e-5 for n in range(40)]], [1e4, *range(1, 200)]])
 def test_eigenpairs(values):
     random = np.random.default_rng(1)
     q, _ = np.linalg.qr(random.normal(size=(len(values), len(values))))
