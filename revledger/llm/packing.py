@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -15,8 +16,10 @@ from tokenizers import Tokenizer
 
 from revledger.llm.tables import new_folder, share
 
-#: White space at which texts may be cut before they are tokenised.
-BLANKS = str.maketrans("\t\n\r", "   ")
+#: Before these signs a letter's run ends in any case, so that a space may stand there.
+SIGNS = re.compile(rb"(?<=[a-z])[.,;:!?]")
+#: A control character, set between words that are tokenised together.
+MARK = "\x01"
 #: Characters of the words whose tokens a task remembers, and of the texts it
 #: tokenises at a time. Both bound memory alone.
 REMEMBERED, CHARACTERS = 1 << 22, 1 << 22
@@ -24,24 +27,61 @@ PIECE = "doc_id long, start long, doc_tokens long, tokens array<int>"
 
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that never joins text across white space.
-    Each word is tokenised once and remembered."""
+    """Token ids of texts by a lower-casing tokenizer that never joins text across
+    white space, nor letters with the signs that follow. Each word is tokenised
+    once and its ids are remembered; every text ends with the id ``end``."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[bytes | None, int] = {None: 0}  # None stands for the end of a text
+        self.ids, self.counts = np.array([self.end], np.int32), np.array([1])
         self.size = 0
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [[word for word in text.translate(BLANKS).split(" ") if word] for text in texts]
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` and how many each has. They are tokenised as one
+        text, which is faster."""
+        together = MARK.join(f" {word} " for word in words)
+        ids = np.array(self.tokenizer.encode_batch_fast([together], add_special_tokens=False)[0].ids, np.int32)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        cuts = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(cuts) == len(words) - 1:
+            return np.delete(ids, cuts), np.diff(np.r_[-1, cuts, len(ids)]) - 1
+        own = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(own), np.int32), np.array([len(x) for x in own])
+
+    def _learn(self, words: set[bytes]) -> None:
+        # Nothing is left to normalise or split in words of a to z alone.
+        plain = [word for word in words if word.isalpha() and word.islower()]
+        other = list(words.difference(plain))
+        own = [[token.id for token in self.tokenizer.model.tokenize(word.decode())] for word in plain]
+        ids, counts = self._encode([word.decode() for word in other]) if other else (self.ids[:0], self.counts[:0])
+        self.number.update(zip(chain(plain, other), range(len(self.counts), len(self.counts) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(own), np.int32), ids])
+        self.counts = np.concatenate([self.counts, np.fromiter(map(len, own), np.int64), counts])
+        self.size += sum(map(len, words))
+
+    def _words(self, text: str) -> list[bytes | None]:
+        if any(token in text or token in text.lower() for token in self.special):
+            return [*text.encode().split(), None]
+        return [*SIGNS.sub(rb" \g<0>", text.encode().lower()).split(), None]
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after the other, and how many each text has."""
         if self.size > REMEMBERED:
-            self.known.clear()
-            self.size = 0
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        self.size += sum(map(len, new))
-        self.known.update(zip(new, (x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
+            self._forget()
+        split = list(map(self._words, texts))
+        words = list(chain.from_iterable(split))
+        self._learn(set(words) - self.number.keys())
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        counts = self.counts[numbers]
+        ends = np.cumsum(counts)
+        places = np.repeat((np.cumsum(self.counts) - self.counts)[numbers] - ends + counts, counts) + np.arange(ends[-1])
+        return self.ids[places], np.diff(ends[np.cumsum([len(x) for x in split]) - 1], prepend=0)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -72,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = 2048, en
     binary digits of their number. Each piece is a sequence of its own: none
     crosses documents, none needs padding, and all of one length form a bucket
     that a training run can batch together. ``tokenizer_file`` defines a tokenizer
-    that drops white space; only the session itself reads the file.
+    as :class:`WordTokens` needs; only the session itself reads the file.
 
     The sequences are written to the shared folder with a sub-folder for each
     length. Returns them read back: ``doc_id, start`` (the document's tokens
@@ -86,18 +126,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = 2048, en
     shared = share(spark, Path(tokenizer_file).read_text())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenise = WordTokens(shared())
+        tokenise = WordTokens(shared(), end)
         for batch in batches:
             at = 0
             for texts in _groups(text.as_py() for text in batch["text"]):
-                ids = [np.append(own, np.int32(end)) for own in tokenise(texts)]
-                lengths = [piece_lengths(len(own), longest) for own in ids]
+                ids, sizes = tokenise(texts)
+                lengths = [piece_lengths(size, longest) for size in sizes.tolist()]
                 pieces = np.array(list(chain.from_iterable(lengths)), np.int64)
                 ends = np.cumsum(pieces)
-                counts, sizes = [len(own) for own in lengths], np.array([len(own) for own in ids])
+                counts = [len(own) for own in lengths]
                 starts = ends - pieces - np.repeat(np.cumsum(sizes) - sizes, counts)
                 owner = pa.array(np.repeat(np.arange(at, at + len(texts)), counts))
-                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.concatenate(ids)))
+                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(ids))
                 columns = [batch["doc_id"].take(owner), pa.array(starts), pa.array(np.repeat(sizes, counts)), tokens]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE.split(", ")])
                 at += len(texts)

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,11 +15,15 @@ def tokenizer_file():
 
 
 def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_file):
-    whole, words = Tokenizer.from_file(tokenizer_file), packing.WordTokens(open(tokenizer_file).read())
+    whole, words = Tokenizer.from_file(tokenizer_file), packing.WordTokens(open(tokenizer_file).read(), 1)
     draw = random.Random(4)
     signs = "aAéÉßİΣσς'’sST \t\n\r\x0b\x0c\x1c\x85\xa0 　̧́‍1２½.,-<|>中文한👍🏽\x00"
-    texts = ["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(3000)] + ["a <|endoftext|>b", "it's I'LL", "", " "]
-    assert [own.tolist() for own in words(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(3000)] + ["a <|endoftext|>b", "<|ENDOFTEXT|> <|EndOfText|>.", "it's I'LL. you'd, 'S.x", "", " "]
+    expected = [[*x.ids, 1] for x in whole.encode_batch(texts, add_special_tokens=False)]
+    for group in (texts, texts[:50], [*texts[50:90], "a\x01b \x01"]):
+        ids, sizes = words(group)
+        got = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert got[:40] == expected[texts.index(group[0]) :][:40] and (group is not texts or got == expected)
 
 
 def test_sequences_give_back_every_document(spark, tokenizer_file, monkeypatch):
