@@ -16,8 +16,11 @@ from revledger.llm.tables import stored
 RUN = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SUFFIX = "prefix long, doc long, at int"
+#: Suffixes with equal first words that one task compares; more are looked up by hash.
+GROUP = 1 << 16
 ENTRY = "doc long, doc_id long, at int, after int, before int, suffix binary, lead binary"
-MATCH = ENTRY + ", start int, end int, partner_id long, window long, found boolean"
+MATCH = "doc long, doc_id long, start int, end int, partner_id long"
+WINDOW = "doc long, doc_id long, start int, end int, window long"
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -119,18 +122,23 @@ def window_hashes(suffix: np.ndarray, lead: np.ndarray) -> np.ndarray:
     return moved[:, ::-1]
 
 
-def compare_neighbours(table: pa.Table, least_words: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-    """Extend each sorted suffix to the right and left along the nearest suffix of
-    another document on either side. Returns rows, starts, ends and partners of
-    the matches of ``least_words`` or more; and rows, starts, hashes of the
-    windows of ``least_words`` that a document further away may have too, and
-    whether a match covers them.
+def _arrays(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """``doc, at, after, before`` and the words of ``suffix`` and ``lead``, a row for each suffix."""
+    numbers = (table[c].to_numpy() for c in ("doc", "at", "after", "before"))
+    return *numbers, *(np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(len(table), -1) for c in ("suffix", "lead"))
 
-    No other document has more of a suffix's first words than the nearest ones,
-    which bounds these windows. Of suffixes with equal surroundings the first and
-    last stand for those between."""
-    doc, at, after, before = (table[c].to_numpy() for c in ("doc", "at", "after", "before"))
-    suffix, lead = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(len(doc), -1) for c in ("suffix", "lead"))
+
+def compare_group(table: pa.Table, least_words: int) -> tuple[np.ndarray, ...]:
+    """Rows, starts, ends and partners' rows of the passages that sorted suffixes share.
+
+    Each suffix is extended to the right and left along the nearest suffix of
+    another document on either side. Suffixes of other documents can stand between
+    two that share a passage, so the windows of ``least_words`` that a document
+    further away may have are looked up by their hashes. No other document has
+    more of a suffix's first words than the nearest ones, which bounds these
+    windows. Of suffixes with equal surroundings the first and last stand for
+    those between."""
+    doc, at, after, before, suffix, lead = _arrays(table)
     rows = np.arange(len(doc))
     new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     run = np.searchsorted(new, rows, "right") - 1
@@ -148,75 +156,77 @@ def compare_neighbours(table: pa.Table, least_words: int) -> tuple[tuple[np.ndar
     same = np.r_[False, (suffix[1:] == suffix[:-1]).all(axis=1) & (lead[1:] == lead[:-1]).all(axis=1), False]
     possible = (offsets <= before[:, None]) & (least_words - offsets <= np.minimum(most, after)[:, None])
     possible[same[:-1] & same[1:] & (found | ~possible).all(axis=1)] = False
+    if not (possible & ~found).any():
+        return tuple(np.concatenate(x) for x in zip(*out))
     i, offset = np.nonzero(possible)
-    some = np.flatnonzero(possible.any(axis=1))
-    hashes = window_hashes(suffix[some], lead[some])[np.searchsorted(some, i), offset]
-    return tuple(np.concatenate(x) for x in zip(*out)), (i, at[i] - offset, hashes.view(np.int64), found[i, offset])
+    hashes = window_hashes(suffix, lead)[i, offset]
+    order = np.lexsort((doc[i], hashes))
+    i, offset, hashes = i[order], offset[order], hashes[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    window = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(i)]))
+    low, high = i[first][window], i[np.r_[first[1:], len(i)] - 1][window]
+    shared = (doc[low] != doc[high]) & ~found[i, offset]
+    partner = np.where(doc[i] == doc[low], high, low)
+    out.append(tuple(x[shared] for x in (i, at[i] - offset, at[i] - offset + least_words, partner)))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _matches(entries: DataFrame, least_words: int) -> DataFrame:
-    """Matches of neighbours in sorted partitions, and windows to look for in
-    other documents (rows with ``window``). The suffixes of the first
-    two and last two documents of a partition come back without a match, to meet
-    the next one's: the nearest other document is always among them."""
-    names = [c.split()[0] for c in MATCH.split(", ")]
-
-    def result(table: pa.Table, rows: np.ndarray, start: np.ndarray, end: np.ndarray, partner: list, whole: bool) -> pa.Table:
-        out = table.take(pa.array(rows))
-        if not whole:
-            empty = pa.nulls(len(rows), pa.binary())
-            out = out.set_column(5, "suffix", empty).set_column(6, "lead", empty)
-        for name, values, kind in (("start", start, pa.int32()), ("end", end, pa.int32()), ("partner_id", partner, pa.int64())):
-            out = out.append_column(name, pa.array(values, kind))
-        out = out.append_column("window", pa.nulls(len(rows), pa.int64())).append_column("found", pa.nulls(len(rows), pa.bool_()))
-        return out.select(names)
+    """Passages of suffixes that are sorted, with all of equal first words in one partition."""
+    first_bytes = 4 * (least_words // 2 // RUN * RUN)
+
+    def result(table: pa.Table) -> pa.RecordBatch:
+        rows, start, end, partner = compare_group(table, least_words)
+        columns = [table[c].take(pa.array(rows)).combine_chunks() for c in ("doc", "doc_id")]
+        columns += [pa.array(start, pa.int32()), pa.array(end, pa.int32()), table["doc_id"].take(pa.array(partner)).combine_chunks()]
+        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in MATCH.split(", ")])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if not len(batch):
-                continue
-            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            doc = held["doc"].to_numpy()
-            new = np.flatnonzero(doc[1:] != doc[:-1]) + 1
-            if len(new) < 2:
-                continue  # the documents' suffixes may go on
-            yield from _found(held, result, least_words)
-            if first:
-                yield from result(held, np.arange(new[1]), *[[None] * new[1]] * 3, whole=True).to_batches()
-                first = False
-            held = held.slice(new[-2])  # the last but one document is a neighbour of the last
-        if held is not None:
-            yield from _found(held, result, least_words)
-            doc = held["doc"].to_numpy()
-            new = np.flatnonzero(doc[1:] != doc[:-1]) + 1
-            edges = np.arange(0 if first or len(new) < 2 else new[-2], len(doc))
-            yield from result(held, edges, *[[None] * len(edges)] * 3, whole=True).to_batches()
+            starts = [suffix.as_py()[:first_bytes] for suffix in batch["suffix"]]
+            cut = next((n for n in range(len(starts) - 1, 0, -1) if starts[n] != starts[n - 1]), 0)
+            if not cut and held and len(starts) and held[-1]["suffix"][-1].as_py()[:first_bytes] != starts[0]:
+                yield result(pa.Table.from_batches(held))
+                held = []
+            elif cut:
+                yield result(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            if len(batch):
+                held.append(batch.slice(cut))
+        if held:
+            yield result(pa.Table.from_batches(held))
 
     return entries.mapInArrow(work, MATCH)
 
 
-def _found(table: pa.Table, result, least_words: int) -> Iterator[pa.RecordBatch]:
-    (rows, start, end, other), (places, begin, hashes, found) = compare_neighbours(table, least_words)
-    partner = table["doc_id"].take(pa.array(other)).to_pylist()
-    yield from result(table, rows, start, end, partner, whole=False).to_batches()
-    for some in np.array_split(np.arange(len(places)), len(places) // 100_000 + 1):
-        windows = result(table, places[some], begin[some], begin[some] + least_words, [None] * len(some), whole=False)
-        for name, values in (("window", hashes), ("found", found)):
-            windows = windows.set_column(windows.schema.get_field_index(name), name, pa.array(values[some]))
-        yield from windows.to_batches()
+def _windows(entries: DataFrame, least_words: int) -> DataFrame:
+    """All windows of ``least_words`` round the suffixes, with their hashes."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            _, at, after, before, suffix, lead = _arrays(table)
+            offsets = np.arange(lead.shape[1] + 1)
+            i, offset = np.nonzero((offsets <= before[:, None]) & (least_words - offsets <= after[:, None]))
+            start = (at[i] - offset).astype(np.int32)
+            hashes = window_hashes(suffix, lead)[i, offset].view(np.int64)
+            columns = [batch[c].take(pa.array(i)) for c in ("doc", "doc_id")] + [pa.array(x) for x in (start, start + np.int32(least_words), hashes)]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in WINDOW.split(", ")])
+
+    return entries.mapInArrow(work, WINDOW)
 
 
-def _further(windows: DataFrame) -> DataFrame:
-    """Spans of the windows that several documents have and no match covers."""
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows that several documents have."""
     first, last = F.min("doc").alias("a"), F.max("doc").alias("b")
     ids = F.min_by("doc_id", "doc").alias("a_id"), F.max_by("doc_id", "doc").alias("b_id")
-    shared = windows.groupBy("window").agg(first, last, *ids, F.min("found").alias("all_found")).where("a != b and not all_found")
+    shared = stored(windows.groupBy("window").agg(first, last, *ids).where("a != b"), "shared-windows")
     partner = F.when(F.col("doc") == F.col("a"), F.col("b_id")).otherwise(F.col("a_id")).alias("partner_id")
-    return windows.where("not found").join(shared, "window").select("doc", "doc_id", "start", "end", partner)
+    return windows.join(shared, "window").select("doc", "doc_id", "start", "end", partner)
 
 
-def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def shared_passages(docs: DataFrame, least_words: int = 50, group: int = GROUP) -> DataFrame:
     """Passages of ``least_words`` words or more that occur in several documents.
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row for each passage of each
@@ -229,25 +239,27 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     Suffixes are kept only at positions selected by content (see
     :func:`selected`). Those whose first words occur in one document alone are
     dropped early. The rest are sorted with the text that follows and precedes
-    them, over as many tasks as needed whatever their text, and neighbours are
-    extended in both directions. Suffixes of other documents can stand between
-    two that share a passage, so windows of ``least_words`` around the suffixes
-    are also looked up by their hashes.
+    them, and neighbours are extended in both directions (see
+    :func:`compare_group`). Suffixes that share a passage have their first words in
+    common, so one task compares all that do; where these are more than ``group``,
+    the passages round them are found by their hashes alone, over all tasks.
     """
-    order = ["suffix", "lead", "doc_id", "doc", "at"]
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     suffixes = stored(_suffixes(keyed, least_words), "suffixes")
     # Stored, so that the join with them has shuffles of its own, of which Spark can split a hot one.
-    repeated = stored(suffixes.groupBy("prefix").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("prefix"), "repeated")
-    places = suffixes.join(repeated, "prefix").groupBy("doc").agg(F.collect_set("at").alias("places"))
-    entries = _entries(keyed.join(places, "doc").select("doc", "doc_id", "text", "places"), least_words)
-    spread = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    matches = stored(_matches(spread, least_words), "matches")
-    edges = matches.where("start is null").select(*[c.split()[0] for c in ENTRY.split(", ")])
-    across = _matches(edges.coalesce(1).sortWithinPartitions(*order), least_words)
-    found = matches.union(stored(across, "border-matches")).where("start is not null")
-    spans = found.where("window is null").select("doc", "doc_id", "start", "end", "partner_id").union(_further(found.where("window is not null")))
-    spans = spans.groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
+    repeated = suffixes.groupBy("prefix").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count(F.lit(1)).alias("times"))
+    repeated = stored(repeated.where("a != b").select("prefix", (F.col("times") > group).alias("many")), "repeated")
+
+    def entries(prefixes: DataFrame) -> DataFrame:
+        places = suffixes.join(prefixes.select("prefix"), "prefix").groupBy("doc").agg(F.collect_set("at").alias("places"))
+        return _entries(keyed.join(places, "doc").select("doc", "doc_id", "text", "places"), least_words)
+
+    first_words = F.substring("suffix", 1, 4 * (least_words // 2 // RUN * RUN))
+    spread = entries(repeated.where("not many")).repartition(first_words).sortWithinPartitions("suffix", "lead", "doc_id", "doc", "at")
+    found = _matches(spread, least_words)
+    if not repeated.where("many").isEmpty():
+        found = found.union(_shared_windows(stored(_windows(entries(repeated.where("many")), least_words), "windows")))
+    spans = found.groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
     return spans.select("doc_id", F.inline(_merged(F.col("spans"))))
 
 

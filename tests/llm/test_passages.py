@@ -23,15 +23,15 @@ def test_passages_equal_comparing_all_windows(spark):
     docs += [(500 + n, " ".join([*words(60 + n, 40 * n), *shared[: 80 - 10 * n], *words(70 + n, 90)])) for n in range(4)]
     docs += [(600 + n, " ".join([*words(80 + n, 70), *other, *words(90 + n, 70)])) for n in range(2)]
     docs += [(700 + n, " ".join(["same"] * 300)) for n in range(2)]
-    got = shared_passages(table(spark, docs)).collect()
-    covered = {}
-    for r in got:
-        assert r.partner_id != r.doc_id
-        covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    docs += [(710 + n, " ".join((["same"] * 60 + ["other"]) * (n + 2))) for n in range(3)]
     expected = plain(docs, 50)
-    assert covered.keys() == expected.keys()
-    assert not covered.keys() & {600, 601, 9, 10}
-    assert {d: c for d, c in covered.items() if d < 700} == {d: c for d, c in expected.items() if d < 700}
+    assert not expected.keys() & {600, 601, 9}
+    for group in (1 << 16, 2):  # compared by one task; looked up by hash
+        covered = {}
+        for r in shared_passages(table(spark, docs), group=group).collect():
+            assert r.partner_id != r.doc_id
+            covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+        assert covered == expected
 
 
 def test_passages_whose_tail_many_others_have(spark):
