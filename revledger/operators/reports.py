@@ -36,20 +36,6 @@ def profile_metrics() -> list[tuple[str, F.Column]]:
         ("null_mrr_deltas", F.col("mrr_delta").isNull()),
     ]
 
-def profile_names() -> list[str]:
-    """The nine profile metric names, in report order."""
-    return [
-        "total_events",
-        "telco_events",
-        "stripe_events",
-        "new_subs",
-        "expansions",
-        "contractions",
-        "churns",
-        "reactivations",
-        "null_mrr_deltas",
-    ]
-
 
 TENURE_BUCKETS = ["0-3 months", "4-6 months", "7-12 months", "12+ months"]
 

@@ -24,7 +24,7 @@ from revledger.sources.snapshot import (
     snapshot_constraint_violations,
 )
 from revledger.schemas import CSV_LINES_SCHEMA
-from revledger.storage import dataset_root, replace_table, replace_tables
+from revledger.storage import dataset_root, new_run, replace_table, replace_tables
 
 
 @dataclass
@@ -130,9 +130,9 @@ def build_revenue_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ledger_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ledger as a CSV folder and return it read back."""
+    """Export the ledger as a new version of its CSV folder and return it read back."""
     i = _inputs(spark, data_dir)
-    path = i.out("export", "ledger_csv")
+    path = new_run(i.out("export", "ledger_csv"))
     export_csv(i.ledger, path)
     return read_exported_csv(spark, path)
 

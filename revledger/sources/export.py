@@ -26,8 +26,9 @@ _CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str, columns: list[str] = LEDGER_COLUMNS) -> None:
     """Write ``df`` as a folder of CSV files with a header and a fixed
-    column order. Decimals keep their scale, so amounts have two places."""
-    df.select(*columns).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    column order. Decimals keep their scale, so amounts have two places. The
+    folder must be new, so that a failed export never harms an earlier one."""
+    df.select(*columns).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema=LEDGER_SCHEMA) -> DataFrame:

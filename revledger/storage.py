@@ -45,7 +45,8 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/revledger/{tag}"
 
 
-def _new_run(path: str) -> str:
+def new_run(path: str) -> str:
+    """A folder for a new version of the table at ``path``."""
     return f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -66,7 +67,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Every version has a folder of its own and counts once it is complete, so a
     failed write leaves the last good one in place. Old versions are kept for
     the owner of the folder to clear."""
-    run = _new_run(path)
+    run = new_run(path)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(run)
     return df.sparkSession.read.schema(df.schema).parquet(run).select(*df.columns)

@@ -90,7 +90,17 @@ def test_arr_forecast(inputs):
 
 def test_ledger_profile(inputs):
     got = dict(rows_of(reports.ledger_profile(inputs[3])))
-    assert [got[k] for k in reports.profile_names()] == [15, 4, 11, 7, 2, 1, 4, 1, 0]
+    assert got == {
+        "total_events": 15,
+        "telco_events": 4,
+        "stripe_events": 11,
+        "new_subs": 7,
+        "expansions": 2,
+        "contractions": 1,
+        "churns": 4,
+        "reactivations": 1,
+        "null_mrr_deltas": 0,
+    }
 
 
 def test_source_contribution(inputs):
