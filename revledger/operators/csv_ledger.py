@@ -1,4 +1,5 @@
-"""Add the events of CSV exports to the revenue ledger as a third source."""
+"""Add the events of CSV exports to the revenue ledger as a third source, and show
+how they change the billing log's monthly revenue."""
 
 from __future__ import annotations
 
@@ -7,11 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revledger.functions.exprs import MONEY, money_sum, month_start
+from revledger.operators.customers import customer_month_states
 from revledger.operators.staging import classify_billing_events, unify_ledger
 from revledger.schemas import BILLING_WIDTHS, EVENT_COLUMNS
 from revledger.sources.dedupe import latest_aggregates, split_valid
 
 
+@dataclass
+class CsvEvents:
+    new: DataFrame
+    """One row per event that the billing log lacks, in its nine event columns."""
+    left_out: DataFrame
+    """line_id, subscription_id and reason of every parsed row not taken."""
+
+
 @dataclass
 class ThreeSourceLedger:
     ledger: DataFrame
@@ -20,12 +31,12 @@ class ThreeSourceLedger:
     """line_id, subscription_id and reason of every parsed row not taken."""
 
 
-def add_csv_events(ledger: DataFrame, events: DataFrame, parsed: DataFrame) -> ThreeSourceLedger:
-    """Classify the ``parsed`` CSV events and add them to ``ledger``.
+def new_csv_events(events: DataFrame, parsed: DataFrame) -> CsvEvents:
+    """The ``parsed`` CSV events that can join the billing log ``events``.
 
     Rows over a width limit are left out; exact repeats count once; an id with
-    differing rows is left out, as is one that the billing log (``events``)
-    already has, whose own event stands. Each id is judged by one aggregation.
+    differing rows is left out, as is one that the billing log already has, whose
+    own event stands. Each id is judged by one aggregation.
     """
     fits, too_long = split_valid(parsed, [(f"too_long_{c}", F.char_length(F.col(c)) > n) for c, n in BILLING_WIDTHS.items()])
     best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, EVENT_COLUMNS)
@@ -36,7 +47,41 @@ def add_csv_events(ledger: DataFrame, events: DataFrame, parsed: DataFrame) -> T
     new = judged.where(F.col("reason").isNull()).select(*[F.col(f"_hi.{c}").alias(c) for c in EVENT_COLUMNS])
     refused = fits.join(judged.where(F.col("reason").isNotNull()).select("subscription_id", "reason"), "subscription_id")
     columns = ["line_id", "subscription_id", "reason"]
-    return ThreeSourceLedger(
-        ledger=unify_ledger(ledger, classify_billing_events(new, source="csv")),
-        left_out=too_long.select(*columns).unionByName(refused.select(*columns)),
+    return CsvEvents(new=new, left_out=too_long.select(*columns).unionByName(refused.select(*columns)))
+
+
+def add_csv_events(ledger: DataFrame, events: DataFrame, parsed: DataFrame) -> ThreeSourceLedger:
+    """Classify the ``parsed`` CSV events that the billing log ``events`` lacks and
+    add them to ``ledger``; see :func:`new_csv_events`."""
+    taken = new_csv_events(events, parsed)
+    return ThreeSourceLedger(ledger=unify_ledger(ledger, classify_billing_events(taken.new, source="csv")), left_out=taken.left_out)
+
+
+def csv_mrr_impact(merged: DataFrame) -> DataFrame:
+    """How CSV events change each month's closing MRR: ``month, log_mrr,
+    csv_customers_mrr, restated_mrr, full_mrr, restated_customers``.
+
+    ``merged`` has the events of the billing log and those of the CSV exports,
+    which ``from_csv`` marks. The first three amounts add up to ``full_mrr``:
+    what the log alone gives, what customers add that it does not know, and how
+    much those that it knows change. Only the latter's months with a different
+    amount count as restated.
+    """
+    end = merged.agg(month_start(F.max("start_date")).alias("end"))
+    log = customer_month_states(merged.where("not from_csv"), until=end).select("customer_id", "month", F.col("mrr").alias("log_mrr"))
+    full = customer_month_states(merged, until=end).select("customer_id", "month", F.col("mrr").alias("full_mrr"))
+    known = merged.groupBy("customer_id").agg(F.min("from_csv").alias("only_csv"))
+    zero = F.lit(0).cast(MONEY)
+    # A customer's first event is no later with more events, so ``full`` has every month of ``log``.
+    both = full.join(log, ["customer_id", "month"], "left").join(known, "customer_id").select(
+        "month", "only_csv", F.coalesce("log_mrr", zero).alias("log_mrr"), F.coalesce("full_mrr", zero).alias("full_mrr")
+    )
+    change = F.col("full_mrr") - F.col("log_mrr")
+    sums = both.groupBy("month").agg(
+        money_sum("log_mrr").alias("log_mrr"),
+        money_sum(F.when(F.col("only_csv"), F.col("full_mrr")).otherwise(zero)).alias("csv_customers_mrr"),
+        money_sum(F.when(~F.col("only_csv"), change).otherwise(zero)).alias("restated_mrr"),
+        money_sum("full_mrr").alias("full_mrr"),
+        F.count_if(~F.col("only_csv") & (change != 0)).alias("restated_customers"),
     )
+    return sums.orderBy("month")

@@ -78,15 +78,15 @@ def corrected_open_mrr(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def customer_month_states(events: DataFrame) -> DataFrame:
+def customer_month_states(events: DataFrame, until: DataFrame | None = None) -> DataFrame:
     """Month-end state of every customer for every month from its first event
-    month through the last month of the log: (customer_id, month, mrr,
-    plan_name), where plan_name is that of the event that set the state.
-    Months at 0 are kept here."""
+    month through the last month of the log, or the one month that ``until``
+    holds: (customer_id, month, mrr, plan_name), where plan_name is that of the
+    event that set the state. Months at 0 are kept here."""
     per_month = events.groupBy("customer_id", month_start("start_date").alias("month")).agg(
         F.max(F.struct("start_date", "subscription_id", _state_after().alias("mrr"), "plan_name")).alias("_last")
     )
-    end = events.agg(month_start(F.max("start_date")).alias("_end"))
+    end = events.agg(month_start(F.max("start_date")).alias("_end")) if until is None else until
     nxt = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
     upto = F.coalesce(F.add_months(nxt, -1), F.col("_end"))
     return (

@@ -29,6 +29,13 @@ def movement_delta() -> F.Column:
     )
 
 
+def is_renewal() -> F.Column:
+    """Whether an event renews a subscription at the same price: active, with a
+    previous amount equal to the amount."""
+    same = (norm("status") == "active") & F.col("previous_mrr").isNotNull() & (F.col("mrr_amount") == F.col("previous_mrr"))
+    return F.coalesce(same, F.lit(False))
+
+
 def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify each billing event as a revenue movement.
 
@@ -44,7 +51,6 @@ def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tup
     status = norm("status")
     amount, previous = F.col("mrr_amount"), F.col("previous_mrr")
     is_active = status == "active"
-    noop = F.coalesce(is_active & previous.isNotNull() & (amount == previous), F.lit(False))
     mrr_type = (
         F.when(status == "reactivation", "reactivation")
         .when(status == "cancelled", "churn")
@@ -53,7 +59,7 @@ def classify_billing_events(events: DataFrame, source: str = "stripe", keep: tup
         .when(is_active & (amount < previous), "contraction")
         .otherwise("unchanged")
     )
-    return events.filter(~noop).select(
+    return events.filter(~is_renewal()).select(
         *EVENT_COLUMNS,
         month_start("start_date").alias("event_month"),
         mrr_type.alias("mrr_type"),

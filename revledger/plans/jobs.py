@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.operators import approx, cohorts, csv_ledger, customers, history, models, movements, quality, reports, staging
+from revledger.operators import approx, cohorts, csv_ledger, customers, history, identity, models, movements, quality, reports, retention, staging
 from revledger.sources.billing import billing_constraint_violations, ingest_billing_events, read_billing_events
 from revledger.sources.csv_lines import parse_billing_csv_lines
 from revledger.sources.export import export_csv, read_exported_csv, register_views
@@ -49,6 +49,11 @@ class Inputs:
     def csv_lines(self) -> DataFrame:
         return self.spark.read.schema(CSV_LINES_SCHEMA).parquet(self.path("billing_csv_lines"))
 
+    @cached_property
+    def all_csv_lines(self) -> DataFrame:
+        """The regular CSV exports and those exported again by hand."""
+        return self.csv_lines.unionByName(self.spark.read.schema(CSV_LINES_SCHEMA).parquet(self.path("billing_csv_backfill")))
+
     @cached_property
     def events(self) -> DataFrame:
         """E: one current, valid row per event id."""
@@ -371,13 +376,53 @@ def csv_events_in_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, the lines that do not parse and the rows left out, and return the
     stored ledger."""
     i = _inputs(spark, data_dir)
-    lines = i.csv_lines.unionByName(spark.read.schema(CSV_LINES_SCHEMA).parquet(i.path("billing_csv_backfill")))
-    parsed = parse_billing_csv_lines(lines)
+    parsed = parse_billing_csv_lines(i.all_csv_lines)
     result = csv_ledger.add_csv_events(i.ledger, i.events, parsed.events)
     parts = {"ledger": result.ledger, "left_out": result.left_out, "quarantine": parsed.quarantine}
     return replace_tables(parts, i.out("ledger", "with_csv"))["ledger"]
 
 
+def csv_mrr_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the billing log merged with the CSV exports' events and return how
+    these change each month's closing MRR."""
+    i = _inputs(spark, data_dir)
+    new = csv_ledger.new_csv_events(i.events, parse_billing_csv_lines(i.all_csv_lines).events).new
+    merged = i.events.select(*new.columns, F.lit(False).alias("from_csv")).unionByName(new.select("*", F.lit(True).alias("from_csv")))
+    return csv_ledger.csv_mrr_impact(replace_table(merged, i.out("ledger", "merged_events")))
+
+
+def ledger_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of each billing ledger row with the time
+    it was the known one."""
+    i = _inputs(spark, data_dir)
+    return replace_table(history.ledger_history(i.raw_events), i.out("ledger", "history"))
+
+
+def cohort_lifetime_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue earned per acquired customer by sign-up cohort."""
+    return history.cohort_lifetime_revenue(_inputs(spark, data_dir).events)
+
+
+def list_price_shortfall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription periods charged below list price and what they have cost."""
+    return history.list_price_shortfall(_inputs(spark, data_dir).events)
+
+
+def annual_nrr_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly net revenue retention with confidence limits."""
+    return retention.annual_nrr_confidence(_inputs(spark, data_dir).events)
+
+
+def returns_under_new_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled customers whose company signed up again under another id."""
+    return identity.returns_under_new_id(_inputs(spark, data_dir).events)
+
+
+def split_customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose history is split over ids that differ by spaces."""
+    return identity.split_customer_ids(_inputs(spark, data_dir).events)
+
+
 def churn_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot attributes by how strongly they go with churn."""
     return reports.churn_drivers(_inputs(spark, data_dir).snapshot)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revledger.operators.retention import lapsed_customers
 from revledger.operators.staging import snapshot_events
 from revledger.sources.snapshot import ingest_customer_snapshot, read_customer_snapshot
 from revledger.storage import dataset_root
@@ -37,6 +38,13 @@ def stream_customer_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir).customer_states(spark)
 
 
+def stream_lapsed_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who stopped paying and did not return within 90 days, by the
+    streamed event table as it stands: a late or corrected event that disproves a
+    lapse withdraws it."""
+    return lapsed_customers(_upsert(spark, data_dir).current_events(spark))
+
+
 def stream_monthly_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly movements maintained from the streamed contributions of
     billing events plus the static snapshot events; a replaced delivery's
