@@ -1,17 +1,19 @@
 """Streaming upsert of the billing log by event id.
 
 Deliveries stream in arrival order in batches of any size. The event table is
-kept in buckets by a hash of the event id. Each micro-batch picks its latest
-delivery per id, joins it with the buckets that it touches, and writes new
-versions of these buckets under its batch id; a small list names each bucket's
-current version. A replay after a failure starts from the same versions and
-replaces its own output, so nothing is lost or repeated.
+kept in buckets by a hash of the event id, each in layers: a micro-batch picks
+its latest delivery per id and adds these rows as a new layer under its batch
+id. The newest row of an id counts. Layers that are small beside the new one are
+merged into it, so a bucket has few of them and, over time, each row is written
+again only as often as the table doubles. A small list names the layers that
+count. A replay after a failure starts from the same list and replaces its own
+output, so nothing is lost or repeated.
 
 Every change of an event's current row gives signed records: ``op = -1``
 withdraws the row it replaces, ``op = +1`` inserts the new one. Monthly movements
 and data-test alerts are sums of such records, so a replaced row's contribution
-goes away. Each customer's last event is kept in buckets of its own, of which a
-batch rewrites those with customers that it changes.
+goes away. Each customer's last event is kept in layers too, for the customers
+that a batch changes.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from revledger.schemas import BILLING_COLUMNS, BILLING_EVENTS_SCHEMA, EVENT_COLU
 from revledger.sources.billing import billing_rules
 from revledger.sources.dedupe import latest_aggregates, split_valid
 
-#: Parts of the event and customer tables that are rewritten as a whole.
+#: Parts of the event and customer tables, each with layers of its own.
 BUCKETS = 64
-VERSIONS = "kind string, bucket int, version long"
-#: The batch that last wrote each (kind of table, bucket).
-Versions = dict[tuple[str, int], int]
+LAYERS = "kind string, bucket int, version long, rows long"
+#: Of each (kind of table, bucket) the batches that wrote its layers and their rows, oldest first.
+Layers = dict[tuple[str, int], list[tuple[int, int]]]
 
 
 def _bucket(key: str) -> Column:
@@ -134,8 +136,9 @@ class UpsertTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.state = f"{self.root}/state"
+        self.merged = f"{self.root}/merged"
         self.customers = f"{self.root}/customers"
-        self.versions = f"{self.root}/versions"
+        self.layers = f"{self.root}/layers"
         self.invalid = f"{self.root}/invalid"
         self.movements = f"{self.root}/movement_deltas"
         self.alerts_path = f"{self.root}/alert_deltas"
@@ -145,27 +148,61 @@ class UpsertTable:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{folder}/batch_id={batch_id}")
 
-    def _current_versions(self, spark: SparkSession, before: int | None = None) -> Versions:
-        """The versions that count; at most BUCKETS for each kind of table."""
-        lists = spark.read.schema(VERSIONS + ", batch_id long").parquet(self.versions)
+    def _current_layers(self, spark: SparkSession, before: int | None = None) -> Layers:
+        """The layers that count: for each bucket about the logarithm of its rows."""
+        lists = spark.read.schema(LAYERS + ", batch_id long").parquet(self.layers)
         if before is not None:
             lists = lists.where(F.col("batch_id") < before)
         last = lists.agg(F.max("batch_id")).scalar()
-        rows = lists.where(F.col("batch_id") == last).where("bucket >= 0").collect()
-        return {(row["kind"], row["bucket"]): row["version"] for row in rows}
+        layers: Layers = {}
+        for row in sorted(lists.where(F.col("batch_id") == last).where("bucket >= 0").collect()):
+            layers.setdefault((row["kind"], row["bucket"]), []).append((row["version"], row["rows"]))
+        return layers
 
     @staticmethod
-    def _paths(folder: str, kind: str, versions: Versions, touched: list[int] | None = None) -> list[str]:
-        """The folders of all or the touched buckets of one kind."""
-        return [f"{folder}/batch_id={v}/bucket={b}" for (k, b), v in versions.items() if k == kind and (touched is None or b in touched)]
-
-    def _held(self, spark: SparkSession, versions: Versions, touched: list[int] | None = None) -> DataFrame:
+    def _newest(rows: DataFrame) -> DataFrame:
+        """The row with the greatest ``at`` of each key, the first column."""
+        key, *rest = rows.columns
+        return rows.groupBy(key).agg(F.max_by(F.struct(*rest), "at").alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+    def _read_layers(self, folder: str, empty: DataFrame, layers: Layers, kind: str, touched: list[int] | None = None) -> DataFrame:
+        """The rows of all or the touched buckets of one kind, with the columns of ``empty``."""
+        paths = [f"{folder}/batch_id={v}/bucket={b}" for (k, b), own in layers.items() if k == kind and (touched is None or b in touched) for v, _ in own]
+        if not paths:
+            return empty
+        rows = empty.sparkSession.read.schema(empty.withColumn("at", F.lit(0).cast("long")).schema).parquet(*paths)
+        return self._newest(rows).drop("at")
+
+    def _add_layer(self, rows: DataFrame, sizes: dict[int, int], folder: str, layers: Layers, kind: str, batch_id: int) -> Layers:
+        """Write ``rows``, of which ``sizes`` gives the number in each bucket, as a new
+        layer merged with the latest ones that are not over twice as large, and
+        return the layers of these buckets."""
+        new, merged = {}, []
+        for bucket, size in sizes.items():
+            own = list(layers.get((kind, bucket), []))
+            while own and own[-1][1] <= 2 * size:
+                version, more = own.pop()
+                merged.append(f"{folder}/batch_id={version}/bucket={bucket}")
+                size += more
+            new[kind, bucket] = [*own, (batch_id, size)]
+        rows = rows.withColumn("at", F.lit(batch_id).cast("long"))
+        if merged:
+            rows = self._newest(rows.union(rows.sparkSession.read.schema(rows.schema).parquet(*merged)))
+        # Rebalanced, so that a bucket gets few files but a large one still several tasks.
+        self._write(rows.withColumn("bucket", _bucket(rows.columns[0])).hint("rebalance", "bucket"), folder, batch_id, "bucket")
+        return new
+
+    def _held(self, spark: SparkSession, layers: Layers, touched: list[int] | None = None) -> DataFrame:
         """The event rows of all or the touched buckets: ``subscription_id, _hi, _lo``."""
         row = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select(*BILLING_COLUMNS)
         best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS)
         empty = row.groupBy("subscription_id").agg(best.alias("_hi"), least.alias("_lo"))
-        paths = self._paths(self.state, "event", versions, touched)
-        return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+        return self._read_layers(self.state, empty, layers, "event", touched)
+
+    @staticmethod
+    def _sizes(rows: DataFrame) -> dict[int, int]:
+        """How many rows fall into each bucket, by their first column; at most BUCKETS entries."""
+        return dict(map(tuple, rows.groupBy(_bucket(rows.columns[0])).count().collect()))
 
     def write_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; a replay replaces its output."""
@@ -176,11 +213,10 @@ class UpsertTable:
         news = valid.groupBy("subscription_id").agg(best.alias("_new_hi"), least.alias("_new_lo"))
         news = news.persist()
         try:
-            touched = [row[0] for row in news.select(_bucket("subscription_id")).distinct().collect()]
-            versions = self._current_versions(spark, batch_id) if batch_id >= 0 else {}
-            held = self._held(spark, versions, touched)
+            sizes = self._sizes(news)
+            layers = self._current_layers(spark, batch_id) if batch_id >= 0 else {}
             merged = (
-                held.join(news, "subscription_id", "full_outer")
+                news.join(self._held(spark, layers, list(sizes)), "subscription_id", "left")
                 .select("subscription_id", "_hi", "_lo", F.greatest("_hi", "_new_hi").alias("_now_hi"), F.least("_lo", "_new_lo").alias("_now_lo"))
                 .select(
                     "subscription_id",
@@ -188,28 +224,27 @@ class UpsertTable:
                     F.col("_now_lo").alias("_lo"),
                     (~(F.col("_hi").eqNullSafe(F.col("_now_hi")) & F.col("_lo").eqNullSafe(F.col("_now_lo")))).alias("_changed"),
                     F.when(_settled("_hi", "_lo"), F.col("_hi")).alias("_was"),
-                    _bucket("subscription_id"),
                 )
             )
-            self._write(merged, self.state, batch_id, "bucket")
-            written = spark.read.schema(merged.schema).parquet(f"{self.state}/batch_id={batch_id}") if touched else merged
+            self._write(merged, self.merged, batch_id)
         finally:
             news.unpersist()
+        written = spark.read.schema(merged.schema).parquet(f"{self.merged}/batch_id={batch_id}")
+        layers |= self._add_layer(written.select("subscription_id", "_hi", "_lo"), sizes, self.state, layers, "event", batch_id)
         row = [F.col(f"_row.{c}").alias(c) for c in BILLING_COLUMNS]
         out = written.where("_changed and _was is not null").select(F.lit(-1).alias("op"), F.col("_was").alias("_row"))
         into = written.where(F.col("_changed") & _settled("_hi", "_lo")).select(F.lit(1).alias("op"), F.col("_hi").alias("_row"))
         changes = out.union(into).select("op", *row)
         self._write(movement_deltas(changes), self.movements, batch_id)
         self._write(alert_deltas(changes), self.alerts_path, batch_id)
-        versions |= {("event", b): batch_id for b in touched}
-        versions |= self._write_customers(changes, versions, batch_id)
+        layers |= self._write_customers(changes, layers, batch_id)
         # The row of bucket -1 keeps the list of an empty table readable.
-        rows = [("event", -1, -1), *((*key, version) for key, version in versions.items())]
-        self._write(spark.createDataFrame(rows, VERSIONS).coalesce(1), self.versions, batch_id)
+        rows = [("event", -1, -1, 0), *((*key, *layer) for key, own in layers.items() for layer in own)]
+        self._write(spark.createDataFrame(rows, LAYERS).coalesce(1), self.layers, batch_id)
 
-    def _write_customers(self, changes: DataFrame, versions: Versions, batch_id: int) -> Versions:
+    def _write_customers(self, changes: DataFrame, layers: Layers, batch_id: int) -> Layers:
         """Update the last event of the customers in ``changes`` and return the new
-        versions of their buckets. ``versions`` already has the batch's events.
+        layers of their buckets. ``layers`` already has the batch's events.
 
         Most changes are settled by the stored last event and the batch. Only a
         customer whose last event went away without a later one in the batch is
@@ -218,37 +253,35 @@ class UpsertTable:
         event, op = F.struct(*EVENT_STATE), F.col("op")
         news = changes.groupBy("customer_id").agg(F.max(F.when(op == 1, event)).alias("new"), F.max(F.when(op == -1, event)).alias("gone")).persist()
         try:
-            touched = [row[0] for row in news.select(_bucket("customer_id")).distinct().collect()]
-            if not touched:
+            sizes = self._sizes(news)
+            if not sizes:
                 return {}
-            held = self._last_events(spark, versions, touched)
+            held = self._last_events(spark, layers, list(sizes))
             order = {side: F.struct(*[F.col(f"{side}.{c}") for c in EVENT_ORDER]) for side in ("new", "gone")}
             lost = F.col("gone").isNotNull() & F.col("gone").eqNullSafe(F.col("last"))
-            merged = held.join(news, "customer_id", "full_outer").select(
+            merged = news.join(held, "customer_id", "left").select(
                 "customer_id",
                 F.greatest(F.when(~lost, F.col("last")), "new").alias("last"),
                 (lost & (F.col("new").isNull() | (order["new"] < order["gone"]))).alias("open"),
             )
             settled, reopened = merged.where("not open").drop("open"), merged.where("open").select("customer_id")
             if not reopened.isEmpty():
-                events = self._events(spark, versions).join(reopened, "customer_id", "left_semi")
+                events = self._events(spark, layers).join(reopened, "customer_id", "left_semi")
                 found = events.groupBy("customer_id").agg(F.max(event).alias("last"))
-                # Customers without any event stay with a null, so that their bucket does.
+                # Customers without any event stay with a null, which hides their earlier rows.
                 settled = settled.union(reopened.join(found, "customer_id", "left"))
-            self._write(settled.select("*", _bucket("customer_id")), self.customers, batch_id, "bucket")
+            return self._add_layer(settled, sizes, self.customers, layers, "customer", batch_id)
         finally:
             news.unpersist()
-        return {("customer", b): batch_id for b in touched}
 
-    def _last_events(self, spark: SparkSession, versions: Versions, touched: list[int] | None = None) -> DataFrame:
+    def _last_events(self, spark: SparkSession, layers: Layers, touched: list[int] | None = None) -> DataFrame:
         """``customer_id, last`` of all or the touched buckets."""
         empty = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select("customer_id", F.struct(*EVENT_STATE).alias("last"))
-        paths = self._paths(self.customers, "customer", versions, touched)
-        return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+        return self._read_layers(self.customers, empty, layers, "customer", touched)
 
     def customer_states(self, spark: SparkSession) -> DataFrame:
         """Every customer's current MRR after its last event."""
-        return state_after_last(self._last_events(spark, self._current_versions(spark)).where("last is not null"))
+        return state_after_last(self._last_events(spark, self._current_layers(spark)).where("last is not null"))
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the folders empty, so readers work before the first batch."""
@@ -256,17 +289,17 @@ class UpsertTable:
 
     def current_events(self, spark: SparkSession) -> DataFrame:
         """The table as it stands: one row per event id, ten columns."""
-        return self._events(spark, self._current_versions(spark))
+        return self._events(spark, self._current_layers(spark))
 
-    def _events(self, spark: SparkSession, versions: Versions) -> DataFrame:
-        held = self._held(spark, versions)
+    def _events(self, spark: SparkSession, layers: Layers) -> DataFrame:
+        held = self._held(spark, layers)
         return held.where(_settled("_hi", "_lo")).select(*[F.col(f"_hi.{c}").alias(c) for c in BILLING_COLUMNS])
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Rows that break the table's constraints, and two differing rows of each
         id whose latest deliveries tie. The latter leave when a newer one wins."""
         invalid = spark.read.parquet(self.invalid).drop("batch_id")
-        tied = self._held(spark, self._current_versions(spark)).where(~_settled("_hi", "_lo"))
+        tied = self._held(spark, self._current_layers(spark)).where(~_settled("_hi", "_lo"))
         rows = [F.struct(*[F.col(f"{side}.{c}").alias(c) for c in BILLING_COLUMNS]) for side in ("_hi", "_lo")]
         return invalid.unionByName(tied.select(F.inline(F.array(*rows))).withColumn("reason", F.lit("conflicting_latest_delivery")))
 
