@@ -6,14 +6,14 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revledger.llm.tables import share
+from revledger.llm.tables import stored
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -31,15 +31,19 @@ WORDS = (
     "guest", "root", "user", "changeme", "default", "example", "pass", "love", "iloveyou", "summer", "winter", "spring",
     "autumn", "flower", "cheese", "computer", "internet", "server", "database", "system", "token", "key", "the", "and",
     "you", "none", "null", "true", "false", "your", "here", "value", "string", "house", "dog", "cat", "blue", "red",
-    "green", "black", "white", "happy", "lucky", "star", "angel", "king", "queen", "apple", "orange", "coffee",
+    "green", "black", "white", "happy", "lucky", "star", "angel", "king", "queen", "apple", "orange", "coffee", "http",
+    "https", "www", "com", "org", "net", "basic", "bearer", "authentication", "required", "optional", "only",
 )
 KEYS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)\d{1,2}\1\d{1,2}|\d{1,2}([-/.]?)\d{1,2}\2(?:19|20)\d\d|(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,16}?)\1+", re.S)
-LONGEST = 24
+#: Letters of the longest words that are looked up.
+LONGEST = 64
 WORD = re.compile(rf"(?<![\w+/=.-])[^\W\d_]{{3,{LONGEST}}}(?![\w+/=-])")
-#: Most words of a corpus that are broadcast as known, about 20 MB in each worker.
-KNOWN_WORDS = 200_000
+LETTERS = re.compile(r"[^\W\d_]{3,}")
+#: What stands between the words of addresses and hyphenated terms.
+BETWEEN = re.compile(r"[-./:_?&=#]+")
+SPAN = "array<struct<kind: string, start: long, end: long>>"
 
 
 def _brute(char: str) -> float:
@@ -50,8 +54,12 @@ def _brute(char: str) -> float:
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """log10 of the guesses that find ``value`` by its cheapest segmentation into
     known words (``ranks``: by how common), dates, repeats, keyboard walks and
-    spans tried by brute force."""
+    spans tried by brute force. Known words with signs between them, as in an
+    address or a hyphenated term, are ordinary text: the rarest one counts alone."""
     low, n = value.lower(), len(value)
+    words = [word for word in BETWEEN.split(low) if word]
+    if len(words) > 1 and all(word in ranks for word in words):
+        return log10(max(ranks[word] for word in words) + 1)
     ends: dict[int, list[tuple[int, float]]] = {}
 
     def add(start: int, end: int, cost: float) -> None:
@@ -83,91 +91,149 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     return best[n]
 
 
-def secret_spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` in code points, by start and then kind. A value in a
-    credential's place that costs 10**least_cost guesses or more adds a span,
-    unless one of the known forms covers it."""
-    found = [("hex", *m.span()) for m in HEX.finditer(text)]
+def known_forms(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
+    """Spans ``(kind, start, end)`` of the known forms, by start and then kind, and
+    the spans of other values in a credential's place. All in code points."""
+    found, values = [("hex", *m.span()) for m in HEX.finditer(text)], []
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         starts = sorted(start for _, start, _ in found)
         reach = [0, *accumulate((end for _, _, end in sorted(found, key=lambda x: x[1])), max)]
-        for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if reach[bisect_right(starts, start)] < end and guess_cost(m[1], ranks) >= least_cost:
-                found.append(("guess", start, end))
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+        values = [m.span(1) for m in CONTEXT.finditer(text) if reach[bisect_right(starts, m.start(1))] < m.end(1)]
+    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]))), values
 
 
-def word_ranks(docs: DataFrame, words: tuple[str, ...] = WORDS, most: int = KNOWN_WORDS) -> dict[str, int]:
-    """Known words by how common they are: ``words``, then the ``most`` commonest
-    of the texts in ``docs``, in whatever language. Values in a credential's
-    place don't count, nor do words that occur only once, which may be secrets
-    themselves."""
+def _forms(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, spans`` and ``values`` (start, end, value) of every row."""
+    value = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, values = [], []
+            for text in (text.as_py() or "" for text in batch["text"]):
+                found, open_ = known_forms(text)
+                spans.append([dict(zip(("kind", "start", "end"), x)) for x in found])
+                values.append([{"start": a, "end": b, "value": text[a:b]} for a, b in open_])
+            columns = [batch["doc_id"], batch["text_hash"], pa.array(spans, pa.list_(span)), pa.array(values, pa.list_(value))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "spans", "values"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(work, f"doc_id long, text_hash long, spans {SPAN}, values array<struct<start: long, end: long, value: string>>")
+
+
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """``(part, rank)``: all words of the texts, in whatever language, by how common
+    they are. Values in a credential's place don't count, nor do words that occur
+    only once, which may be secrets themselves. Words with about the same count
+    share a rank, the number of words that are as common or more."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
             for text in batch["text"]:
                 counts.update(WORD.findall(CONTEXT.sub(" ", text.as_py() or "").lower()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["part", "times"])
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(work, "part string, times long").groupBy("part").agg(F.sum("times").alias("times"))
+    words = stored(counts.where("times > 1").select("part", F.floor(F.log2("times") * 8).alias("level")), "corpus-words")
+    levels = words.groupBy("level").agg(F.count(F.lit(1)).alias("words"))  # a few hundred rows at most
+    ranks = levels.select("level", F.sum("words").over(Window.orderBy(F.desc("level"))).alias("rank"))
+    return words.join(F.broadcast(ranks), "level").select("part", "rank")
+
 
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(work, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    common = counts.where("times > 1").orderBy(F.desc("times"), "word").limit(most).collect()
-    return {word: at for at, word in reversed(list(enumerate([*words, *(r["word"] for r in common)], 1)))}
+def _parts(values: DataFrame) -> DataFrame:
+    """``(value, part)``: every run of 3 to LONGEST letters in each value, in lower case."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = (
+                (value, run[at : at + size])
+                for value in batch["value"].to_pylist()
+                for run in LETTERS.findall(value.lower())
+                for at in range(len(run) - 2)
+                for size in range(3, min(LONGEST, len(run) - at) + 1)
+            )
+            while some := list(islice(pairs, 50_000)):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in zip(*some)], ["value", "part"])
+
+    return values.mapInArrow(work, "value string, part string").distinct()
+
+
+def hard_values(values: DataFrame, words: DataFrame, common: tuple[str, ...], least_cost: float) -> DataFrame:
+    """The rows of ``values`` (value) that take 10**least_cost guesses or more by
+    words of the corpus (``words``: part, rank) and ``common`` ones."""
+    own = {word: rank for rank, word in reversed(list(enumerate(common, 1)))}
+    known = _parts(values).join(words, "part").groupBy("value").agg(F.collect_list("part").alias("parts"), F.collect_list("rank").alias("ranks"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hard = []
+            for value, parts, ranks in zip(*(batch[c].to_pylist() for c in ("value", "parts", "ranks"))):
+                # The corpus's own words come after the common ones.
+                ranked = {part: rank + len(own) for part, rank in zip(parts or [], ranks or [])} | own
+                hard.append(guess_cost(value, ranked) >= least_cost)
+            yield batch.select(["value"]).filter(pa.array(hard, pa.bool_()))
+
+    return values.join(known, "value", "left").mapInArrow(work, "value string")
 
 
 def scan_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost: float = 9.0) -> DataFrame:
-    """The secrets of every document: ``doc_id`` and ``spans``, an array of
-    ``(kind, start, end)``.
+    """The secrets of every document: ``doc_id``, ``text_hash`` and ``spans``, an
+    array of ``(kind, start, end)`` by start and then kind.
 
     Kinds: ``assign``, a name such as password with a value of 12 characters or
     more; ``access``, a cloud access key id; ``hex``, 16 hexadecimal digits or
     more; ``guess``, any other value in a credential's place that takes
-    10**least_cost guesses or more, where the corpus's own words are known to the
-    guesser (see :func:`word_ranks`). Whole texts are read; null or empty texts
-    have no spans; repeated rows and null ids stay.
+    10**least_cost guesses or more and that no known form covers. Whole texts are
+    read; null or empty texts have no spans; repeated rows and null ids stay.
+
+    The guesser knows ``words`` and all words of the corpus (see
+    :func:`corpus_words`). Only those inside credential values are looked up, by a
+    join, and each different value is priced once.
     """
-    shared = share(docs.sparkSession, word_ranks(docs, words))
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    found = stored(_forms(docs), "known-forms")
+    values = found.select(F.explode("values.value").alias("value")).distinct()
+    hard = stored(hard_values(values, corpus_words(docs), words, least_cost), "hard-values")
+    texts = found.where(F.size("values") > 0).select("text_hash", "values").dropDuplicates(["text_hash"])
+    open_ = texts.select("text_hash", F.inline("values")).join(hard, "value")
+    guesses = open_.groupBy("text_hash").agg(F.collect_list(F.struct(F.lit("guess").alias("kind"), "start", "end")).alias("guesses"))
+    order = {kind: F.lit(n) for n, kind in enumerate(KINDS)}
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared()
-        for batch in batches:
-            spans = [
-                [dict(zip(("kind", "start", "end"), x)) for x in secret_spans(text.as_py() or "", ranks, least_cost)]
-                for text in batch["text"]
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
+    def place(span):
+        return F.struct(span["start"], F.coalesce(*[F.when(span["kind"] == kind, n) for kind, n in order.items()]), span["end"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(work, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    both = F.array_sort(F.concat("spans", "guesses"), lambda a, b: F.when(place(a) < place(b), -1).when(place(a) > place(b), 1).otherwise(0))
+    return found.join(guesses, "text_hash", "left").select("doc_id", "text_hash", F.when(F.col("guesses").isNull(), F.col("spans")).otherwise(both).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, words: tuple[str, ...] = WORDS, least_cost: float = 9.0, mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret that :func:`scan_secrets` finds by ``mark``; spans that
     touch or overlap become one. Rows, other texts and columns stay as they are;
     ``n_chars``, where there is one, follows the new text."""
-    shared = share(docs.sparkSession, word_ranks(docs, words))
+    secrets = scan_secrets(docs, words, least_cost).where(F.size("spans") > 0).dropDuplicates(["text_hash"])
+    secrets = stored(secrets.select(F.col("text_hash").alias("_text_hash"), F.col("spans").alias("_secrets")), "secrets")
     schema = docs.schema
 
-    def clean(text: str | None, ranks: dict[str, int]) -> str | None:
+    def clean(text: str, spans: list[dict]) -> str:
         parts, at = [], 0
-        for _, start, end in secret_spans(text or "", ranks, least_cost):
+        for start, end in ((span["start"], span["end"]) for span in spans):
             if start > at or not parts:
                 parts += [text[at:start], mark]
             at = max(at, end)
-        return "".join([*parts, text[at:]]) if parts else text
+        return "".join([*parts, text[at:]])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared()
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array([clean(x.as_py(), ranks) for x in batch["text"]], batch.schema.field(at).type))
+            texts = [clean(text.as_py(), spans.as_py()) if spans.is_valid else text.as_py() for text, spans in zip(batch["text"], batch["_secrets"])]
+            rows = batch.select(schema.names)
+            yield rows.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
 
-    cleaned = docs.mapInArrow(work, schema)
+    marked = docs.join(secrets, F.xxhash64(docs["text"]) == secrets["_text_hash"], "left").select(*[docs[c] for c in docs.columns], "_secrets")
+    cleaned = marked.mapInArrow(work, schema)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.coalesce(F.char_length("text").cast(schema["n_chars"].dataType), "n_chars"))
