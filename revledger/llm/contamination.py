@@ -16,9 +16,9 @@ from revledger.llm.tables import ascii_lower, share, stored
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Turns every ASCII byte outside 0-9 and a-z into a space.
 SPACES = bytes(c if c > 127 or chr(c) in "0123456789abcdefghijklmnopqrstuvwxyz" else 32 for c in range(256))
-#: Words of test items that are searched for in one pass over the corpus, which
-#: bounds what a pass broadcasts.
-PASS_WORDS = 2_000_000
+#: Windows of test items that are searched for in one pass over the corpus. They
+#: take about 1.1 kB each in every worker, so a pass stays below 500 MB.
+PASS_WINDOWS = 400_000
 POSTINGS = "doc_id long, text_hash long, n_words long, terms array<int>, counts array<int>, positions array<int>"
 MATCHES = "doc_id long, text_hash long, n_words long, hits array<int>, items array<string>, near_items array<string>"
 
@@ -125,7 +125,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 2, pass_words: int = PASS_WORDS) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 2, pass_windows: int = PASS_WINDOWS) -> DataFrame:
     """Where the texts of ``items`` (item_id, text) occur in ``docs`` (doc_id, text).
 
     Returns one row per document: ``doc_id``, ``text_hash``, ``n_words``,
@@ -140,12 +140,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     Positions of the items' words are stored as an inverted index. A window is
     looked up by its rarest word, and the other words' positions, moved by their
     places in the window, are intersected from rare to common. Items of more
-    than ``pass_words`` words in all take several passes, each with its own part
-    of the windows, whose results are joined by document.
+    than ``pass_windows`` windows in all take several passes, each with its own
+    part of them, whose results are joined by document.
     """
     windows = stored(item_windows(items, window).distinct(), "item-windows")
-    total = windows.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
-    passes = -(-total // (pass_words * window)) or 1
+    passes = -(-windows.count() // pass_windows) or 1
     results = []
     for n in range(passes):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == n).collect()

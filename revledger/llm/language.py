@@ -16,7 +16,6 @@ from revledger.llm.tables import share
 STEPS = 64
 #: Windows labelled at a time.
 BATCH = 4096
-LETTER = re.compile(r"[^\W\d_]")
 PLAIN_LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -210,7 +209,7 @@ def fit(docs: DataFrame, per_language: int = 150, windows: int = 8, rounds: int
 
 
 def _has_letter(text: bytes) -> bool:
-    return bool(PLAIN_LETTER.search(text) or LETTER.search(text.decode(errors="replace")))
+    return bool(PLAIN_LETTER.search(text)) or any(map(str.isalpha, set(text.decode(errors="replace"))))
 
 
 def detect_language(docs: DataFrame, model: ByteTagger | None) -> DataFrame:

@@ -80,12 +80,14 @@ class Neighbours:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """The similarity-weighted share of label 1 among each row's nearest neighbours."""
+        """The similarity-weighted share of label 1 among each row's nearest neighbours;
+        among all learned labels for a row that shares no term with any."""
         latent = self._unit(self._unit(self._damp(counts) * self.rarity) @ self.basis)
         cosines = latent @ self.known.T
         near = np.argpartition(-cosines, self.nearest - 1, axis=1)[:, : self.nearest]
         weights = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6) ** 4
-        return (weights * self.labels[near]).sum(axis=1) / weights.sum(axis=1)
+        votes = (weights * self.labels[near]).sum(axis=1) / weights.sum(axis=1)
+        return np.where(np.any(latent, axis=1), votes, self.labels.mean())
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, dimensions: int = 64, nearest: int = 15) -> Neighbours | None:
@@ -129,9 +131,9 @@ def score_quality(docs: DataFrame, model: Neighbours | None) -> DataFrame:
 
     Documents are turned into latent-semantic vectors in blocks and compared
     exactly with all labelled ones, which are broadcast; the nearest vote with
-    weights that grow with their cosine. Null and empty texts are scored like
-    any other; without a model all scores are 0.5. A column of the same name is
-    replaced.
+    weights that grow with their cosine. Null and empty texts resemble nothing, so
+    they get the share of label 1 among all that was learned; without a model all
+    scores are 0.5. A column named ``quality_score`` is replaced.
     """
     docs = docs.drop("quality_score")
     if model is None:
@@ -151,5 +153,6 @@ def score_quality(docs: DataFrame, model: Neighbours | None) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: Neighbours | None, least: float = 0.5) -> DataFrame:
-    """Keep the documents whose score is ``least`` or more, with all their columns."""
+    """Keep the documents whose score is ``least`` or more, with all their columns
+    but ``quality_score``, if they have one."""
     return score_quality(docs, model).where(F.col("quality_score") >= least).select(*[c for c in docs.columns if c != "quality_score"])

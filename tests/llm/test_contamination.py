@@ -46,8 +46,8 @@ def plain(docs, items, size=10):
 def test_equals_brute_force_in_one_or_several_passes(spark):
     docs, items = case()
     bench = spark.createDataFrame([(i, t, 0) for i, t in items], BENCH)
-    for pass_words in (2_000_000, 5):
-        got = find_passages(table(spark, docs), bench, pass_words=pass_words).collect()
+    for pass_windows in (2_000_000, 5):
+        got = find_passages(table(spark, docs), bench, pass_windows=pass_windows).collect()
         assert sorted(((r.doc_id, r.n_words, r.hits, sorted(r["items"])) for r in got), key=str) == plain(docs, items)
         assert [r.near_items for r in got if r.doc_id == 305] == [["0"]]
 

@@ -29,6 +29,8 @@ def test_quality_of_odd_texts(spark, data_dir):
     docs = table(spark, odd_texts())
     assert score_quality(docs, model).where("quality_score between 0 and 1").count() == len(odd_texts())
     assert drop_low_quality(docs, model).schema.names == docs.columns
+    blank = score_quality(docs.where("doc_id < 4"), model).select("quality_score").distinct().collect()
+    assert [r[0] for r in blank] == [pytest.approx(model.labels.mean())]
     empty = docs.limit(0)
     assert score_quality(empty, model).count() == 0
     assert fit_quality(empty, read_table(spark, data_dir, "labels")) is None
@@ -62,7 +64,7 @@ def test_language_of_held_out_and_odd_documents(spark, data_dir):
     model = fit(docs.where("doc_id % 2 = 0"))
     held = detect_language(docs.where("doc_id % 2 = 1"), model).join(docs, "doc_id").toPandas()
     assert (held.lang_pred == held.lang).mean() > 0.95 and held.score.between(0, 1).all()
-    odd = {(r.doc_id, r.lang_pred) for r in detect_language(table(spark, [*odd_texts(), (20, "12 34"), (21, "中")]), model).collect()}
-    assert {(1, "und"), (2, "und"), (3, "und"), (20, "und")} <= odd and (21, "und") not in odd
+    odd = {(r.doc_id, r.lang_pred) for r in detect_language(table(spark, [*odd_texts(), (20, "12 34"), (21, "中"), (22, "½ ² ① Ⅷ")]), model).collect()}
+    assert {(1, "und"), (2, "und"), (3, "und"), (20, "und"), (22, "und")} <= odd and (21, "und") not in odd
     assert fit(docs.limit(0)) is None
     assert detect_language(docs, None).where("lang_pred != 'und'").count() == 0
