@@ -16,11 +16,10 @@ from revledger.llm.tables import stored
 RUN = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SUFFIX = "prefix long, doc long, at int"
-#: Suffixes with equal first words that one task compares; more are looked up by hash.
+#: About how many suffixes with equal first words are compared together.
 GROUP = 1 << 16
-ENTRY = "doc long, doc_id long, at int, after int, before int, suffix binary, lead binary"
-MATCH = "doc long, doc_id long, start int, end int, partner_id long"
-WINDOW = "doc long, doc_id long, start int, end int, window long"
+ENTRY = "doc long, doc_id long, at int, after int, before int, part int, suffix binary, lead binary"
+MATCH = "doc long, doc_id long, start int, end int, partner_id long, window long, settled boolean"
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -73,16 +72,20 @@ def _suffixes(docs: DataFrame, least_words: int) -> DataFrame:
 def _entries(docs: DataFrame, least_words: int) -> DataFrame:
     """The text that follows and precedes each suffix's start, as word hashes;
     the words before run backwards, as far as the first suffix of a passage can
-    lie from its start."""
+    lie from its start. Where suffixes are compared in several parts, documents
+    are dealt to these; ``part`` is -1 for others."""
     lead = least_words - least_words // 2 // RUN * RUN
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, doc_id, text, places in zip(*(batch[c] for c in ("doc", "doc_id", "text", "places"))):
                 hashes = word_hashes(text.as_py())
-                at = np.sort(places.values.to_numpy())
+                at, parts = (places.values.field(c).to_numpy() for c in ("at", "parts"))
+                order = np.argsort(at)
+                at = at[order]
+                part = np.where(parts > 1, np.uint64(doc.as_py() % (1 << 64)) % parts.astype(np.uint64), -1)[order].astype(np.int32)
                 padded = np.concatenate([np.zeros(lead, np.uint32), hashes, np.zeros(least_words, np.uint32)])
-                for some in np.array_split(at, -(-len(at) // 4096)):
+                for some, own_part in zip(*(np.array_split(x, -(-len(at) // 4096)) for x in (at, part))):
                     after = padded[some[:, None] + lead + np.arange(least_words)].astype(">u4")
                     before = padded[some[:, None] + lead - 1 - np.arange(lead)].astype(">u4")
                     yield pa.RecordBatch.from_arrays(
@@ -92,6 +95,7 @@ def _entries(docs: DataFrame, least_words: int) -> DataFrame:
                             pa.array(some.astype(np.int32)),
                             pa.array(np.minimum(len(hashes) - some, least_words).astype(np.int32)),
                             pa.array(np.minimum(some, lead).astype(np.int32)),
+                            pa.array(own_part),
                             *(pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (after, before)),
                         ],
                         [c.split()[0] for c in ENTRY.split(", ")],
@@ -122,14 +126,10 @@ def window_hashes(suffix: np.ndarray, lead: np.ndarray) -> np.ndarray:
     return moved[:, ::-1]
 
 
-def _arrays(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """``doc, at, after, before`` and the words of ``suffix`` and ``lead``, a row for each suffix."""
-    numbers = (table[c].to_numpy() for c in ("doc", "at", "after", "before"))
-    return *numbers, *(np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(len(table), -1) for c in ("suffix", "lead"))
-
-
-def compare_group(table: pa.Table, least_words: int) -> tuple[np.ndarray, ...]:
-    """Rows, starts, ends and partners' rows of the passages that sorted suffixes share.
+def compare_group(table: pa.Table, least_words: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Passages that sorted suffixes share (rows, starts, ends and partners' rows),
+    and windows to look for in other parts (rows, starts, hashes, and whether
+    they are settled).
 
     Each suffix is extended to the right and left along the nearest suffix of
     another document on either side. Suffixes of other documents can stand between
@@ -137,14 +137,19 @@ def compare_group(table: pa.Table, least_words: int) -> tuple[np.ndarray, ...]:
     further away may have are looked up by their hashes. No other document has
     more of a suffix's first words than the nearest ones, which bounds these
     windows. Of suffixes with equal surroundings the first and last stand for
-    those between."""
-    doc, at, after, before, suffix, lead = _arrays(table)
+    those between.
+
+    Where suffixes are compared in several parts, documents of other parts may
+    have any window. One that several documents of this part have is settled, and
+    one row of it is enough for the others."""
+    doc, at, after, before, part = (table[c].to_numpy() for c in ("doc", "at", "after", "before", "part"))
+    suffix, lead = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(len(doc), -1) for c in ("suffix", "lead"))
     rows = np.arange(len(doc))
     new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     run = np.searchsorted(new, rows, "right") - 1
     out = []
     offsets = np.arange(lead.shape[1] + 1)
-    most, found = np.zeros(len(doc), int), np.zeros((len(doc), len(offsets)), bool)
+    most, found = np.where(part < 0, 0, least_words), np.zeros((len(doc), len(offsets)), bool)
     for other in (new[run] - 1, np.r_[new[1:], len(doc)][run]):
         i = rows[(other >= 0) & (other < len(doc))]
         j = other[i]
@@ -156,74 +161,66 @@ def compare_group(table: pa.Table, least_words: int) -> tuple[np.ndarray, ...]:
     same = np.r_[False, (suffix[1:] == suffix[:-1]).all(axis=1) & (lead[1:] == lead[:-1]).all(axis=1), False]
     possible = (offsets <= before[:, None]) & (least_words - offsets <= np.minimum(most, after)[:, None])
     possible[same[:-1] & same[1:] & (found | ~possible).all(axis=1)] = False
-    if not (possible & ~found).any():
-        return tuple(np.concatenate(x) for x in zip(*out))
-    i, offset = np.nonzero(possible)
-    hashes = window_hashes(suffix, lead)[i, offset]
+    i, offset = np.nonzero(possible) if (possible & ~found).any() or (part >= 0).any() else (rows[:0], rows[:0])
+    hashes = window_hashes(suffix, lead)[i, offset] if len(i) else np.empty(0, np.uint64)
     order = np.lexsort((doc[i], hashes))
     i, offset, hashes = i[order], offset[order], hashes[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    first = np.flatnonzero(np.r_[len(i) > 0, hashes[1:] != hashes[:-1]])
     window = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(i)]))
-    low, high = i[first][window], i[np.r_[first[1:], len(i)] - 1][window]
-    shared = (doc[low] != doc[high]) & ~found[i, offset]
+    low, high = i[first][window], i[np.r_[first[1:], len(i)][: len(first)] - 1][window]
+    several, start = doc[low] != doc[high], at[i] - offset
+    open_ = several & ~found[i, offset]
     partner = np.where(doc[i] == doc[low], high, low)
-    out.append(tuple(x[shared] for x in (i, at[i] - offset, at[i] - offset + least_words, partner)))
-    return tuple(np.concatenate(x) for x in zip(*out))
+    out.append(tuple(x[open_] for x in (i, start, start + least_words, partner)))
+    one = np.isin(np.arange(len(i)), first)
+    asked = (part[i] >= 0) & (~several | one)
+    return tuple(np.concatenate(x) for x in zip(*out)), tuple(x[asked] for x in (i, start, hashes.view(np.int64), several))
 
 
 def _matches(entries: DataFrame, least_words: int) -> DataFrame:
-    """Passages of suffixes that are sorted, with all of equal first words in one partition."""
+    """Passages of suffixes that are sorted, with all of a part's equal first words
+    in one partition, and windows to look for in other parts (rows with ``window``)."""
     first_bytes = 4 * (least_words // 2 // RUN * RUN)
+    names = [c.split()[0] for c in MATCH.split(", ")]
+
+    def result(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        (rows, start, end, partner), (places, begin, hashes, settled) = compare_group(table, least_words)
 
-    def result(table: pa.Table) -> pa.RecordBatch:
-        rows, start, end, partner = compare_group(table, least_words)
-        columns = [table[c].take(pa.array(rows)).combine_chunks() for c in ("doc", "doc_id")]
-        columns += [pa.array(start, pa.int32()), pa.array(end, pa.int32()), table["doc_id"].take(pa.array(partner)).combine_chunks()]
-        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in MATCH.split(", ")])
+        def batch(rows: np.ndarray, start: np.ndarray, end: np.ndarray, *more: pa.Array) -> pa.RecordBatch:
+            own = [table[c].take(pa.array(rows)).combine_chunks() for c in ("doc", "doc_id")]
+            return pa.RecordBatch.from_arrays([*own, pa.array(start, pa.int32()), pa.array(end, pa.int32()), *more], names)
+
+        partners = table["doc_id"].take(pa.array(partner)).combine_chunks()
+        yield batch(rows, start, end, partners, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.bool_()))
+        if len(places):
+            yield batch(places, begin, begin + least_words, pa.nulls(len(places), pa.int64()), pa.array(hashes), pa.array(settled))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held, last = [], None
         for batch in batches:
-            starts = [suffix.as_py()[:first_bytes] for suffix in batch["suffix"]]
-            cut = next((n for n in range(len(starts) - 1, 0, -1) if starts[n] != starts[n - 1]), 0)
-            if not cut and held and len(starts) and held[-1]["suffix"][-1].as_py()[:first_bytes] != starts[0]:
-                yield result(pa.Table.from_batches(held))
-                held = []
-            elif cut:
-                yield result(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            keys = [(part, suffix.as_py()[:first_bytes]) for part, suffix in zip(batch["part"].to_pylist(), batch["suffix"])]
+            cut = next((n for n in range(len(keys) - 1, -1, -1) if keys[n] != (keys[n - 1] if n else last)), None)
+            if cut is not None:  # all groups before the last one are complete
+                complete = [*held, batch.slice(0, cut)]
+                if sum(map(len, complete)):
+                    yield from result(pa.Table.from_batches(complete))
                 held = []
-            if len(batch):
-                held.append(batch.slice(cut))
+            if keys:
+                held.append(batch.slice(cut or 0))
+                last = keys[-1]
         if held:
-            yield result(pa.Table.from_batches(held))
+            yield from result(pa.Table.from_batches(held))
 
     return entries.mapInArrow(work, MATCH)
 
 
-def _windows(entries: DataFrame, least_words: int) -> DataFrame:
-    """All windows of ``least_words`` round the suffixes, with their hashes."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            _, at, after, before, suffix, lead = _arrays(table)
-            offsets = np.arange(lead.shape[1] + 1)
-            i, offset = np.nonzero((offsets <= before[:, None]) & (least_words - offsets <= after[:, None]))
-            start = (at[i] - offset).astype(np.int32)
-            hashes = window_hashes(suffix, lead)[i, offset].view(np.int64)
-            columns = [batch[c].take(pa.array(i)) for c in ("doc", "doc_id")] + [pa.array(x) for x in (start, start + np.int32(least_words), hashes)]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in WINDOW.split(", ")])
-
-    return entries.mapInArrow(work, WINDOW)
-
-
-def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows that several documents have."""
+def _across_parts(windows: DataFrame) -> DataFrame:
+    """Spans of the windows that documents of several parts have and that are not settled."""
     first, last = F.min("doc").alias("a"), F.max("doc").alias("b")
     ids = F.min_by("doc_id", "doc").alias("a_id"), F.max_by("doc_id", "doc").alias("b_id")
-    shared = stored(windows.groupBy("window").agg(first, last, *ids).where("a != b"), "shared-windows")
+    shared = windows.groupBy("window").agg(first, last, *ids, F.min("settled").alias("all_settled")).where("a != b and not all_settled")
     partner = F.when(F.col("doc") == F.col("a"), F.col("b_id")).otherwise(F.col("a_id")).alias("partner_id")
-    return windows.join(shared, "window").select("doc", "doc_id", "start", "end", partner)
+    return windows.where("not settled").join(shared, "window").select("doc", "doc_id", "start", "end", partner)
 
 
 def shared_passages(docs: DataFrame, least_words: int = 50, group: int = GROUP) -> DataFrame:
@@ -241,25 +238,22 @@ def shared_passages(docs: DataFrame, least_words: int = 50, group: int = GROUP)
     dropped early. The rest are sorted with the text that follows and precedes
     them, and neighbours are extended in both directions (see
     :func:`compare_group`). Suffixes that share a passage have their first words in
-    common, so one task compares all that do; where these are more than ``group``,
-    the passages round them are found by their hashes alone, over all tasks.
+    common, so they are compared in one task; more than ``group`` of them are dealt
+    to several parts, whose open windows are then compared by their hashes.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     suffixes = stored(_suffixes(keyed, least_words), "suffixes")
     # Stored, so that the join with them has shuffles of its own, of which Spark can split a hot one.
     repeated = suffixes.groupBy("prefix").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count(F.lit(1)).alias("times"))
-    repeated = stored(repeated.where("a != b").select("prefix", (F.col("times") > group).alias("many")), "repeated")
-
-    def entries(prefixes: DataFrame) -> DataFrame:
-        places = suffixes.join(prefixes.select("prefix"), "prefix").groupBy("doc").agg(F.collect_set("at").alias("places"))
-        return _entries(keyed.join(places, "doc").select("doc", "doc_id", "text", "places"), least_words)
-
+    repeated = stored(repeated.where("a != b").select("prefix", F.ceil(F.col("times") / group).cast("int").alias("parts")), "repeated")
+    places = suffixes.join(repeated, "prefix").groupBy("doc").agg(F.collect_set(F.struct("at", "parts")).alias("places"))
+    entries = _entries(keyed.join(places, "doc").select("doc", "doc_id", "text", "places"), least_words)
     first_words = F.substring("suffix", 1, 4 * (least_words // 2 // RUN * RUN))
-    spread = entries(repeated.where("not many")).repartition(first_words).sortWithinPartitions("suffix", "lead", "doc_id", "doc", "at")
-    found = _matches(spread, least_words)
-    if not repeated.where("many").isEmpty():
-        found = found.union(_shared_windows(stored(_windows(entries(repeated.where("many")), least_words), "windows")))
-    spans = found.groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
+    spread = entries.repartition("part", first_words).sortWithinPartitions("part", "suffix", "lead", "doc_id", "doc", "at")
+    found = stored(_matches(spread, least_words), "matches")
+    names = ["doc", "doc_id", "start", "end", "partner_id"]
+    spans = found.where("window is null").select(*names).union(_across_parts(found.where("window is not null")))
+    spans = spans.groupBy("doc", "doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "partner_id"))).alias("spans"))
     return spans.select("doc_id", F.inline(_merged(F.col("spans"))))
 
 

@@ -26,7 +26,7 @@ def test_passages_equal_comparing_all_windows(spark):
     docs += [(710 + n, " ".join((["same"] * 60 + ["other"]) * (n + 2))) for n in range(3)]
     expected = plain(docs, 50)
     assert not expected.keys() & {600, 601, 9}
-    for group in (1 << 16, 2):  # compared by one task; looked up by hash
+    for group in (1 << 16, 2):  # compared together; in several parts
         covered = {}
         for r in shared_passages(table(spark, docs), group=group).collect():
             assert r.partner_id != r.doc_id
