@@ -109,28 +109,47 @@ def _known(templates: dict[str, list[str]], least: float) -> list[dict]:
 
 
 def _apart(runs: Column) -> Column:
-    """Of runs in order of their start, the best among those that overlap."""
-
-    def add(done: Column, run: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        free = F.coalesce(last["start"] + last["size"] < run["start"], F.lit(True))
-        return F.when(free, F.concat(done, F.array(run))).when(run["gain"] > last["gain"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(run))).otherwise(done)
-
-    return F.aggregate(runs, F.array().cast(f"array<{RUN}>"), add)
+    """The runs without overlap that have the greatest gain in all. ``runs`` are in
+    order of their end; each adds the best choice among itself and those before."""
+    choice = f"struct<end:int,gain:double,runs:array<{RUN}>>"
+    none = F.lit(None).cast(choice)
+
+    def add(choices: Column, run: Column) -> Column:
+        last = F.try_element_at(choices, F.lit(-1))
+        before = F.size(F.filter(choices, lambda c: c["end"] < run["start"]))
+        free = F.when(before > 0, F.get(choices, before - 1)).otherwise(none)
+        gain = F.coalesce(free["gain"], F.lit(0.0)) + run["gain"] + 1e-6  # a run that just scores enough gains nothing else
+        end = (run["start"] + run["size"]).alias("end")
+        chosen = F.concat(F.coalesce(free["runs"], F.array().cast(f"array<{RUN}>")), F.array(run))
+        taken = F.struct(end, gain.alias("gain"), chosen.alias("runs")).cast(choice)
+        left = F.struct(end, last["gain"].alias("gain"), last["runs"].alias("runs")).cast(choice)
+        return F.concat(choices, F.array(F.when(F.coalesce(last["gain"] >= gain, F.lit(False)), left).otherwise(taken)))
+
+    best = F.aggregate(runs, F.array().cast(f"array<{choice}>"), add, lambda choices: F.try_element_at(choices, F.lit(-1))["runs"])
+    return F.coalesce(best, F.array().cast(f"array<{RUN}>"))
 
 
 def _runs(pairs: Column, template: Column, least: float) -> Column:
-    """The runs of ``pairs`` that are like the template, none of which overlap."""
+    """For each start the run of ``pairs`` that is most like the template, if it is
+    enough. Lengths are compared in steps, and all between those next to the best."""
 
     def compare(start: Column, size: Column) -> Column:
         common = F.size(F.array_intersect(F.slice(pairs, start, size), template["pairs"]))
         total = size + template["n"]
         return F.struct(start.alias("start"), size.alias("size"), (common * 2 - total * least).alias("gain"), (common * 2 / total).alias("score"), template["license"].alias("license")).cast(RUN)
 
+    def best(start: Column, sizes: Column) -> Column:
+        runs = F.transform(F.filter(sizes, lambda size: start + size - 1 <= F.size(pairs)), lambda size: compare(start, size))
+        return F.array_max(F.transform(runs, lambda run: F.struct(run["gain"].alias("gain"), run.alias("run"))))["run"]
+
+    def near(size: Column) -> Column:
+        step = F.greatest(F.floor(template["n"] / 8).cast("int"), F.lit(1))
+        return F.sequence(F.greatest(size - step + 1, F.lit(1)), size + step - 1)
+
     starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda at: F.array_contains(template["pairs"], F.get(pairs, at - 1)))
-    fitting = lambda at: F.filter(template["sizes"], lambda size: at + size - 1 <= F.size(pairs))
-    best = F.transform(starts, lambda at: F.array_max(F.transform(fitting(at), lambda size: F.struct(compare(at, size)["gain"].alias("gain"), compare(at, size).alias("run")))))
-    return _apart(F.transform(F.filter(best, lambda x: x["run"]["score"] >= least), lambda x: x["run"]))
+    # Half a step away from the right length a run scores at most an eighth less.
+    likely = F.filter(F.transform(starts, lambda at: best(at, template["sizes"])), lambda run: run["score"] >= least * 7 / 8)
+    return F.filter(F.transform(likely, lambda run: best(run["start"], near(run["size"]))), lambda run: run["score"] >= least)
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
@@ -140,8 +159,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     Runs may begin at any word, within a line or across lines, and have about the
     template's size. The score is the Dice coefficient of word pairs: twice the
     number of different pairs that both have, by the number of all pairs of both.
-    It is ``least`` or more. Of runs that overlap, the one counts that has most
-    pairs in common beyond those it needs. Equal notices of a document count
+    It is ``least`` or more. Of runs that overlap, those count that together have
+    most pairs in common beyond those they need. Equal notices of a document count
     once, and ``part`` is the number of the first one's first word. A whole
     licence text gives a row for each of its sections.
 
@@ -158,7 +177,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     likely = F.filter(F.from_json(F.lit(json.dumps(known)), schema), lambda t: F.size(F.array_intersect(t["pairs"], F.col("own"))) >= t["need"])
     rows = rows.select("doc_id", "text", "pairs", _once(likely).alias("likely")).where(F.size("likely") > 0)
     runs = F.flatten(F.transform("likely", lambda t: _runs(F.col("pairs"), t, least)))
-    rows = rows.select("doc_id", "text", _once(_apart(F.array_sort(runs))).alias("runs")).where(F.size("runs") > 0)
+    by_end = F.transform(F.array_sort(F.transform(runs, lambda r: F.struct((r["start"] + r["size"]).alias("end"), r.alias("run")))), lambda x: x["run"])
+    rows = rows.select("doc_id", "text", _once(by_end).alias("runs")).select("doc_id", "text", _once(_apart(F.col("runs"))).alias("runs")).where(F.size("runs") > 0)
     words = F.filter(F.split("text", BEFORE_WORD), lambda word: normalised(word) != "")
     rows = rows.select("doc_id", "runs", _once(words).alias("words"))
     notices = F.transform("runs", lambda r: F.btrim(F.array_join(F.slice("words", r["start"], r["size"] + 1), ""), F.lit(" \t\r\n")))

@@ -49,3 +49,11 @@ def test_wrapped_embedded_and_whole_licences(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(1, "mit"), (2, "mit"), (3, "gpl-3.0"), (4, "mit"), (5, "apache-2.0")}
     assert [r.notice for r in rows if r.doc_id == 4] == ["Released under the MIT License."]
     assert sum(len(r.notice.split()) for r in rows if r.doc_id == 5) > 0.95 * len(docs[4][1].split())
+
+
+def test_neighbouring_notices_are_both_found(spark):
+    loose = "This work is licensed under a Creative Commons Attribution International License."
+    exact = TEMPLATES["cc-by-4.0"][1]
+    rows = scan_licenses(table(spark, [(1, loose), (2, f"{loose} {exact}"), (3, f"{exact} {loose} {exact}")])).collect()
+    # Equal notices of a document count once.
+    assert sorted((r.doc_id, r.notice) for r in rows) == [(1, loose), (2, exact), (2, loose), (3, exact), (3, loose)]
