@@ -1,7 +1,9 @@
 import math
 import random
 
-from revledger.llm.topk import top_k
+import numpy as np
+
+from revledger.llm.topk import LOWEST, Queries, search, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 
@@ -50,3 +52,21 @@ def test_rows_of_one_id_are_all_candidates_and_queries(spark):
             found = sorted((-int(sum(x * y for x, y in zip(a, b)) * 1024**2), i) for m, (i, b) in enumerate(rows) if m != n)
             expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(found[:3], 1)]
     assert sorted(map(tuple, top_k(docs, docs.where("vec_id = 0"), k=3).collect())) == sorted(expected)
+
+
+def test_parts_of_queries_and_vectors_of_many_sizes(spark):
+    draw = random.Random(6)
+    rows = [(i, [draw.gauss(0, 1) * 2.0 ** draw.randint(-8, 3) for _ in range(6)]) for i in range(3000)]
+    table = spark.createDataFrame([(i, v, 0, "x") for i, v in rows], SCHEMA)
+    rows = [(r.vec_id, r.embedding) for r in table.collect()]
+    got = top_k(table, table.where("vec_id % 100 = 0"), k=5, part_values=50)
+    assert {tuple(r) for r in got.collect()} == plain(rows, range(0, 3000, 100), 5)
+
+
+def test_blocks_too_short_for_a_cutoff_are_skipped():
+    queries = Queries(np.array([1, 2]), np.array([1, 2]), np.array([[3, 0, 0, 4], [1, 0, 0, 0]]), np.array([100, LOWEST]))
+    found = list(search(queries, np.array([7, 8]), np.array([7, 8]), np.array([[9, 0, 0, 9], [5, 0, 0, 5]]), k=2))
+    assert [x.tolist() for x in found[0]] == [[1, 1], [7, 8], [9, 5]] and len(found) == 1
+    assert queries.cutoffs.tolist() == [100, 5]
+    assert list(search(queries, np.array([7]), np.array([7]), np.array([[4, 0, 0, 4]]), k=2)) == []
+    assert 4.9 < queries.least_size() <= 5
