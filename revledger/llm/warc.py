@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm.tables import new_folder, stored
@@ -21,6 +21,18 @@ INDEX = "file string, offset long, length long, url string, payload_digest strin
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 #: Records nearer to each other than this are read in one go, up to READ bytes.
 GAP, READ = 1 << 16, 1 << 23
+#: Names that Spark's file systems have and Arrow's know otherwise.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def address(spark: SparkSession, folder: str) -> str:
+    """The full address of ``folder`` as tasks open it. Spark's file system settings
+    complete a path without a scheme, so it means the same place as in Spark."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.toUri().getScheme() is None:
+        path = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    scheme, _, rest = path.toUri().toString().partition(":")
+    return f"{SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
@@ -55,10 +67,18 @@ def parse(data: bytes) -> tuple[int | None, str | None, str, int | None, str, by
     return number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, number(fields.get("WARC-Refers-To")), fields["WARC-Payload-Digest"][5:], payload
 
 
+def repeated(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """A stored table of the keys that occur more than once, with an aggregate.
+
+    Joins with it need no grouping of their own, so Spark broadcasts it where it
+    is small and else splits a key that holds very many rows."""
+    return stored(rows.groupBy(key).agg(value, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), f"repeated-{key}")
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html) as compressed WARC files into
-    ``folder``, a path or address that all executors reach, and return the
-    index: file, offset, length, URL and digest of every record.
+    ``folder``, a path or address that all executors reach (see :func:`address`),
+    and return the index: file, offset, length, URL and digest of every record.
 
     The payload is the html in UTF-8; null counts as empty. Of equal payloads of
     ``min_bytes`` or more, the smallest page_id is written as response and the
@@ -68,9 +88,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha1(html).alias("digest"))
-    first = rows.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
+    first = repeated(rows.where(F.octet_length("html") >= min_bytes), "digest", F.min("page_id").alias("first"))
     refers_to = F.when(F.col("first").eqNullSafe(F.col("page_id")), None).otherwise(F.col("first"))
     rows = rows.join(first, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
+    folder = address(pages.sparkSession, folder)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(folder)
@@ -102,6 +123,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Index rows are dealt out and sorted by file and offset, and neighbouring
     byte ranges are read in one go.
     """
+    folder = address(index.sparkSession, folder)
     spans = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -135,7 +157,6 @@ def archive_round_trip(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     record_type, refers_to``. A revisit has the size of the payload that it
     refers to."""
     folder = new_folder(pages.sparkSession, "warc")
-    folder = folder if ":" in folder else f"file://{folder}"
     index = write_archives(pages, folder, min_bytes)
     read = stored(
         read_records(index, folder).select(
@@ -143,7 +164,7 @@ def archive_round_trip(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         ),
         "warc-records",
     )
-    sizes = read.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("own_bytes").alias("full_bytes"))
+    sizes = repeated(read, "payload_digest", F.max("own_bytes").alias("full_bytes"))
     return read.join(sizes, "payload_digest", "left").select(
         "page_id", F.coalesce("own_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
