@@ -21,6 +21,8 @@ INDEX = "file string, offset long, length long, url string, payload_digest strin
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 #: Records nearer to each other than this are read in one go, up to READ bytes.
 GAP, READ = 1 << 16, 1 << 23
+#: Compressed bytes of records that one task reads, about.
+TASK = 1 << 25
 #: Names that Spark's file systems have and Arrow's know otherwise.
 SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -121,10 +123,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     revisit has no payload).
 
     Index rows are dealt out and sorted by file and offset, and neighbouring
-    byte ranges are read in one go.
+    byte ranges are read in one go. The records' sizes set the number of tasks,
+    since index rows say little about it.
     """
     folder = address(index.sparkSession, folder)
-    spans = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = index.agg(F.ceil(F.coalesce(F.sum("length"), F.lit(0)) / TASK)).first()[0]
+    spans = index.select("file", "offset", "length").repartitionByRange(max(1, int(tasks)), "file", "offset").sortWithinPartitions("file", "offset")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         file, run = None, []
