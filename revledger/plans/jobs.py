@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.operators import approx, cohorts, csv_ledger, customers, history, identity, models, movements, quality, reports, retention, staging
+from revledger.operators import approx, cohorts, concentration, csv_ledger, customers, history, identity, models, movements, quality, reports, retention, staging
 from revledger.sources.billing import billing_constraint_violations, ingest_billing_events, read_billing_events
 from revledger.sources.csv_lines import parse_billing_csv_lines
 from revledger.sources.export import export_csv, read_exported_csv, register_views
@@ -485,6 +485,10 @@ def top_customers_by_mrr_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.top_customers_by_mrr(_inputs(spark, data_dir).events)
 
 
+def revenue_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concentration.revenue_concentration(_inputs(spark, data_dir).events)
+
+
 def plan_mix_steady_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     events = replace_table(i.events, i.out("steady_state", "events"))
