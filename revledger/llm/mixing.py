@@ -84,7 +84,8 @@ def mix_sources(
     Adds to every row of ``docs`` (``doc_id``, ``text``, ``source`` and any
     others): ``size`` in words, ``source_size``, the source's ``target``,
     ``taken`` (words that the run takes from the document, repeats counted) and
-    ``positions``, the points of the run from 0 to 1 at which it is read. The
+    ``positions``, the points of the run from 0 to 1 at which it is read. Columns
+    of ``docs`` with these names are replaced. The
     rows are range-sorted by their first position; documents that aren't read
     come last. See :func:`source_targets` for the weights.
 
