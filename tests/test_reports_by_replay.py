@@ -157,3 +157,16 @@ def test_churn_cube_holds_every_subtotal(spark):
         expected |= {(contract, level, len(x), sum(x), share(sum(x), len(x))) for contract, x in groups.items()}
     cube = reports.snapshot_churn_cube(snapshot_df(spark, rows)).drop("internet_service", "payment_method")
     assert set(rows_of(cube)) == expected and cube.count() == len(expected)
+
+
+def test_months_between_churn_and_return(spark):
+    moves = [
+        ("A", "churn", "2020-01-31"), ("A", "reactivation", "2020-02-29"),  # a day short of a month
+        ("A", "churn", "2020-03-10"), ("A", "churn", "2020-04-10"), ("A", "reactivation", "2020-06-10"), ("A", "reactivation", "2020-06-10"),
+        ("B", "reactivation", "2020-01-05"), ("B", "churn", "2020-01-06"),  # returned before any churn
+        ("C", "churn", "2020-05-05"), ("C", "reactivation", "2020-05-05"),
+    ]
+    rows = [dict(customer_id=c, mrr_type=kind, start_date=dt.date.fromisoformat(day), data_source="stripe") for c, kind, day in moves]
+    rows += [dict(rows[0], data_source="telco"), dict(rows[1], data_source="telco")]
+    ledger = spark.createDataFrame([tuple(r.get(f.name) for f in LEDGER_SCHEMA) for r in rows], LEDGER_SCHEMA)
+    assert rows_of(reports.reactivation_timing(ledger)) == [(None, 1, 1), (0, 2, 2), (2, 2, 1)]
