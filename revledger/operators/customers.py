@@ -29,7 +29,7 @@ from revledger.operators.cohorts import customer_cohorts
 from revledger.operators.staging import classify_billing_events, movement_delta
 
 
-def _state_after(status: str = "status", amount: str = "mrr_amount") -> F.Column:
+def state_after(status: str = "status", amount: str = "mrr_amount") -> F.Column:
     """MRR after an event: 0 on a cancellation, else its amount."""
     return F.when(norm(status) == "cancelled", F.lit(0).cast(MONEY)).otherwise(F.col(amount)).cast(MONEY)
 
@@ -52,7 +52,7 @@ def state_after_last(customers: DataFrame) -> DataFrame:
         F.col("last.subscription_id").alias("last_subscription_id"),
         F.col("last.start_date").alias("last_event_date"),
         F.col("last.status").alias("last_status"),
-        _state_after("last.status", "last.mrr_amount").alias("current_mrr"),
+        state_after("last.status", "last.mrr_amount").alias("current_mrr"),
     ).select("*", (F.col("current_mrr") > 0).alias("is_active"))
 
 
@@ -78,29 +78,47 @@ def corrected_open_mrr(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def customer_month_states(events: DataFrame, until: DataFrame | None = None) -> DataFrame:
-    """Month-end state of every customer for every month from its first event
-    month through the last month of the log, or the one month that ``until``
-    holds: (customer_id, month, mrr, plan_name), where plan_name is that of the
-    event that set the state. Months at 0 are kept here."""
+def customer_state_spans(events: DataFrame, until: DataFrame | None = None) -> DataFrame:
+    """Runs of months with one month-end state: (customer_id, month, upto, mrr,
+    plan_name, previous_mrr, previous_plan), one for each month with events of a
+    customer, through the month before its next one.
+
+    They cover every month from a customer's first event month through the last
+    month of the log, or the one month that ``until`` holds; plan_name is that of
+    the event that set the state, and the previous columns are the state before.
+    What can be summed over customers should be before months are spread out, since
+    there are many times more months than runs."""
     per_month = events.groupBy("customer_id", month_start("start_date").alias("month")).agg(
-        F.max(F.struct("start_date", "subscription_id", _state_after().alias("mrr"), "plan_name")).alias("_last")
+        F.max(F.struct("start_date", "subscription_id", state_after().alias("mrr"), "plan_name")).alias("_last")
     )
     end = events.agg(month_start(F.max("start_date")).alias("_end")) if until is None else until
-    nxt = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
-    upto = F.coalesce(F.add_months(nxt, -1), F.col("_end"))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
     return (
-        per_month.select("*", end.scalar().alias("_end"))
-        .select("customer_id", "month", "_last", upto.alias("_upto"))
+        per_month.select("*", F.lead("month").over(by_month).alias("_next"), F.lag("_last").over(by_month).alias("_before"), end.scalar().alias("_end"))
         .select(
             "customer_id",
-            F.explode(F.sequence("month", "_upto", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+            "month",
+            F.coalesce(F.add_months("_next", -1), "_end").alias("upto"),
             F.col("_last.mrr").alias("mrr"),
             F.col("_last.plan_name").alias("plan_name"),
+            F.col("_before.mrr").alias("previous_mrr"),
+            F.col("_before.plan_name").alias("previous_plan"),
         )
     )
 
 
+def each_month(spans: DataFrame) -> DataFrame:
+    """Repeat each row, which holds from ``month`` through ``upto``, for every month of these."""
+    return spans.withColumn("month", F.explode(F.sequence("month", "upto", F.expr("INTERVAL 1 MONTH")))).drop("upto")
+
+
+def customer_month_states(events: DataFrame, until: DataFrame | None = None) -> DataFrame:
+    """Month-end state of every customer for every month of its
+    :func:`customer_state_spans`: (customer_id, month, mrr, plan_name). Months at 0
+    are kept here."""
+    return each_month(customer_state_spans(events, until)).select("customer_id", "month", "mrr", "plan_name")
+
+
 def customer_month_mrr(events: DataFrame) -> DataFrame:
     """Month-end MRR of every billing customer for every month it pays,
     carried forward through months without events; months at 0 omitted."""
@@ -117,48 +135,27 @@ def active_base_revenue_retention(events: DataFrame) -> DataFrame:
     paying) over their MRR at the start gives NRR; capping each customer at
     its starting MRR gives GRR. Customers who sign up or come back during m
     are not in its base. One row per month, through the log's last month,
-    that has a paying base. The pairing step holds at most two rows per
-    (customer, month), so it stays balanced whatever a customer's share of
-    the events.
+    that has a paying base. Runs of months with one state are added up before
+    they are spread over months, so no task holds a customer's months.
     """
-    # One pass over the dense month-end states: each (customer, month) row is
-    # the end of its own month and, when paying, the start of the next. The
-    # states run through the log's last month, so a start with no end row is
-    # the month after the log and drops out.
-    states = customer_month_states(events)
-    as_end = F.struct(
-        F.col("month"),
-        F.lit(None).cast(MONEY).alias("start_mrr"),
-        F.col("mrr").alias("end_mrr"),
-        F.lit(True).alias("has_end"),
-    )
-    as_start = F.struct(
-        F.add_months("month", 1).alias("month"),
-        F.col("mrr").alias("start_mrr"),
-        F.lit(None).cast(MONEY).alias("end_mrr"),
-        F.lit(False).alias("has_end"),
-    )
-    sides = states.select(
-        "customer_id", F.inline(F.when(F.col("mrr") > 0, F.array(as_end, as_start)).otherwise(F.array(as_end)))
-    )
-    paired = (
-        sides.groupBy("customer_id", "month")
-        .agg(
-            F.max("start_mrr").alias("start_mrr"),
-            F.max("end_mrr").alias("end_mrr"),
-            F.max("has_end").alias("has_end"),
-        )
-        .filter(F.col("start_mrr").isNotNull() & F.col("has_end"))
-    )
+    spans = customer_state_spans(events)
+    # A run's first month starts with the state before it, the others with its own.
+    first = F.struct("month", F.col("month").alias("upto"), F.col("previous_mrr").alias("start_mrr"))
+    rest = F.struct(F.add_months("month", 1).alias("month"), "upto", F.col("mrr").alias("start_mrr"))
+    pairs = spans.select(F.col("mrr").alias("end_mrr"), F.inline(F.array(first, rest))).where("start_mrr > 0 and month <= upto")
     zero = F.lit(0).cast(MONEY_SUM)
     end_mrr = F.coalesce(F.col("end_mrr").cast(MONEY_SUM), zero)
-    per_month = paired.groupBy("month").agg(
+    sums = pairs.groupBy("month", "upto").agg(
         F.count(F.lit(1)).alias("customers_at_start"),
         F.count_if(F.col("end_mrr") > 0).alias("customers_retained"),
         money_sum("start_mrr").alias("starting_mrr"),
         money_sum(end_mrr).alias("ending_mrr"),
         money_sum(F.least(F.col("start_mrr").cast(MONEY_SUM), F.greatest(end_mrr, zero))).alias("retained_mrr"),
     )
+    per_month = each_month(sums).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("customers_at_start", "customers_retained")],
+        *[money_sum(c).alias(c) for c in ("starting_mrr", "ending_mrr", "retained_mrr")],
+    )
     return per_month.select(
         "month",
         "customers_at_start",
@@ -185,7 +182,7 @@ def ledger_state_gaps(events: DataFrame) -> DataFrame:
     rows = events.select(
         "customer_id",
         month_start("start_date").alias("month"),
-        F.struct("start_date", "subscription_id", _state_after().alias("mrr")).alias("event"),
+        F.struct("start_date", "subscription_id", state_after().alias("mrr")).alias("event"),
         F.coalesce(movement_delta(), F.lit(0)).cast(MONEY).alias("moved"),
     )
     before = F.lag("event.mrr").over(Window.partitionBy("customer_id", "month").orderBy("event"))
@@ -222,7 +219,7 @@ def _billing_stays(events: DataFrame) -> DataFrame:
     """Runs of months that a billing customer starts as a paying one: ``first,
     last, left``, the last being True when it cancels in the run's last month."""
     months = events.groupBy("customer_id", month_start("start_date").alias("month")).agg(
-        F.max(F.struct("start_date", "subscription_id", _state_after().alias("mrr"))).alias("_last"),
+        F.max(F.struct("start_date", "subscription_id", state_after().alias("mrr"))).alias("_last"),
         F.max(F.coalesce(norm("status") == "cancelled", F.lit(False))).alias("_cancels"),
     )
     by_month = Window.partitionBy("customer_id").orderBy("month")
@@ -276,11 +273,8 @@ def _calendar(events: DataFrame) -> DataFrame:
 
 def active_customers_by_month(events: DataFrame) -> DataFrame:
     """Paying customers and closing MRR at each month end, on a full calendar."""
-    per_month = (
-        customer_month_mrr(events)
-        .groupBy("month")
-        .agg(F.count_if(F.col("mrr") > 0).alias("active_customers"), money_sum("mrr").alias("closing_mrr"))
-    )
+    sums = customer_state_spans(events).groupBy("month", "upto").agg(F.count_if(F.col("mrr") > 0).alias("active_customers"), F.sum("mrr").alias("closing_mrr"))
+    per_month = each_month(sums).groupBy("month").agg(F.sum("active_customers").alias("active_customers"), money_sum("closing_mrr").alias("closing_mrr"))
     return (
         _calendar(events)
         .join(per_month, "month", "left")
