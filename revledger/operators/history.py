@@ -41,14 +41,14 @@ def _with_end(events: DataFrame) -> DataFrame:
     return subscription_periods(events).select("*", F.coalesce("valid_to", end).alias("last_day"))
 
 
-def _priced_days(events: DataFrame) -> DataFrame:
-    """Each subscription period by calendar month: ``customer_id, plan_name, month,
-    days`` and ``earned``, its price times these days. A month's days share one
+def _priced_days(periods: DataFrame, *keep: str) -> DataFrame:
+    """Each subscription period by calendar month: ``month, days`` and ``earned``, its
+    price times these days, after the columns ``keep``. A month's days share one
     divisor, by which sums over a month are divided in the end."""
     months = F.explode(F.sequence(month_start("valid_from"), month_start("last_day"), F.expr("INTERVAL 1 MONTH")))
     days = F.date_diff(F.least("last_day", F.last_day("month")), F.greatest("valid_from", "month")) + 1
-    spread = _with_end(events).select("customer_id", "plan_name", "mrr", "valid_from", "last_day", months.alias("month")).withColumn("days", days)
-    return spread.select("customer_id", "plan_name", "month", "days", (F.col("mrr") * F.col("days")).alias("earned"))
+    spread = periods.select(*keep, "mrr", "valid_from", "last_day", months.alias("month")).withColumn("days", days)
+    return spread.select(*keep, "month", "days", (F.col("mrr") * F.col("days")).alias("earned"))
 
 
 def earned_revenue_by_month(events: DataFrame) -> DataFrame:
@@ -59,11 +59,16 @@ def earned_revenue_by_month(events: DataFrame) -> DataFrame:
     that month; open periods run to the end of the log's last month. A month's
     days share one divisor, so prices times days are added exactly and divided
     and rounded once.
+
+    A customer's periods don't overlap, so it was counted for a plan and month
+    already exactly when its period of that plan before ended in this month.
     """
-    per_customer = _priced_days(events).groupBy("month", "plan_name", "customer_id").agg(F.sum("days").alias("days"), F.sum("earned").alias("earned"))
+    before = F.lag("last_day").over(Window.partitionBy("customer_id", "plan_name").orderBy("valid_from"))
+    periods = _with_end(events).withColumn("counted", month_start(before))
     return (
-        per_customer.groupBy("month", "plan_name")
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("days").alias("customer_days"), F.sum("earned").alias("earned"))
+        _priced_days(periods, "plan_name", "counted")
+        .groupBy("month", "plan_name")
+        .agg(F.count_if(~F.col("month").eqNullSafe(F.col("counted"))).alias("customers"), F.sum("days").cast("bigint").alias("customer_days"), F.sum("earned").alias("earned"))
         .select("month", "plan_name", "customers", "customer_days", round_ratio("earned", F.dayofmonth(F.last_day("month")), 2).alias("earned_revenue"))
         .orderBy("month", "plan_name")
     )
@@ -122,7 +127,7 @@ def cohort_lifetime_revenue(events: DataFrame) -> DataFrame:
     """
     cohorts = customer_cohorts(classify_billing_events(events))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per_customer = _priced_days(events).groupBy("customer_id", "month").agg(F.sum("earned").alias("earned"))
+    per_customer = _priced_days(_with_end(events), "customer_id").groupBy("customer_id", "month").agg(F.sum("earned").alias("earned"))
     earned = per_customer.join(cohorts, "customer_id").groupBy("cohort_month", "month").agg(F.sum("earned").alias("earned"))
     end = events.agg(month_start(F.max("start_date")).alias("end")).scalar()
     grid = sizes.select("*", end.alias("_end")).select(
