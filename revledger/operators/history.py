@@ -127,8 +127,9 @@ def cohort_lifetime_revenue(events: DataFrame) -> DataFrame:
     """
     cohorts = customer_cohorts(classify_billing_events(events))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per_customer = _priced_days(_with_end(events), "customer_id").groupBy("customer_id", "month").agg(F.sum("earned").alias("earned"))
-    earned = per_customer.join(cohorts, "customer_id").groupBy("cohort_month", "month").agg(F.sum("earned").alias("earned"))
+    # Joined before periods are spread over months, of which there are many more.
+    periods = _with_end(events).join(cohorts, "customer_id")
+    earned = _priced_days(periods, "cohort_month").groupBy("cohort_month", "month").agg(F.sum("earned").alias("earned"))
     end = events.agg(month_start(F.max("start_date")).alias("end")).scalar()
     grid = sizes.select("*", end.alias("_end")).select(
         "cohort_month", "cohort_size", F.explode(F.sequence("cohort_month", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month")

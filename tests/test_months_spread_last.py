@@ -11,6 +11,7 @@ from revledger.schemas import BILLING_EVENTS_SCHEMA, SNAPSHOT_SCHEMA
 QUERIES = {
     "nrr_active_base": lambda events, _: customers.active_base_revenue_retention(events),
     "earned_revenue": lambda events, _: history.earned_revenue_by_month(events),
+    "lifetime_revenue": lambda events, _: history.cohort_lifetime_revenue(events),
 }
 
 
