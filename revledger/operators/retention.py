@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revledger.functions.exprs import MONEY, MONEY_SUM, money_sum, pct
-from revledger.operators.customers import customer_month_states
+from revledger.functions.exprs import MONEY, MONEY_SUM, money_sum, month_start, pct
+from revledger.operators.customers import customer_state_spans, each_month
 from revledger.operators.history import subscription_periods
 
 SUMS = "month date, draw int, starting double, retained double"
@@ -20,14 +20,22 @@ def _yearly_pairs(events: DataFrame) -> DataFrame:
     """``month, starting, retained, customers``: how many customers paid ``starting``
     twelve months before ``month`` and ``retained`` at its end. Customers with
     equal amounts are one row, so there are no more rows than pairs of prices."""
-    states = customer_month_states(events).select("customer_id", "month", F.coalesce("mrr", F.lit(0).cast(MONEY)).alias("mrr"))
+    spans = customer_state_spans(events).select("customer_id", "month", F.coalesce("mrr", F.lit(0).cast(MONEY)).alias("mrr"))
     none = F.lit(None).cast(MONEY)
     now = F.struct("month", none.alias("starting"), F.col("mrr").alias("retained"))
     base = F.struct(F.add_months("month", 12).alias("month"), F.col("mrr").alias("starting"), none.alias("retained"))
-    sides = states.select("customer_id", F.inline(F.when(F.col("mrr") > 0, F.array(now, base)).otherwise(F.array(now))))
-    # States run to the log's last month, so a base without a later state lies beyond it.
-    paired = sides.groupBy("customer_id", "month").agg(F.max("starting").alias("starting"), F.max("retained").alias("retained"))
-    return paired.where("starting is not null and retained is not null").groupBy("month", "starting", "retained").agg(F.count(F.lit(1)).alias("customers"))
+    # Either amount holds until it changes. Two changes in a month see each other's
+    # amount, and the run of the first is empty.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    runs = spans.select("customer_id", F.inline(F.array(now, base))).select(
+        "month",
+        F.lead("month").over(by_month).alias("next"),
+        F.last("starting", True).over(by_month).alias("starting"),
+        F.last("retained", True).over(by_month).alias("retained"),
+        events.agg(month_start(F.max("start_date"))).scalar().alias("end"),
+    )
+    runs = runs.withColumn("upto", F.least(F.coalesce(F.add_months("next", -1), "end"), "end")).where("starting > 0 and month <= upto")
+    return each_month(runs.select("month", "upto", "starting", "retained")).groupBy("month", "starting", "retained").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def resampled_sums(groups: DataFrame, draws: int) -> DataFrame:

@@ -12,6 +12,7 @@ QUERIES = {
     "nrr_active_base": lambda events, _: customers.active_base_revenue_retention(events),
     "earned_revenue": lambda events, _: history.earned_revenue_by_month(events),
     "lifetime_revenue": lambda events, _: history.cohort_lifetime_revenue(events),
+    "annual_nrr": lambda events, _: retention.annual_nrr_confidence(events),
 }
 
 
