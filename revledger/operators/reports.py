@@ -321,16 +321,15 @@ def raw_event_profile(raw_events: DataFrame) -> DataFrame:
     per_customer = raw_events.groupBy(kind.alias("kind"), "customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"), F.max("start_date").alias("hi")
     )
+    # A kind has each customer once, so only the total needs distinct customers.
+    dates = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
+    kinds = per_customer.groupBy("kind").agg(F.sum("n").alias("n"), F.count("customer_id").alias("customers"), *dates)
+    everyone = raw_events.agg(F.count_distinct("customer_id")).scalar()
+    total = kinds.agg(F.sum("n").alias("n"), *dates).where("n is not null").withColumn("customers", everyone).withColumn("kind", F.lit(None).cast("string"))
     return (
-        per_customer.rollup("kind")
-        .agg(
-            F.grouping("kind").alias("_g"),
-            F.sum("n").cast("bigint").alias("events"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.min("lo").alias("first_date"),
-            F.max("hi").alias("last_date"),
-        )
-        .select("kind", (F.col("_g") == 1).alias("is_total"), "events", "customers", "first_date", "last_date")
+        kinds.withColumn("is_total", F.lit(False))
+        .unionByName(total.withColumn("is_total", F.lit(True)))
+        .select("kind", "is_total", F.col("n").alias("events"), "customers", F.col("lo").alias("first_date"), F.col("hi").alias("last_date"))
         .orderBy("is_total", F.asc_nulls_first("kind"))
     )
 

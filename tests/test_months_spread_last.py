@@ -33,3 +33,8 @@ def regrouped(df) -> list[str]:
 def test_months_are_spread_last(spark, name):
     events, snapshot = (spark.createDataFrame([], schema) for schema in (BILLING_EVENTS_SCHEMA, SNAPSHOT_SCHEMA))
     assert regrouped(QUERIES[name](events, snapshot)) == []
+
+
+def test_profile_tells_customers_apart_once(spark):
+    plan = reports.raw_event_profile(spark.createDataFrame([], BILLING_EVENTS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
