@@ -353,12 +353,17 @@ def cohort_paying_retention(events: DataFrame) -> DataFrame:
     # log's last month, and a member's first event is no later than its
     # cohort month, so the states of the members give every cell of a
     # cohort's row without a calendar grid.
-    cells = (
-        customer_month_states(events)
+    spans = (
+        customer_state_spans(events)
         .join(cohorts, "customer_id")
+        .groupBy("cohort_month", "month", "upto")
+        .agg(F.count_if(F.col("mrr") > 0).alias("paying_customers"))
+    )
+    cells = (
+        each_month(spans)
         .filter(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "month")
-        .agg(F.count_if(F.col("mrr") > 0).alias("paying_customers"))
+        .agg(F.sum("paying_customers").alias("paying_customers"))
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     return (

@@ -13,6 +13,7 @@ QUERIES = {
     "earned_revenue": lambda events, _: history.earned_revenue_by_month(events),
     "lifetime_revenue": lambda events, _: history.cohort_lifetime_revenue(events),
     "annual_nrr": lambda events, _: retention.annual_nrr_confidence(events),
+    "paying_retention": lambda events, _: customers.cohort_paying_retention(events),
 }
 
 
