@@ -8,7 +8,7 @@ triangle is then one join by customer and one count per cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.functions.exprs import MAX_TENURE_MONTHS, SNAPSHOT_ANCHOR, calendar_months, month_start, norm, pct
@@ -45,13 +45,20 @@ def tenure_activity(snapshot: DataFrame, anchor=SNAPSHOT_ANCHOR, max_months: int
     month plus n for n below min(tenure, ``max_months``). Ids get the ``tel_``
     prefix untrimmed, as the original query does, so a padded id never
     matches its ledger id."""
-    months = F.sequence(F.lit(0), F.least(F.col("tenure"), F.lit(max_months)) - 1)
-    return (
-        snapshot.filter((F.col("monthly_charges") > 0) & (F.col("tenure") > 0))
-        .select(F.concat(F.lit("tel_"), F.col("customer_id")).alias("customer_id"), F.explode(months).alias("n"))
-        .select("customer_id", F.add_months(F.lit(anchor), F.col("n")).alias("active_month"))
-        .distinct()
-    )
+    tenures = _tenures(snapshot, max_months)
+    return tenures.select("customer_id", F.explode(_tenure_months(anchor)).alias("active_month"))
+
+
+def _tenures(snapshot: DataFrame, max_months: int = MAX_TENURE_MONTHS) -> DataFrame:
+    """``customer_id, tenure``: the longest tenure of each paying snapshot customer, up
+    to ``max_months``. Its months hold those of any other row of the customer."""
+    paying = snapshot.filter((F.col("monthly_charges") > 0) & (F.col("tenure") > 0))
+    longest = paying.groupBy("customer_id").agg(F.max("tenure").alias("tenure"))
+    return longest.select(F.concat(F.lit("tel_"), "customer_id").alias("customer_id"), F.least("tenure", F.lit(max_months)).alias("tenure"))
+
+
+def _tenure_months(anchor=SNAPSHOT_ANCHOR) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.col("tenure") - 1), lambda n: F.add_months(F.lit(anchor), n))
 
 
 def cohort_sizes(cohorts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ QUERIES = {
     "lifetime_revenue": lambda events, _: history.cohort_lifetime_revenue(events),
     "annual_nrr": lambda events, _: retention.annual_nrr_confidence(events),
     "paying_retention": lambda events, _: customers.cohort_paying_retention(events),
+    "tenure_activity": lambda _, snapshot: cohorts.tenure_activity(snapshot),
 }
 
 
