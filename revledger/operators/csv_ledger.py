@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.functions.exprs import MONEY, money_sum, month_start
-from revledger.operators.customers import customer_month_states
+from revledger.operators.customers import each_month, state_after
 from revledger.operators.staging import classify_billing_events, unify_ledger
 from revledger.schemas import BILLING_WIDTHS, EVENT_COLUMNS
 from revledger.sources.dedupe import latest_aggregates, split_valid
@@ -68,20 +68,30 @@ def csv_mrr_impact(merged: DataFrame) -> DataFrame:
     amount count as restated.
     """
     end = merged.agg(month_start(F.max("start_date")).alias("end"))
-    log = customer_month_states(merged.where("not from_csv"), until=end).select("customer_id", "month", F.col("mrr").alias("log_mrr"))
-    full = customer_month_states(merged, until=end).select("customer_id", "month", F.col("mrr").alias("full_mrr"))
-    known = merged.groupBy("customer_id").agg(F.min("from_csv").alias("only_csv"))
+    state = F.struct("start_date", "subscription_id", state_after().alias("mrr"))
+    per_month = (
+        merged.where("customer_id is not null and start_date is not null")
+        .groupBy("customer_id", month_start("start_date").alias("month"))
+        .agg(F.max(state).alias("full"), F.max(F.when(~F.col("from_csv"), state)).alias("log"), F.min("from_csv").alias("only_csv"))
+    )
+    whole = Window.partitionBy("customer_id")
+    by_month = whole.orderBy("month")
     zero = F.lit(0).cast(MONEY)
-    # A customer's first event is no later with more events, so ``full`` has every month of ``log``.
-    both = full.join(log, ["customer_id", "month"], "left").join(known, "customer_id").select(
-        "month", "only_csv", F.coalesce("log_mrr", zero).alias("log_mrr"), F.coalesce("full_mrr", zero).alias("full_mrr")
+    # Both states hold until the customer's next month with events.
+    runs = per_month.select(
+        "month",
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), end.scalar()).alias("upto"),
+        F.min("only_csv").over(whole).alias("only_csv"),
+        F.coalesce(F.last("log", True).over(by_month)["mrr"], zero).alias("log_mrr"),
+        F.coalesce("full.mrr", zero).alias("full_mrr"),
     )
     change = F.col("full_mrr") - F.col("log_mrr")
-    sums = both.groupBy("month").agg(
-        money_sum("log_mrr").alias("log_mrr"),
-        money_sum(F.when(F.col("only_csv"), F.col("full_mrr")).otherwise(zero)).alias("csv_customers_mrr"),
-        money_sum(F.when(~F.col("only_csv"), change).otherwise(zero)).alias("restated_mrr"),
-        money_sum("full_mrr").alias("full_mrr"),
+    sums = runs.groupBy("month", "upto").agg(
+        F.sum("log_mrr").alias("log_mrr"),
+        F.sum(F.when(F.col("only_csv"), F.col("full_mrr")).otherwise(zero)).alias("csv_customers_mrr"),
+        F.sum(F.when(~F.col("only_csv"), change).otherwise(zero)).alias("restated_mrr"),
+        F.sum("full_mrr").alias("full_mrr"),
         F.count_if(~F.col("only_csv") & (change != 0)).alias("restated_customers"),
     )
-    return sums.orderBy("month")
+    amounts = [money_sum(c).alias(c) for c in ("log_mrr", "csv_customers_mrr", "restated_mrr", "full_mrr")]
+    return each_month(sums).groupBy("month").agg(*amounts, F.sum("restated_customers").alias("restated_customers")).orderBy("month")

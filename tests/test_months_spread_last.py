@@ -13,6 +13,7 @@ QUERIES = {
     "earned_revenue": lambda events, _: history.earned_revenue_by_month(events),
     "lifetime_revenue": lambda events, _: history.cohort_lifetime_revenue(events),
     "annual_nrr": lambda events, _: retention.annual_nrr_confidence(events),
+    "csv_impact": lambda events, _: csv_ledger.csv_mrr_impact(events.withColumn("from_csv", F.lit(False))),
     "paying_retention": lambda events, _: customers.cohort_paying_retention(events),
     "tenure_activity": lambda _, snapshot: cohorts.tenure_activity(snapshot),
 }
