@@ -289,11 +289,12 @@ def active_customers_by_month(events: DataFrame) -> DataFrame:
 
 def plan_mrr_by_month(events: DataFrame) -> DataFrame:
     """Month-end paying customers and MRR per plan as stored."""
+    paying = customer_state_spans(events).filter(F.col("mrr") > 0)
+    sums = paying.groupBy("month", "upto", "plan_name").agg(F.count(F.lit(1)).alias("customers"), F.sum("mrr").alias("mrr"))
     return (
-        customer_month_states(events)
-        .filter(F.col("mrr") > 0)
+        each_month(sums)
         .groupBy("month", "plan_name")
-        .agg(F.count(F.lit(1)).alias("customers"), money_sum("mrr").alias("mrr"))
+        .agg(F.sum("customers").alias("customers"), money_sum("mrr").alias("mrr"))
         .orderBy("month", F.asc_nulls_first("plan_name"))
     )
 
@@ -402,22 +403,15 @@ def top_customers_by_mrr(events: DataFrame, k: int = 20) -> DataFrame:
 def plan_moves(events: DataFrame) -> DataFrame:
     """Counts of month-to-month plan moves (from_plan, to_plan, moves) of
     paying customers in consecutive months; pairs with a NULL plan dropped."""
-    paying = customer_month_states(events).filter(F.col("mrr") > 0)
-    w = Window.partitionBy("customer_id").orderBy("month")
+    kept = F.struct(F.col("plan_name").alias("from_plan"), calendar_months("month", "upto").cast("bigint").alias("n"))
+    moved = F.struct(F.col("previous_plan").alias("from_plan"), F.when(F.col("previous_mrr") > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n"))
     return (
-        paying.select(
-            "plan_name",
-            "month",
-            F.lag("month").over(w).alias("_prev_month"),
-            F.lag("plan_name").over(w).alias("from_plan"),
-        )
-        .filter(
-            (F.col("_prev_month") == F.add_months("month", -1))
-            & F.col("from_plan").isNotNull()
-            & F.col("plan_name").isNotNull()
-        )
-        .groupBy("from_plan", F.col("plan_name").alias("to_plan"))
-        .agg(F.count(F.lit(1)).alias("moves"))
+        customer_state_spans(events)
+        .filter((F.col("mrr") > 0) & F.col("plan_name").isNotNull())
+        .select(F.col("plan_name").alias("to_plan"), F.inline(F.array(kept, moved)))
+        .filter((F.col("n") > 0) & F.col("from_plan").isNotNull())
+        .groupBy("from_plan", "to_plan")
+        .agg(F.sum("n").alias("moves"))
     )
 
 
