@@ -303,12 +303,9 @@ def cohort_revenue_retention(events: DataFrame) -> DataFrame:
     """Each billing cohort's month-end MRR k months after its sign-up month as
     a share of its MRR in the sign-up month, for every k up to the log's end."""
     cohorts = customer_cohorts(classify_billing_events(events))
-    cmm = customer_month_mrr(events)
-    sums = (
-        cmm.join(cohorts, "customer_id")
-        .groupBy("cohort_month", "month")
-        .agg(money_sum("mrr").alias("mrr"))
-    )
+    # Summed by runs of months before these are spread over the months.
+    spans = customer_state_spans(events).join(cohorts, "customer_id").groupBy("cohort_month", "month", "upto").agg(F.sum("mrr").alias("mrr"))
+    sums = each_month(spans).groupBy("cohort_month", "month").agg(money_sum("mrr").alias("mrr"))
     end = events.agg(month_start(F.max("start_date")).alias("_end"))
     grid = (
         cohorts.select("cohort_month")

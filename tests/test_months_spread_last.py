@@ -15,6 +15,7 @@ QUERIES = {
     "annual_nrr": lambda events, _: retention.annual_nrr_confidence(events),
     "csv_impact": lambda events, _: csv_ledger.csv_mrr_impact(events.withColumn("from_csv", F.lit(False))),
     "paying_retention": lambda events, _: customers.cohort_paying_retention(events),
+    "revenue_retention": lambda events, _: customers.cohort_revenue_retention(events),
     "plan_mrr": lambda events, _: customers.plan_mrr_by_month(events),
     "tenure_activity": lambda _, snapshot: cohorts.tenure_activity(snapshot),
 }
