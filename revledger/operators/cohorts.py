@@ -80,10 +80,23 @@ def cohort_retention(ledger: DataFrame, raw_events: DataFrame, snapshot: DataFra
     """Share of each sign-up cohort active in each later month.
 
     Activity is the union of :func:`event_activity` and
-    :func:`tenure_activity`. Cells with nobody active are absent."""
-    activity = event_activity(raw_events).unionByName(tenure_activity(snapshot))
-    joined, sizes = _cohort_cells(ledger, activity)
-    cells = joined.groupBy("cohort_month", "month_number").agg(F.count_distinct("customer_id").alias("active_customers"))
+    :func:`tenure_activity`. Cells with nobody active are absent.
+
+    Each customer has one row with the set of its months until it is joined with
+    its cohort, so months are neither shuffled one by one nor told apart again."""
+    events = event_activity(raw_events).select("customer_id", "active_month", F.lit(None).cast("int").alias("tenure"))
+    tenures = _tenures(snapshot).select("customer_id", F.lit(None).cast("date").alias("active_month"), "tenure")
+    active = events.unionByName(tenures).groupBy("customer_id").agg(F.collect_set("active_month").alias("months"), F.max("tenure").alias("tenure"))
+    months = F.when(F.col("tenure").isNull(), F.col("months")).otherwise(F.array_union("months", _tenure_months()))
+    cohorts = customer_cohorts(ledger)
+    sizes = cohort_sizes(cohorts)
+    cells = (
+        cohorts.join(active, "customer_id")
+        .select("cohort_month", F.explode(months).alias("active_month"))
+        .filter(F.col("active_month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", calendar_months("cohort_month", "active_month").alias("month_number"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
     return (
         cells.join(sizes, "cohort_month")
         .select(

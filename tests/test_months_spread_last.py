@@ -18,6 +18,7 @@ QUERIES = {
     "revenue_retention": lambda events, _: customers.cohort_revenue_retention(events),
     "plan_mrr": lambda events, _: customers.plan_mrr_by_month(events),
     "tenure_activity": lambda _, snapshot: cohorts.tenure_activity(snapshot),
+    "cohort_retention": lambda events, snapshot: cohorts.cohort_retention(classify_billing_events(events), events, snapshot),
 }
 
 
