@@ -195,7 +195,7 @@ class UpsertTable:
     def _held(self, spark: SparkSession, layers: Layers, touched: list[int] | None = None) -> DataFrame:
         """The event rows of all or the touched buckets: ``subscription_id, _hi, _lo``."""
         row = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select(*BILLING_COLUMNS)
-        best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS)
+        best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS, both=True)
         empty = row.groupBy("subscription_id").agg(best.alias("_hi"), least.alias("_lo"))
         return self._read_layers(self.state, empty, layers, "event", touched)
 
@@ -209,7 +209,7 @@ class UpsertTable:
         spark = deliveries.sparkSession
         valid, invalid = split_valid(deliveries, billing_rules())
         self._write(invalid.select(*BILLING_COLUMNS, "reason"), self.invalid, batch_id)
-        best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, BILLING_COLUMNS)
+        best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, BILLING_COLUMNS, both=True)
         news = valid.groupBy("subscription_id").agg(best.alias("_new_hi"), least.alias("_new_lo"))
         news = news.persist()
         try:
