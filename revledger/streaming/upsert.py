@@ -9,6 +9,9 @@ again only as often as the table doubles. A small list names the layers that
 count. A replay after a failure starts from the same list and replaces its own
 output, so nothing is lost or repeated.
 
+A batch's deliveries are shuffled once and written once: a layer also says which
+rows the batch changed and what they replaced, and all else follows from there.
+
 Every change of an event's current row gives signed records: ``op = -1``
 withdraws the row it replaces, ``op = +1`` inserts the new one. Monthly movements
 and data-test alerts are sums of such records, so a replaced row's contribution
@@ -27,17 +30,20 @@ from revledger.operators.movements import MOVEMENT_TYPES
 from revledger.operators.staging import classify_billing_events
 from revledger.schemas import BILLING_COLUMNS, BILLING_EVENTS_SCHEMA, EVENT_COLUMNS
 from revledger.sources.billing import billing_rules
-from revledger.sources.dedupe import latest_aggregates, split_valid
+from revledger.sources.dedupe import content_hash, latest_aggregates, split_valid
 
 #: Parts of the event and customer tables, each with layers of its own.
 BUCKETS = 64
 LAYERS = "kind string, bucket int, version long, rows long"
 #: Of each (kind of table, bucket) the batches that wrote its layers and their rows, oldest first.
 Layers = dict[tuple[str, int], list[tuple[int, int]]]
+#: An event's columns besides its id.
+DETAILS = [c for c in BILLING_COLUMNS if c != "subscription_id"]
 
 
 def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+    # The hash by which Spark shuffles too, so that a task has rows of few buckets and writes few files.
+    return F.pmod(F.hash(key), F.lit(BUCKETS)).alias("bucket")
 
 
 def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,9 +62,8 @@ def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _settled(best: str, least: str) -> Column:
-    """Whether one row is the latest delivery: no differing row ties with it."""
-    return F.col(f"{best}._h") == F.col(f"{least}._h")
+def _details(row: str) -> Column:
+    return F.struct(*[F.col(f"{row}.{c}").alias(c) for c in DETAILS])
 
 
 def movement_deltas(changes: DataFrame) -> DataFrame:
@@ -134,9 +139,9 @@ class UpsertTable:
     """Folder layout of a streamed event table."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        # Named after the layout of the files: with another one the log is read anew.
+        self.root = f"{root.rstrip('/')}/layout-2"
         self.state = f"{self.root}/state"
-        self.merged = f"{self.root}/merged"
         self.customers = f"{self.root}/customers"
         self.layers = f"{self.root}/layers"
         self.invalid = f"{self.root}/invalid"
@@ -167,15 +172,14 @@ class UpsertTable:
 
     def _read_layers(self, folder: str, empty: DataFrame, layers: Layers, kind: str, touched: list[int] | None = None) -> DataFrame:
         """The rows of all or the touched buckets of one kind, with the columns of ``empty``."""
-        paths = [f"{folder}/batch_id={v}/bucket={b}" for (k, b), own in layers.items() if k == kind and (touched is None or b in touched) for v, _ in own]
-        if not paths:
-            return empty
-        rows = empty.sparkSession.read.schema(empty.withColumn("at", F.lit(0).cast("long")).schema).parquet(*paths)
-        return self._newest(rows).drop("at")
+        own = {b: [f"{folder}/batch_id={v}/bucket={b}" for v, _ in kept] for (k, b), kept in layers.items() if k == kind and (touched is None or b in touched)}
+        reader = empty.sparkSession.read.schema(empty.withColumn("at", F.lit(0).cast("long")).schema)
+        paths = [p for own_paths in own.values() for p in own_paths]
+        return self._newest(reader.parquet(*paths)).drop("at") if paths else empty.limit(0)
 
     def _add_layer(self, rows: DataFrame, sizes: dict[int, int], folder: str, layers: Layers, kind: str, batch_id: int) -> Layers:
-        """Write ``rows``, of which ``sizes`` gives the number in each bucket, as a new
-        layer merged with the latest ones that are not over twice as large, and
+        """Write ``rows``, of which ``sizes`` gives about the number in each bucket, as a
+        new layer merged with the latest ones that are not over twice as large, and
         return the layers of these buckets."""
         new, merged = {}, []
         for bucket, size in sizes.items():
@@ -188,53 +192,60 @@ class UpsertTable:
         rows = rows.withColumn("at", F.lit(batch_id).cast("long"))
         if merged:
             rows = self._newest(rows.union(rows.sparkSession.read.schema(rows.schema).parquet(*merged)))
-        # Rebalanced, so that a bucket gets few files but a large one still several tasks.
-        self._write(rows.withColumn("bucket", _bucket(rows.columns[0])).hint("rebalance", "bucket"), folder, batch_id, "bucket")
+        self._write(rows.withColumn("bucket", _bucket(rows.columns[0])), folder, batch_id, "bucket")
         return new
 
     def _held(self, spark: SparkSession, layers: Layers, touched: list[int] | None = None) -> DataFrame:
-        """The event rows of all or the touched buckets: ``subscription_id, _hi, _lo``."""
-        row = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select(*BILLING_COLUMNS)
-        best, least = latest_aggregates(F.lit(0), EVENT_COLUMNS, BILLING_COLUMNS, both=True)
-        empty = row.groupBy("subscription_id").agg(best.alias("_hi"), least.alias("_lo"))
+        """The event rows of all or the touched buckets: ``subscription_id, row`` and
+        ``tied``, a differing row of the same latest delivery time, if any."""
+        details = F.struct(*DETAILS)
+        empty = spark.createDataFrame([], BILLING_EVENTS_SCHEMA).select("subscription_id", details.alias("row"), details.alias("tied"))
         return self._read_layers(self.state, empty, layers, "event", touched)
 
     @staticmethod
-    def _sizes(rows: DataFrame) -> dict[int, int]:
-        """How many rows fall into each bucket, by their first column; at most BUCKETS entries."""
-        return dict(map(tuple, rows.groupBy(_bucket(rows.columns[0])).count().collect()))
+    def _sizes(rows: DataFrame, key: str) -> dict[int, int]:
+        """How many rows fall into each bucket of ``key``; at most BUCKETS entries."""
+        return dict(map(tuple, rows.groupBy(_bucket(key)).count().collect()))
+
+    @staticmethod
+    def _merge(news: DataFrame, held: DataFrame) -> DataFrame:
+        """The rows of ``held`` after the deliveries of ``news``: ``subscription_id, row,
+        tied``, whether this ``changed`` them, and ``was``, the event before."""
+
+        def ranked(row: str, sign: int, rank: str) -> Column:
+            hashed = content_hash(["subscription_id", *[f"{row}.{c}" for c in EVENT_COLUMNS if c in DETAILS]])
+            values = F.struct((sign * F.unix_micros(f"{row}.ingested_at")).alias(rank), hashed.alias("_h"), *[F.col(f"{row}.{c}").alias(c) for c in DETAILS])
+            return F.when(F.col(row).isNotNull(), values)
+
+        before = held.select("subscription_id", "row", "tied", F.coalesce("tied", "row").alias("least"))
+        before = before.select("subscription_id", ranked("row", 1, "_rank").alias("_hi"), ranked("least", -1, "_nrank").alias("_lo"))
+        both = news.join(before, "subscription_id", "left").select("*", F.greatest("_hi", "_new_hi").alias("_now_hi"), F.least("_lo", "_new_lo").alias("_now_lo"))
+        changed = ~(F.col("_hi").eqNullSafe(F.col("_now_hi")) & F.col("_lo").eqNullSafe(F.col("_now_lo")))
+        return both.select(
+            "subscription_id",
+            _details("_now_hi").alias("row"),
+            F.when(F.col("_now_hi._h") != F.col("_now_lo._h"), _details("_now_lo")).alias("tied"),
+            changed.alias("changed"),
+            F.when(changed & (F.col("_hi._h") == F.col("_lo._h")), _details("_hi")).alias("was"),
+        )
 
     def write_batch(self, deliveries: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; a replay replaces its output."""
         spark = deliveries.sparkSession
         valid, invalid = split_valid(deliveries, billing_rules())
         self._write(invalid.select(*BILLING_COLUMNS, "reason"), self.invalid, batch_id)
-        best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, BILLING_COLUMNS, both=True)
+        best, least = latest_aggregates(F.unix_micros("ingested_at"), EVENT_COLUMNS, DETAILS, both=True)
         news = valid.groupBy("subscription_id").agg(best.alias("_new_hi"), least.alias("_new_lo"))
-        news = news.persist()
-        try:
-            sizes = self._sizes(news)
-            layers = self._current_layers(spark, batch_id) if batch_id >= 0 else {}
-            merged = (
-                news.join(self._held(spark, layers, list(sizes)), "subscription_id", "left")
-                .select("subscription_id", "_hi", "_lo", F.greatest("_hi", "_new_hi").alias("_now_hi"), F.least("_lo", "_new_lo").alias("_now_lo"))
-                .select(
-                    "subscription_id",
-                    F.col("_now_hi").alias("_hi"),
-                    F.col("_now_lo").alias("_lo"),
-                    (~(F.col("_hi").eqNullSafe(F.col("_now_hi")) & F.col("_lo").eqNullSafe(F.col("_now_lo")))).alias("_changed"),
-                    F.when(_settled("_hi", "_lo"), F.col("_hi")).alias("_was"),
-                )
-            )
-            self._write(merged, self.merged, batch_id)
-        finally:
-            news.unpersist()
-        written = spark.read.schema(merged.schema).parquet(f"{self.merged}/batch_id={batch_id}")
-        layers |= self._add_layer(written.select("subscription_id", "_hi", "_lo"), sizes, self.state, layers, "event", batch_id)
-        row = [F.col(f"_row.{c}").alias(c) for c in BILLING_COLUMNS]
-        out = written.where("_changed and _was is not null").select(F.lit(-1).alias("op"), F.col("_was").alias("_row"))
-        into = written.where(F.col("_changed") & _settled("_hi", "_lo")).select(F.lit(1).alias("op"), F.col("_hi").alias("_row"))
-        changes = out.union(into).select("op", *row)
+        sizes = self._sizes(valid, "subscription_id")
+        layers = self._current_layers(spark, batch_id) if batch_id >= 0 else {}
+        merged = self._merge(news, self._held(spark, layers, list(sizes)))
+        layers |= self._add_layer(merged, sizes, self.state, layers, "event", batch_id)
+        written = spark.read.schema(merged.withColumn("at", F.lit(0).cast("long")).schema).parquet(f"{self.state}/batch_id={batch_id}")
+        # Rows of older layers merged into this one are no news.
+        fresh = written.where((F.col("at") == batch_id) & F.col("changed"))
+        out = fresh.where("was is not null").select(F.lit(-1).alias("op"), "subscription_id", "was.*")
+        into = fresh.where("tied is null").select(F.lit(1).alias("op"), "subscription_id", "row.*")
+        changes = out.union(into)
         self._write(movement_deltas(changes), self.movements, batch_id)
         self._write(alert_deltas(changes), self.alerts_path, batch_id)
         layers |= self._write_customers(changes, layers, batch_id)
@@ -251,11 +262,11 @@ class UpsertTable:
         looked up in the event table."""
         spark = changes.sparkSession
         event, op = F.struct(*EVENT_STATE), F.col("op")
+        sizes = self._sizes(changes, "customer_id")
+        if not sizes:
+            return {}
         news = changes.groupBy("customer_id").agg(F.max(F.when(op == 1, event)).alias("new"), F.max(F.when(op == -1, event)).alias("gone")).persist()
         try:
-            sizes = self._sizes(news)
-            if not sizes:
-                return {}
             held = self._last_events(spark, layers, list(sizes))
             order = {side: F.struct(*[F.col(f"{side}.{c}") for c in EVENT_ORDER]) for side in ("new", "gone")}
             lost = F.col("gone").isNotNull() & F.col("gone").eqNullSafe(F.col("last"))
@@ -292,16 +303,15 @@ class UpsertTable:
         return self._events(spark, self._current_layers(spark))
 
     def _events(self, spark: SparkSession, layers: Layers) -> DataFrame:
-        held = self._held(spark, layers)
-        return held.where(_settled("_hi", "_lo")).select(*[F.col(f"_hi.{c}").alias(c) for c in BILLING_COLUMNS])
+        return self._held(spark, layers).where("tied is null").select("subscription_id", "row.*")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Rows that break the table's constraints, and two differing rows of each
         id whose latest deliveries tie. The latter leave when a newer one wins."""
         invalid = spark.read.parquet(self.invalid).drop("batch_id")
-        tied = self._held(spark, self._current_layers(spark)).where(~_settled("_hi", "_lo"))
-        rows = [F.struct(*[F.col(f"{side}.{c}").alias(c) for c in BILLING_COLUMNS]) for side in ("_hi", "_lo")]
-        return invalid.unionByName(tied.select(F.inline(F.array(*rows))).withColumn("reason", F.lit("conflicting_latest_delivery")))
+        tied = self._held(spark, self._current_layers(spark)).where("tied is not null")
+        rows = tied.select("subscription_id", F.inline(F.array("row", "tied")))
+        return invalid.unionByName(rows.withColumn("reason", F.lit("conflicting_latest_delivery")))
 
     def movement_deltas(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.movements).drop("batch_id")
