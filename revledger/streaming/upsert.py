@@ -21,6 +21,8 @@ that a batch changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,8 +176,11 @@ class UpsertTable:
         """The rows of all or the touched buckets of one kind, with the columns of ``empty``."""
         own = {b: [f"{folder}/batch_id={v}/bucket={b}" for v, _ in kept] for (k, b), kept in layers.items() if k == kind and (touched is None or b in touched)}
         reader = empty.sparkSession.read.schema(empty.withColumn("at", F.lit(0).cast("long")).schema)
-        paths = [p for own_paths in own.values() for p in own_paths]
-        return self._newest(reader.parquet(*paths)).drop("at") if paths else empty.limit(0)
+        # A key is in a layer once, so only buckets with several layers need a choice.
+        single, several = [paths[0] for paths in own.values() if len(paths) == 1], [p for paths in own.values() if len(paths) > 1 for p in paths]
+        parts = [reader.parquet(*single)] if single else []
+        parts += [self._newest(reader.parquet(*several))] if several else []
+        return reduce(DataFrame.union, parts).drop("at") if parts else empty.limit(0)
 
     def _add_layer(self, rows: DataFrame, sizes: dict[int, int], folder: str, layers: Layers, kind: str, batch_id: int) -> Layers:
         """Write ``rows``, of which ``sizes`` gives about the number in each bucket, as a
@@ -265,6 +270,9 @@ class UpsertTable:
         sizes = self._sizes(changes, "customer_id")
         if not sizes:
             return {}
+        if not any(kind == "customer" for kind, _ in layers):  # nothing to withdraw yet
+            first = changes.groupBy("customer_id").agg(F.max(event).alias("last"))
+            return self._add_layer(first, sizes, self.customers, layers, "customer", batch_id)
         news = changes.groupBy("customer_id").agg(F.max(F.when(op == 1, event)).alias("new"), F.max(F.when(op == -1, event)).alias("gone")).persist()
         try:
             held = self._last_events(spark, layers, list(sizes))
