@@ -69,29 +69,27 @@ def _details(row: str) -> Column:
 
 
 def movement_deltas(changes: DataFrame) -> DataFrame:
-    """Signed contributions of changelog records to the monthly movements,
-    merged per (event_month, customer_id). Besides each signed sum it counts
-    its non-NULL terms, so a sum is NULL exactly when no term is left."""
+    """Signed contributions of changelog records to the monthly movements."""
     classified = classify_billing_events(changes.withColumn("_op", F.col("op")), keep=("_op",))
     return movement_contributions(classified)
 
 
 def movement_contributions(classified: DataFrame) -> DataFrame:
-    """Per (event_month, customer_id): signed row count, signed sums and
-    signed non-NULL term counts of each movement, and signed counts of sign-up
-    and churn rows. ``_op`` is the sign of each classified row."""
+    """What each classified row adds to its month: itself, a signed term of each
+    movement and whether it is one (a sum is NULL exactly when no term is left),
+    and signed counts of sign-up and churn rows. ``_op`` is the row's sign."""
     op, typ, delta = F.col("_op"), F.col("mrr_type"), F.col("mrr_delta")
-    aggs = [F.sum(op).alias("n_rows")]
+    columns = [op.alias("n_rows")]
     for name, t in MOVEMENT_TYPES:
         term = F.when(typ == t, delta).otherwise(F.lit(0))
-        aggs += [F.sum(term * op).alias(name), F.sum(F.when(term.isNotNull(), op).otherwise(0)).alias(f"nn_{name}")]
-    aggs += [
-        F.sum(delta * op).alias("net_new_mrr"),
-        F.sum(F.when(delta.isNotNull(), op).otherwise(0)).alias("nn_net_new_mrr"),
-        F.sum(F.when(typ == "new", op).otherwise(0)).alias("n_new"),
-        F.sum(F.when(typ == "churn", op).otherwise(0)).alias("n_churn"),
+        columns += [(term * op).alias(name), F.when(term.isNotNull(), op).otherwise(0).alias(f"nn_{name}")]
+    columns += [
+        (delta * op).alias("net_new_mrr"),
+        F.when(delta.isNotNull(), op).otherwise(0).alias("nn_net_new_mrr"),
+        F.when(typ == "new", op).otherwise(0).alias("n_new"),
+        F.when(typ == "churn", op).otherwise(0).alias("n_churn"),
     ]
-    return classified.groupBy("event_month", "customer_id").agg(*aggs)
+    return classified.select("event_month", "customer_id", *columns)
 
 
 def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
