@@ -1,9 +1,10 @@
 """Monthly revenue marts: movements, waterfall, executive summary, retention
 ratios, ARR bridge and forecasts.
 
-The event-level work is one aggregation keyed by (month, customer), merged
-map-side so a customer holding a large share of the rows costs no more than
-its number of months, followed by a tiny aggregation per month. Windows run
+The event-level work is one aggregation per month: amounts are summed before the
+shuffle, which carries only each month's distinct new and churned customers, so
+one holding a large share of the rows costs no more than its number of months.
+Windows run
 only on the per-month rows (one row per observed month).
 """
 
@@ -72,20 +73,12 @@ def monthly_movements(ledger: DataFrame) -> DataFrame:
 def _monthly(ledger: DataFrame) -> DataFrame:
     """The monthly movements and ``open_mrr``, the open amounts of each month's rows."""
     typ, delta = F.col("mrr_type"), F.col("mrr_delta")
-    per_customer = ledger.groupBy("event_month", "customer_id").agg(
-        *[F.sum(F.when(typ == t, delta).otherwise(F.lit(0))).alias(name) for name, t in MOVEMENT_TYPES],
-        F.sum(delta).alias("net_new_mrr"),
-        F.sum(_open_amount()).alias("open_mrr"),
-        F.max(typ == "new").alias("_has_new"),
-        F.max(typ == "churn").alias("_has_churn"),
-    )
-    has_id = F.col("customer_id").isNotNull()
-    return per_customer.groupBy("event_month").agg(
-        *[money_sum(name).alias(name) for name in MOVEMENT_COLUMNS],
-        money_sum("net_new_mrr").alias("net_new_mrr"),
-        F.count_if(F.col("_has_new") & has_id).alias("new_customers"),
-        F.count_if(F.col("_has_churn") & has_id).alias("churned_customers"),
-        money_sum("open_mrr").alias("open_mrr"),
+    return ledger.groupBy("event_month").agg(
+        *[money_sum(F.when(typ == t, delta).otherwise(F.lit(0))).alias(name) for name, t in MOVEMENT_TYPES],
+        money_sum(delta).alias("net_new_mrr"),
+        F.count_distinct(F.when(typ == "new", F.col("customer_id"))).alias("new_customers"),
+        F.count_distinct(F.when(typ == "churn", F.col("customer_id"))).alias("churned_customers"),
+        money_sum(_open_amount()).alias("open_mrr"),
     )
 
 

@@ -4,7 +4,7 @@ added up: a customer's months would otherwise fill a task's memory."""
 import pytest
 from pyspark.sql import functions as F
 
-from revledger.operators import cohorts, csv_ledger, customers, history, reports, retention
+from revledger.operators import cohorts, csv_ledger, customers, history, movements, reports, retention
 from revledger.operators.staging import classify_billing_events
 from revledger.schemas import BILLING_EVENTS_SCHEMA, SNAPSHOT_SCHEMA
 
@@ -44,3 +44,11 @@ def test_months_are_spread_last(spark, name):
 def test_profile_tells_customers_apart_once(spark):
     plan = reports.raw_event_profile(spark.createDataFrame([], BILLING_EVENTS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_monthly_amounts_are_not_grouped_by_customer(spark):
+    """Only the distinct new and churned customers are shuffled, not amounts for each."""
+    ledger = classify_billing_events(spark.createDataFrame([], BILLING_EVENTS_SCHEMA))
+    amounts = movements.monthly_movements(ledger).select("event_month", "net_new_mrr")
+    plan = amounts._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "customer_id" in line]
