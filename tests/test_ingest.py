@@ -127,3 +127,19 @@ def test_csv_lines(spark):
     assert good[11].customer_name is None and good[11].mrr_amount == D("-5.50")
     bad = {r.line_id for r in parsed.quarantine.collect()}
     assert bad == {5, 6, 7, 8, 9, 10, 13}
+
+
+def test_stored_ties_are_sent_to_the_log(spark, tmp_path):
+    """The log is not shuffled to look up the ids whose latest deliveries tie."""
+    log = str(tmp_path / "log")
+    rows = [(f"s{n}", "A", "pro", str(n % 7), None, "active", "2020-01-01", None, T1) for k in (0, 1) for n in range(40 + k)]
+    rows += [("s3", "A", "pro", "99", None, "active", "2020-01-01", None, T1)]
+    events_df(spark, rows).write.parquet(log)
+
+    def store(ties):
+        ties.write.parquet(str(tmp_path / "ties"))
+        return spark.read.parquet(str(tmp_path / "ties"))
+
+    result = ingest_billing_events(spark.read.parquet(log), store=store)
+    assert "Exchange hashpartitioning" not in result.quarantine._jdf.queryExecution().toString()
+    assert [r.subscription_id for r in result.quarantine.collect()] == ["s3"] * 3 and result.events.count() == 40
