@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,17 +52,23 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
         kept = names.select("name").distinct().where("name != ''").select("name", F.explode(F.array_distinct(whole)).alias("rest"))
         return kept.withColumnRenamed("name", column)
 
-    pairs = rests(left, "name").join(rests(right, "other"), "rest").select("name", "other").distinct()
-    return pairs.where(F.levenshtein("name", "other") <= 1)
+    # Each name has as many rests as characters, which Spark's size estimates leave out: neither side may be broadcast.
+    pairs = rests(left, "name").hint("merge").join(rests(right, "other"), "rest").where("name != other")
+    near = pairs.where(F.levenshtein("name", "other") <= 1).select("name", "other").distinct()
+    # Equal names share all their rests and would meet as often.
+    equal = left.select("name").where("name != ''").join(right.select("name"), "name", "left_semi").distinct()
+    return near.union(equal.select("name", F.col("name").alias("other")))
 
 
-def returns_under_new_id(events: DataFrame, within_days: int = 365) -> DataFrame:
+def returns_under_new_id(events: DataFrame, within_days: int = 365, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Cancelled customers whose company signed up again under another id within
     ``within_days``: ``customer_id, left_on, new_customer_id, returned_on, same_name``.
 
     Customers are first reduced to the days on which those of a name left or
     began, so a name that very many share is compared by days, not by customers.
-    The earliest return counts, ties by customer id."""
+    The earliest return counts, ties by customer id. Several steps start from the
+    customers: ``store`` may write them and return them read back, so that the
+    events are grouped only once."""
     named = F.max(F.when(F.col("customer_name").isNotNull(), F.struct("start_date", "subscription_id", "customer_name")))
     customers = (
         events.groupBy("customer_id")
@@ -68,6 +76,7 @@ def returns_under_new_id(events: DataFrame, within_days: int = 365) -> DataFrame
         .select("customer_id", "began", F.col("last.start_date").alias("left_on"), (norm("last.status") == "cancelled").alias("left"), plain_name("named.customer_name").alias("name"))
         .where("name != ''")
     )
+    customers = store(customers) if store else customers
     gone = customers.where("left").select("customer_id", "name", "left_on")
     starts = customers.groupBy(F.col("name").alias("other"), "began").agg(F.min("customer_id").alias("new_customer_id"))
     departures = gone.select("name", "left_on").distinct()

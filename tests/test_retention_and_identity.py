@@ -214,6 +214,25 @@ def test_returns_equal_comparing_all_customers(spark):
     assert len(expected) > 10 and set(rows_of(identity.returns_under_new_id(with_names(spark, rows)))) == expected
 
 
+def test_returns_start_from_stored_customers(spark, tmp_path):
+    """The events are not grouped again for every step."""
+    rows = [
+        ("e1", "A", "Acme", "2020-01-05", "cancelled"),
+        ("e2", "B", "Acmes", "2020-02-05", "active"),
+        ("e3", "C", "Other", "2020-02-05", "active"),
+    ]
+    events = spark.createDataFrame(rows, "subscription_id string, customer_id string, customer_name string, start_date string, status string")
+    folder = str(tmp_path / "customers")
+
+    def store(customers):
+        customers.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    returns = identity.returns_under_new_id(events.withColumn("start_date", F.col("start_date").cast("date")), store=store)
+    assert "subscription_id" not in returns._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.customer_id, r.new_customer_id, r.same_name) for r in returns.collect()] == [("A", "B", False)]
+
+
 def test_split_ids(spark):
     rows = [
         ("e1", "A", "pro", "299", None, "active", "2020-01-05", None),
