@@ -26,6 +26,22 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(tokenizer_file):
         assert got[:40] == expected[texts.index(group[0]) :][:40] and (group is not texts or got == expected)
 
 
+def test_capitals_with_accents_give_the_tokenizer_s_own_ids(tokenizer_file):
+    # Small h with a line below is one character; the capital has none such.
+    texts = ["H\u0331 h\u0331", "aT\u0308.", "É\u0301cole ÷É×", "=\u0338 5\u0331"]
+    expected = [[*x.ids, 1] for x in Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)]
+    ids, sizes = packing.WordTokens(open(tokenizer_file).read(), 1)(texts)
+    assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
+def test_a_word_is_tokenised_once_whatever_stands_around_it(tokenizer_file):
+    words = packing.WordTokens(open(tokenizer_file).read(), 1)
+    words(["tree été 1 & ( ) -"])
+    known = len(words.words)
+    words(["Tree&été1 (tree)", "\ttree-tree\n"])
+    assert len(words.words) == known
+
+
 def test_sequences_give_back_every_document(spark, tokenizer_file, monkeypatch):
     monkeypatch.setattr(packing, "CHARACTERS", 5000)
     docs = [(n, i, t) for n, (i, t) in enumerate(odd_texts())]
